@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kredo.config import RunConfig
 from kredo.functions.columns import round_half_up_long
-from kredo.operators.shipments import eligible_shipments, in_prior, in_recent, upto
+from kredo.operators.shipments import ELIGIBLE_SHIPMENTS_SQL, eligible_shipments, in_prior, in_recent, upto
 
 
 def _when(cond: Column, value: Column | str) -> Column:
@@ -192,3 +192,88 @@ def customer_daily_activity(shipments: DataFrame, cfg: RunConfig = RunConfig())
             F.sum("shipment_total").alias("value"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the tests; see ``shipments.ELIGIBLE_SHIPMENTS_SQL``.
+_E = ELIGIBLE_SHIPMENTS_SQL
+
+RECENT_ACTIVITY_SQL = f"""
+SELECT customer_phone,
+       max(day) AS last_assigned_date,
+       count(*) AS last_30_days_shipment,
+       count(DISTINCT company_id) AS last_30_days_company_count,
+       sum(shipment_total) AS last_30_days_value,
+       count(*) FILTER (WHERE is_return = 1) AS last_30_days_is_return_shipment,
+       count(*) FILTER (WHERE cod = 0) AS last_30_days_prepaid_orders
+FROM ({_E}) WHERE day >= DATE '2024-08-01'
+GROUP BY customer_phone
+"""
+
+_COHORT = f"""
+cohort AS (SELECT DISTINCT customer_phone FROM ({_E}) WHERE day >= DATE '2024-08-01' AND customer_phone IS NOT NULL),
+e AS (SELECT * FROM ({_E}) WHERE customer_phone IN (SELECT customer_phone FROM cohort))
+"""
+
+LIFETIME_VALUE_SQL = f"""
+WITH {_COHORT}
+SELECT customer_phone, min(day) AS first_shipment_date, count(*) AS shipments_ltv,
+       CAST(round(sum(shipment_total), 0) AS BIGINT) AS revenue_ltv
+FROM e WHERE day <= DATE '2024-08-31' GROUP BY customer_phone
+"""
+
+PRIOR_ACTIVITY_SQL = f"""
+WITH {_COHORT}
+SELECT customer_phone,
+       max(day) AS last_5months_last_assigned_date,
+       count(*) AS last_5months_shipment,
+       count(DISTINCT company_id) AS last_5months_company_count,
+       CAST(round(sum(shipment_total), 0) AS BIGINT) AS last_5months_value,
+       count(*) FILTER (WHERE is_return = 1) AS last_5months_is_return_shipment,
+       count(*) FILTER (WHERE cod = 0) AS last_5months_prepaid_orders
+FROM e WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01'
+GROUP BY customer_phone
+"""
+
+PRIOR_LIFETIME_VALUE_SQL = f"""
+WITH {_COHORT}
+SELECT customer_phone, count(*) AS last_5months_shipments_ltv,
+       CAST(round(sum(shipment_total), 0) AS BIGINT) AS last_5months_revenue_ltv
+FROM e WHERE day <= DATE '2024-08-01' GROUP BY customer_phone
+"""
+
+CUSTOMER_DAILY_ACTIVITY_SQL = f"""
+SELECT customer_phone, day, count(*) AS shipments,
+       count(*) FILTER (WHERE is_return = 1) AS returns,
+       count(*) FILTER (WHERE cod = 0) AS prepaid,
+       sum(shipment_total) AS value
+FROM ({_E}) WHERE day IS NOT NULL GROUP BY customer_phone, day
+"""
+
+_RANKED_DAYS = f"""
+WITH {_COHORT},
+d AS (
+  SELECT DISTINCT customer_phone, day, 'recent' AS window_name FROM e WHERE day >= DATE '2024-08-01'
+  UNION ALL
+  SELECT DISTINCT customer_phone, day, 'prior' FROM e WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01'
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_phone, window_name ORDER BY day DESC) AS day_rank FROM d)
+"""
+
+LATEST_ACTIVE_DAYS_SQL = f"""
+{_RANKED_DAYS}
+SELECT customer_phone, window_name, CAST(day_rank AS INTEGER) AS day_rank, day FROM r WHERE day_rank <= 3
+"""
+
+RECENT_RECENCY_SQL = f"""
+{_RANKED_DAYS}
+SELECT customer_phone,
+       CAST(round(sum(DATE '2024-08-31' - day) / count(*), 2) AS DECIMAL(8,2)) AS last_30_days_recency
+FROM r WHERE window_name = 'recent' AND day_rank <= 3 GROUP BY customer_phone
+"""
+
+PRIOR_RECENCY_SQL = f"""
+{_RANKED_DAYS}
+SELECT customer_phone,
+       CAST(round(sum(DATE '2024-08-01' - day) / count(*), 2) AS DECIMAL(8,2)) AS last_5months_recency
+FROM r WHERE window_name = 'prior' AND day_rank <= 3 GROUP BY customer_phone
+"""

@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from kredo import schemas
 from kredo.config import RunConfig
 from kredo.functions.columns import round_half_up_long
-from kredo.operators.activity import _when, mean_days_before, newest_days, window_measures
+from kredo.operators.activity import (
+    LIFETIME_VALUE_SQL,
+    PRIOR_ACTIVITY_SQL,
+    PRIOR_LIFETIME_VALUE_SQL,
+    PRIOR_RECENCY_SQL,
+    RECENT_ACTIVITY_SQL,
+    RECENT_RECENCY_SQL,
+    _when,
+    mean_days_before,
+    newest_days,
+    window_measures,
+)
 from kredo.operators.shipments import eligible_shipments, in_prior, in_recent, upto
 
 # The columns the NULL buyer key leaves NULL: everything but its recent measures.
@@ -102,3 +113,24 @@ def features_from_eligible(eligible: DataFrame, cfg: RunConfig = RunConfig()) ->
 def customer_features(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """The feature table for ``cfg.as_of`` from the raw shipment report."""
     return features_from_eligible(eligible_shipments(shipments, cfg), cfg)
+
+
+# Reference SQL (DuckDB) for the tests: separate aggregates joined to the
+# recent activity, the way the feature table was first specified, so that it
+# really checks the single-pass form above.
+
+CUSTOMER_FEATURES_SQL = f"""
+SELECT a.customer_phone, a.last_assigned_date, a.last_30_days_shipment, a.last_30_days_company_count,
+       a.last_30_days_value, a.last_30_days_is_return_shipment, a.last_30_days_prepaid_orders,
+       l.shipments_ltv, l.revenue_ltv, l.first_shipment_date, rr.last_30_days_recency,
+       p.last_5months_shipment, p.last_5months_last_assigned_date, p.last_5months_company_count,
+       p.last_5months_value, p.last_5months_is_return_shipment, p.last_5months_prepaid_orders,
+       pl.last_5months_shipments_ltv, pl.last_5months_revenue_ltv, pr.last_5months_recency,
+       TIMESTAMP '2024-08-31 05:30:00' AS updated_at
+FROM ({RECENT_ACTIVITY_SQL}) a
+LEFT JOIN ({LIFETIME_VALUE_SQL}) l USING (customer_phone)
+LEFT JOIN ({RECENT_RECENCY_SQL}) rr USING (customer_phone)
+LEFT JOIN ({PRIOR_ACTIVITY_SQL}) p USING (customer_phone)
+LEFT JOIN ({PRIOR_LIFETIME_VALUE_SQL}) pl USING (customer_phone)
+LEFT JOIN ({PRIOR_RECENCY_SQL}) pr USING (customer_phone)
+"""

@@ -13,7 +13,7 @@ from kredo import schemas
 from kredo.config import RunConfig, ScoreConfig
 from kredo.functions import scorecard as sc_fn
 from kredo.functions.columns import safe_ratio
-from kredo.operators.features import customer_features
+from kredo.operators.features import CUSTOMER_FEATURES_SQL, customer_features
 
 
 def with_tenure_ratios(features: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreConfig = ScoreConfig()) -> DataFrame:
@@ -217,3 +217,92 @@ def rating_override_audit(shipments: DataFrame, cfg: RunConfig = RunConfig(), sc
         steps.zero_floor.alias("zero_floor"),
         steps.final.alias("customer_rating"),
     )
+
+
+# Reference SQL (DuckDB) for the tests: the scored table from the feature
+# SQL.  Literals carry an exponent so that DuckDB reads them as doubles.
+def _factor_sql(n: str, rec: str, pop: str, rto: str, loy: str, ltv: str, age: str) -> dict:
+    v = (f"CASE WHEN {n} >= 6 THEN (CASE WHEN {n} >= 20 THEN 1e0 WHEN {n} >= 16 THEN 0.9e0 WHEN {n} >= 11 THEN 0.8e0 "
+         f"ELSE 0.7e0 END) ELSE (CASE WHEN {n} >= 4 THEN 1e0 WHEN {n} >= 2 THEN 0.75e0 WHEN {n} >= 1 THEN 0e0 END) END")
+    r = f"CASE WHEN {rec} <= 10 THEN 1e0 WHEN {rec} <= 20 THEN 0.8e0 WHEN {rec} <= 30 THEN 0.6e0 WHEN {rec} > 30 THEN 0.5e0 END"
+    p = f"CASE WHEN {pop} > 0.7e0 THEN 1e0 WHEN {pop} > 0.5e0 THEN 0.75e0 WHEN {pop} <= 0.5e0 THEN 0.5e0 END"
+    lo = f"CASE WHEN {loy} >= 365 THEN 1e0 WHEN {loy} >= 181 THEN 0.8e0 WHEN {loy} >= 91 THEN 0.6e0 ELSE 0.5e0 END"
+    t = f"CASE WHEN {ltv} >= 50 THEN 1e0 WHEN {ltv} >= 20 THEN 0.8e0 WHEN {ltv} >= 10 THEN 0.7e0 WHEN {ltv} >= 1 THEN 0.6e0 ELSE 0e0 END"
+    a = (f"CASE WHEN {ltv} IS NULL OR {ltv} >= 50 OR {age} IS NULL THEN 1e0 WHEN {age} <= 90 THEN 1e0 "
+         f"WHEN {age} <= 180 THEN 0.8e0 WHEN {age} <= 365 THEN 0.6e0 ELSE 0.4e0 END")
+    pen = (f"CASE WHEN {rto} >= 0.8e0 THEN 1e0 WHEN {rto} > (CASE WHEN {n} >= 6 THEN 0.4e0 ELSE 0.55e0 END) "
+           f"THEN 0.5e0 ELSE 0e0 END")
+    return {"V": v, "R": r, "P": p, "L": lo, "T": t, "A": a, "PEN": pen}
+
+
+def _score_sql(n: str, **cols) -> str:
+    f = _factor_sql(n, **cols)
+    parts = [f"((({f['V']}) * ({f['R']})) * 0.25e0) * 5e0", f"((({f['V']}) * ({f['P']})) * 0.25e0) * 5e0",
+             f"((({f['L']}) * ({f['R']})) * 0.25e0) * 5e0", f"((({f['T']}) * ({f['A']})) * 0.25e0) * 5e0"]
+    return f"CASE WHEN {n} IS NOT NULL THEN {parts[0]} + {parts[1]} + {parts[2]} + {parts[3]} - ({f['PEN']}) END"
+
+
+CUSTOMER_RATINGS_SQL = f"""
+WITH f AS (SELECT * FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_phone IS NOT NULL),
+x AS (
+  SELECT f.*,
+    CAST(last_30_days_prepaid_orders AS DOUBLE) / last_30_days_shipment AS last_30_days_pop,
+    CAST(last_5months_prepaid_orders AS DOUBLE) / last_5months_shipment AS last_5months_pop,
+    CAST(last_30_days_is_return_shipment AS DOUBLE) / last_30_days_shipment AS last_30_days_rto_percentage,
+    CAST(last_5months_is_return_shipment AS DOUBLE) / last_5months_shipment AS last_5months_rto_percentage,
+    CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) AS age,
+    CAST(last_assigned_date - first_shipment_date AS BIGINT) AS loyalty,
+    CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) - 30 AS last_5months_age,
+    CAST(last_5months_last_assigned_date - first_shipment_date AS BIGINT) AS last_5months_loyalty
+  FROM f
+),
+s AS (
+  SELECT x.*,
+    {_score_sql("last_30_days_shipment", rec="last_30_days_recency", pop="last_30_days_pop",
+                rto="last_30_days_rto_percentage", loy="loyalty", ltv="shipments_ltv", age="age")} AS rating_30days,
+    {_score_sql("last_5months_shipment", rec="last_5months_recency", pop="last_5months_pop",
+                rto="last_5months_rto_percentage", loy="last_5months_loyalty", ltv="last_5months_shipments_ltv",
+                age="last_5months_age")} AS rating_5months
+  FROM x
+),
+b AS (
+  SELECT s.*, coalesce(CASE WHEN last_30_days_shipment > 5 THEN rating_5months * 0.2e0 + rating_30days * 0.8e0
+                            ELSE rating_5months * 0.1e0 + rating_30days * 0.9e0 END, rating_30days) AS r2
+  FROM s
+),
+c AS (
+  SELECT b.*, CASE WHEN last_30_days_shipment = 1 AND (last_5months_shipment IS NULL OR last_5months_shipment = 1)
+                   THEN rating_30days WHEN last_30_days_shipment = 1 THEN rating_5months ELSE r2 END AS r4
+  FROM b
+),
+d AS (
+  SELECT c.*, CASE WHEN r4 >= 4 AND last_30_days_rto_percentage > 0.8e0 THEN r4 - 1e0 ELSE r4 END AS r5 FROM c
+),
+e AS (
+  SELECT d.*, CASE WHEN r5 < 0 THEN 0e0 ELSE r5 END AS customer_rating,
+         CAST(last_30_days_value AS DOUBLE) / last_30_days_shipment AS rps
+  FROM d
+)
+SELECT e.* EXCLUDE (r2, r4, r5, customer_rating, rps),
+  customer_rating, rps,
+  CASE WHEN customer_rating >= 4 AND customer_rating <= 4.2e0 THEN least(0.1e0 * CAST(last_30_days_value AS DOUBLE), 0.3e0 * rps, 1000e0)
+       WHEN customer_rating > 4.2e0 AND customer_rating <= 4.4e0 THEN least(0.1e0 * CAST(last_30_days_value AS DOUBLE), 0.4e0 * rps, 1000e0)
+       WHEN customer_rating > 4.4e0 AND customer_rating <= 4.6e0 THEN least(0.1e0 * CAST(last_30_days_value AS DOUBLE), 0.5e0 * rps, 1000e0)
+       WHEN customer_rating > 4.6e0 AND customer_rating <= 4.8e0 THEN least(0.15e0 * CAST(last_30_days_value AS DOUBLE), 0.6e0 * rps, 2000e0)
+       WHEN customer_rating > 4.8e0 THEN least(0.15e0 * CAST(last_30_days_value AS DOUBLE), 0.7e0 * rps, 2000e0)
+  END AS "limit",
+  CASE WHEN customer_rating >= 4 THEN 'Good' WHEN customer_rating < 3 THEN 'Bad' ELSE 'Fine' END AS rating_category,
+  CASE WHEN customer_rating > -1 AND customer_rating <= 5
+       THEN '(' || CAST(CAST(ceil(customer_rating) AS INTEGER) - 1 AS VARCHAR) || ', '
+                || CAST(CAST(ceil(customer_rating) AS INTEGER) AS VARCHAR) || ']' END AS bins_rating
+FROM e
+"""
+
+HORIZON_SCORES_SQL = f"SELECT customer_phone, last_30_days_shipment, rating_30days, rating_5months FROM ({CUSTOMER_RATINGS_SQL})"
+FINAL_RATING_SQL = f"SELECT customer_phone, customer_rating, rating_category, bins_rating FROM ({CUSTOMER_RATINGS_SQL})"
+BENEFIT_LIMIT_SQL = f'SELECT customer_phone, customer_rating, rps, "limit" FROM ({CUSTOMER_RATINGS_SQL})'
+CUSTOMER_TENURE_RATIOS_SQL = f"""
+SELECT customer_phone, age, loyalty, last_5months_age, last_5months_loyalty, last_30_days_pop,
+       last_30_days_rto_percentage, last_5months_pop, last_5months_rto_percentage
+FROM ({CUSTOMER_RATINGS_SQL})
+"""

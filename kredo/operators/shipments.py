@@ -80,3 +80,28 @@ def active_cohort(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFra
     eligible = eligible_shipments(shipments, cfg)
     cohort = recent_cohort(eligible, cfg)
     return eligible.join(cohort, "customer_phone", "left_semi").select(*shipments.columns)
+
+
+# Reference SQL (DuckDB) used by the tests, over a view named ``shipments``.
+# Dates are those of the default run date 2024-08-31: the recent window
+# starts on 2024-08-01 and the prior window on 2024-02-29.
+CURRENT_SHIPMENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY updated_at DESC) AS rn
+  FROM shipments
+) WHERE rn = 1
+"""
+
+ELIGIBLE_SHIPMENTS_SQL = f"""
+SELECT *, CAST(assigned_date_time AS DATE) AS day
+FROM ({CURRENT_SHIPMENTS_SQL})
+WHERE shipment_status_id IS NOT NULL AND shipment_status_id <> 8
+"""
+
+ACTIVE_COHORT_SQL = f"""
+WITH e AS ({ELIGIBLE_SHIPMENTS_SQL})
+SELECT * EXCLUDE (day) FROM e
+WHERE customer_phone IN (
+  SELECT customer_phone FROM e WHERE day >= DATE '2024-08-01' AND customer_phone IS NOT NULL
+)
+"""
