@@ -23,6 +23,7 @@ the batch to the log again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,27 @@ class RatingStore:
         filed = log.select(*schemas.HISTORY_COLUMNS).withColumn("log_day", hist.log_day())
         return self.log.publish(filed, tag, partition_by=["log_day"])
 
-    def ensure_tables(self, seed_history: DataFrame | None = None, seed_log: DataFrame | None = None) -> None:
-        """Create the history and log tables when absent, from seeds or empty."""
-        empty = self.spark.createDataFrame([], schemas.HISTORY)
-        if self.history.latest() is None:
-            base = empty if seed_history is None else conform(seed_history, schemas.HISTORY)
-            self.history.publish(base, SEED_TAG)
-        if self.log.latest() is None:
-            base = empty if seed_log is None else conform(seed_log, schemas.HISTORY)
-            self.publish_log(base, SEED_TAG)
+    def base_history(self, before, seed: DataFrame | None) -> DataFrame:
+        """Newest complete history produced before ``before``.
+
+        On a first run that is the seed table, read in place; without a seed
+        an empty history table is created.
+        """
+        version = self.history.latest(before=before)
+        if version is not None:
+            return self.read_history(version)
+        if seed is not None:
+            return conform(seed, schemas.HISTORY)
+        return self.read_history(self.history.publish(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
+
+    def base_log(self, seed: DataFrame | None) -> DataFrame:
+        """Newest complete log; on a first run the seed log, or a new empty log."""
+        version = self.log.latest()
+        if version is not None:
+            return self.read_log(version)
+        if seed is not None:
+            return conform(seed, schemas.HISTORY)
+        return self.read_log(self.publish_log(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
 
 
 @dataclass
@@ -103,23 +116,23 @@ def run_day(
 ) -> DayResult:
     """Run one day and publish features, ratings, history, log and reports."""
     tag = cfg.as_of.isoformat()
-    store.ensure_tables(seed_history, seed_log)
-
     features_v = store.features.publish(customer_features(shipments, cfg), tag)
     features = store.features.read(features_v, schemas.FEATURES)
     ratings_v = store.ratings.publish(ratings_from_features(features, cfg, sc), tag)
     ratings = store.ratings.read(ratings_v, schemas.RATINGS).select(*schemas.RATING_COLUMNS)
     batch = hist.to_history_rows(ratings)
 
-    base_v = store.history.latest(before=cfg.as_of)
-    base = store.read_history(base_v)
+    base = store.base_history(cfg.as_of, seed_history)
     previous = hist.previous_snapshot(base)
-
-    history_v = store.history.publish(hist.history_upsert(base, batch), tag)
+    log_base = store.base_log(seed_log)
+
+    # History and log depend only on the batch and their bases: publish both
+    # as concurrent Spark jobs.
+    history_v, log_v = _concurrently(
+        lambda: store.history.publish(hist.history_upsert(base, batch), tag),
+        lambda: store.publish_log(hist.log_retention(hist.log_append(log_base, batch), cfg), tag),
+    )
     history = store.read_history(history_v)
-
-    log_base = store.read_log(store.log.latest())
-    log_v = store.publish_log(hist.log_retention(hist.log_append(log_base, batch), cfg), tag)
     log = store.read_log(log_v)
 
     pairs = hist.rating_pairs(previous, history)
@@ -131,8 +144,20 @@ def run_day(
         "missing_ratings": reports.missing_ratings(history),
         "rating_swings": reports.rating_swings(pairs),
     }
-    published = {}
-    for name, df in tables.items():
-        table = store.report(name)
-        published[name] = table.read(table.publish(df.coalesce(1), tag))
+    names = list(tables)
+    targets = [store.report(name) for name in names]
+    versions = _concurrently(*[
+        (lambda t=t, df=tables[n]: t.publish(df.coalesce(1), tag)) for t, n in zip(targets, names)
+    ])
+    published = {n: t.read(v) for n, t, v in zip(names, targets, versions)}
     return DayResult(tag, history, log, ratings, previous, published)
+
+
+def _concurrently(*actions):
+    """Run independent Spark actions from a few driver threads; results in order.
+
+    Small jobs then share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
