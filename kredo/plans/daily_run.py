@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kredo import schemas
 from kredo.config import RunConfig, ScoreConfig
@@ -66,7 +67,8 @@ class RatingStore:
         return self.history.read(version, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
 
     def read_log(self, version: Version) -> DataFrame:
-        return self.log.read(version).select(*[F.col(f.name).cast(f.dataType) for f in schemas.HISTORY.fields])
+        filed = T.StructType(schemas.HISTORY.fields + [T.StructField("log_day", T.DateType())])
+        return self.log.read(version, filed).select(*schemas.HISTORY_COLUMNS)
 
     def publish_log(self, log: DataFrame, tag: str) -> Version:
         filed = log.select(*schemas.HISTORY_COLUMNS).withColumn("log_day", hist.log_day())
