@@ -193,43 +193,53 @@ def blended_rating(s30: Column, s5: Column, n30: Column, sc: ScoreConfig = Score
     )
 
 
-@dataclass(frozen=True)
-class RatingSteps:
-    """The running rating after each override step, and whether the step fired."""
-
-    blended: Column
-    no_prior_fallback: Column
-    after_fallback: Column
-    single_recent_uses_prior: Column
-    after_single_recent: Column
-    single_both_uses_recent: Column
-    after_single_both: Column
-    return_demotion: Column
-    after_demotion: Column
-    zero_floor: Column
-    final: Column
-
-
-def rating_steps(s30: Column, s5: Column, n30: Column, n5: Column, rto30: Column,
-                 sc: ScoreConfig = ScoreConfig()) -> RatingSteps:
-    """Steps 1-6 that turn two horizon scores into the final rating, in order."""
-    blended = blended_rating(s30, s5, n30, sc)
-    fallback = blended.isNull()
-    r2 = F.coalesce(blended, s30)
-    single = F.coalesce(n30 == F.lit(1), F.lit(False))
-    r3 = F.when(single, s5).otherwise(r2)
-    both = single & (n5.isNull() | (n5 == F.lit(1)))
-    r4 = F.when(both, s30).otherwise(r3)
-    demote = F.coalesce((r4 >= _lit(sc.good_from)) & (rto30 > _lit(sc.demotion_rto)), F.lit(False))
-    r5 = F.when(demote, r4 - _lit(sc.demotion)).otherwise(r4)
-    floor = F.coalesce(r5 < _lit(0.0), F.lit(False))
-    r6 = F.when(floor, _lit(0.0)).otherwise(r5)
-    return RatingSteps(blended, fallback, r2, single, r3, both, r4, demote, r5, floor, r6)
-
-
-def final_rating(s30: Column, s5: Column, n30: Column, n5: Column, rto30: Column,
-                 sc: ScoreConfig = ScoreConfig()) -> Column:
-    return rating_steps(s30, s5, n30, n5, rto30, sc).final
+# Column names of the running rating after each override step, and of the
+# flag telling whether that step's condition held.
+STEP_COLUMNS = (
+    "_blended",
+    "_no_prior_fallback",
+    "_after_fallback",
+    "_single_recent_uses_prior",
+    "_single_both_uses_recent",
+    "_after_single",
+    "_return_demotion",
+    "_after_demotion",
+    "_zero_floor",
+    "_final",
+)
+
+
+def with_rating_steps(df, s30: str, s5: str, n30: str, n5: str, rto30: str, sc: ScoreConfig = ScoreConfig()):
+    """Add steps 1-6 that turn two horizon scores into the final rating, in order.
+
+    Each step is its own projection and refers to the previous one by name,
+    and each refers to it as few times as possible (steps 3 and 4 are one
+    CASE, the demotion a subtraction), so the optimizer never has to copy
+    the horizon expressions many times over.
+    """
+    c = F.col
+    df = df.withColumn("_blended", blended_rating(c(s30), c(s5), c(n30), sc))
+    single = F.coalesce(c(n30) == F.lit(1), F.lit(False))
+    df = df.withColumns({
+        "_no_prior_fallback": c("_blended").isNull(),
+        "_after_fallback": F.coalesce(c("_blended"), c(s30)),
+        "_single_recent_uses_prior": single,
+        "_single_both_uses_recent": single & (c(n5).isNull() | (c(n5) == F.lit(1))),
+    })
+    df = df.withColumn(
+        "_after_single",
+        F.when(c("_single_both_uses_recent"), c(s30))
+        .when(c("_single_recent_uses_prior"), c(s5))
+        .otherwise(c("_after_fallback")),
+    )
+    df = df.withColumn("_return_demotion", F.coalesce(
+        (c("_after_single") >= _lit(sc.good_from)) & (c(rto30) > _lit(sc.demotion_rto)), F.lit(False)))
+    df = df.withColumn(
+        "_after_demotion",
+        c("_after_single") - F.when(c("_return_demotion"), _lit(sc.demotion)).otherwise(_lit(0.0)),
+    )
+    df = df.withColumn("_zero_floor", F.coalesce(c("_after_demotion") < _lit(0.0), F.lit(False)))
+    return df.withColumn("_final", F.when(c("_zero_floor"), _lit(0.0)).otherwise(c("_after_demotion")))
 
 
 def category(rating: Column, sc: ScoreConfig = ScoreConfig()) -> Column:

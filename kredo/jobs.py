@@ -21,7 +21,7 @@ from kredo.operators import quality, reports, scoring, series, shipments as ship
 from kredo.plans import backfill as bf
 from kredo.plans import shipment_tables
 from kredo.plans.daily_run import RatingStore, run_day
-from kredo.session import scratch_path
+from kredo.session import cut_lineage, scratch_path
 from kredo.sources import drops, text
 from kredo.sources.snapshots import SnapshotTable
 from kredo.sources.tables import read_drops, read_history, read_shipments, table_path
@@ -204,7 +204,7 @@ def benefit_limit(spark, tables_dir, as_of=None):
 
 
 def limit_tier_counts(spark, tables_dir, as_of=None):
-    return reports.limit_tier_counts(scoring.benefit_limit(shipments(spark, tables_dir), _cfg(as_of)))
+    return reports.limit_tier_counts(_scored(spark, tables_dir, _cfg(as_of)))
 
 
 def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
@@ -216,8 +216,13 @@ def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
 
 # -- history and log ---------------------------------------------------------
 
+def _scored(spark, tables_dir, cfg: RunConfig) -> DataFrame:
+    """Today's scored buyers, materialised once for every consumer in the job."""
+    return cut_lineage(scoring.customer_ratings(shipments(spark, tables_dir), cfg))
+
+
 def _batch(spark, tables_dir, cfg: RunConfig) -> DataFrame:
-    return hist.to_history_rows(scoring.customer_ratings(shipments(spark, tables_dir), cfg))
+    return hist.to_history_rows(_scored(spark, tables_dir, cfg))
 
 
 def previous_snapshot(spark, tables_dir):
@@ -348,7 +353,7 @@ def rating_category_counts(spark, tables_dir, as_of=None):
 
 
 def new_rated_customers(spark, tables_dir, as_of=None):
-    ratings = scoring.customer_ratings(shipments(spark, tables_dir), _cfg(as_of))
+    ratings = _scored(spark, tables_dir, _cfg(as_of))
     return reports.new_rated_customers(ratings, rating_history_table(spark, tables_dir))
 
 

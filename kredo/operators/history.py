@@ -94,3 +94,20 @@ def rating_pairs(previous: DataFrame, current: DataFrame) -> DataFrame:
     return prev.join(cur, "customer_phone", "inner").select(
         "customer_phone", "previous_rating", "previous_bin", "current_rating", "current_bin"
     )
+
+
+# Reference SQL (DuckDB) for the tests, over views ``rating_history`` and
+# ``rating_log``.
+PREVIOUS_SNAPSHOT_SQL = "SELECT customer_phone, customer_rating, bins_rating FROM rating_history"
+
+LOG_RETENTION_SQL = """
+SELECT * FROM rating_log WHERE updated_at IS NULL OR CAST(updated_at AS DATE) >= DATE '2024-08-16'
+"""
+
+HISTORY_REBUILD_FROM_LOG_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_phone
+                               ORDER BY updated_at DESC NULLS LAST, customer_rating DESC NULLS LAST) AS rn
+  FROM rating_log
+) WHERE rn = 1
+"""

@@ -119,3 +119,56 @@ def history_log_reconciliation(history: DataFrame, log: DataFrame) -> DataFrame:
         F.when(F.col("history_rows").isNotNull() & F.col("in_log").isNotNull(), F.col("_any_same") == 1).alias("same_rating"),
         F.coalesce(F.col("history_rows"), F.lit(0)).cast("long").alias("history_rows"),
     )
+
+
+# Reference SQL (DuckDB) for the tests, over a view named ``rating_log``.
+LOG_DAILY_SUMMARY_SQL = """
+SELECT CAST(updated_at AS DATE) AS run_day, count(*) AS rows, count(DISTINCT customer_phone) AS buyers,
+       avg(customer_rating) AS mean_rating,
+       count(*) FILTER (WHERE rating_category = 'Good') AS good,
+       count(*) FILTER (WHERE rating_category = 'Fine') AS fine,
+       count(*) FILTER (WHERE rating_category = 'Bad') AS bad
+FROM rating_log GROUP BY 1
+"""
+
+RATING_AS_OF_SQL = """
+SELECT customer_phone, updated_at, customer_rating, rating_category, bins_rating, "limit" FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_phone
+                               ORDER BY updated_at DESC, customer_rating DESC NULLS LAST) AS rn
+  FROM rating_log WHERE updated_at IS NOT NULL AND CAST(updated_at AS DATE) <= DATE '2024-08-20'
+) WHERE rn = 1
+"""
+
+LOG_RERUN_DAYS_SQL = """
+SELECT run_day, count(*) AS repeated_buyers, sum(n - 1) AS extra_rows FROM (
+  SELECT CAST(updated_at AS DATE) AS run_day, customer_phone, count(*) AS n
+  FROM rating_log WHERE updated_at IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+) GROUP BY run_day
+"""
+
+RATING_DAY_OVER_DAY_SQL = """
+SELECT customer_phone, updated_at, customer_rating,
+       lag(customer_rating) OVER w AS previous_rating,
+       customer_rating - lag(customer_rating) OVER w AS delta,
+       CASE WHEN row_number() OVER w = 1 THEN false
+            ELSE rating_category IS DISTINCT FROM lag(rating_category) OVER w END AS category_changed
+FROM rating_log WHERE updated_at IS NOT NULL
+WINDOW w AS (PARTITION BY customer_phone ORDER BY updated_at, customer_rating NULLS FIRST)
+"""
+
+CUSTOMER_RATING_TRAJECTORY_SQL = """
+WITH s AS (
+  SELECT customer_phone, updated_at, customer_rating,
+         row_number() OVER w AS seq, count(*) OVER (PARTITION BY customer_phone) AS n,
+         CASE WHEN row_number() OVER w > 1
+              THEN customer_rating IS DISTINCT FROM lag(customer_rating) OVER w ELSE false END AS changed
+  FROM rating_log WHERE updated_at IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_phone ORDER BY updated_at, customer_rating NULLS FIRST)
+)
+SELECT customer_phone, count(*) AS runs,
+       max(customer_rating) FILTER (WHERE seq = 1) AS first_rating,
+       max(customer_rating) FILTER (WHERE seq = n) AS last_rating,
+       min(customer_rating) AS min_rating, max(customer_rating) AS max_rating,
+       count(*) FILTER (WHERE changed) AS changes, min(updated_at) AS first_stamp, max(updated_at) AS last_stamp
+FROM s GROUP BY customer_phone
+"""

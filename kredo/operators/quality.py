@@ -158,3 +158,62 @@ def history_label_check(history: DataFrame, sc: ScoreConfig = ScoreConfig()) ->
         )
         .where(F.col("bin_wrong") | F.col("category_wrong") | F.col("limit_wrong"))
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+SHIPMENT_VERSIONS_SQL = """
+SELECT shipment_id, count(*) AS rows, count(DISTINCT updated_at) AS versions,
+       count(*) - count(DISTINCT updated_at) AS exact_copies,
+       min(updated_at) AS first_loaded, max(updated_at) AS last_loaded,
+       count(DISTINCT coalesce(CAST(shipment_status_id AS VARCHAR), 'null')) > 1 AS status_changed,
+       count(DISTINCT coalesce(CAST(is_return AS VARCHAR), 'null')) > 1 AS return_changed
+FROM shipments GROUP BY shipment_id HAVING count(*) > 1
+"""
+
+LATE_LOADED_SHIPMENTS_SQL = """
+SELECT CAST(assigned_date_time AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(updated_at AS DATE) - CAST(assigned_date_time AS DATE) > 1) AS late_rows,
+       CAST(count(*) FILTER (WHERE CAST(updated_at AS DATE) - CAST(assigned_date_time AS DATE) > 1) AS DOUBLE)
+         / count(*) AS late_share,
+       CAST(max(CAST(updated_at AS DATE) - CAST(assigned_date_time AS DATE)) AS INTEGER) AS max_delay_days
+FROM shipments WHERE assigned_date_time IS NOT NULL GROUP BY 1
+"""
+
+HISTORY_DUPLICATE_KEYS_SQL = """
+SELECT customer_phone, count(*) AS rows, count(DISTINCT customer_rating) AS distinct_ratings,
+       max(updated_at) AS last_stamp
+FROM rating_history GROUP BY customer_phone HAVING count(*) > 1
+"""
+
+HISTORY_LABEL_CHECK_SQL = """
+WITH x AS (
+  SELECT customer_phone, customer_rating, bins_rating, rating_category, "limit", updated_at,
+    bins_rating IS DISTINCT FROM (CASE WHEN customer_rating > -1 AND customer_rating <= 5
+      THEN '(' || CAST(CAST(ceil(customer_rating) AS INTEGER) - 1 AS VARCHAR) || ', '
+           || CAST(CAST(ceil(customer_rating) AS INTEGER) AS VARCHAR) || ']' END) AS bin_wrong,
+    rating_category IS DISTINCT FROM (CASE WHEN customer_rating >= 4 THEN 'Good'
+      WHEN customer_rating < 3 THEN 'Bad' ELSE 'Fine' END) AS category_wrong,
+    (coalesce(customer_rating >= 4, false)) <> ("limit" IS NOT NULL) AS limit_wrong
+  FROM rating_history
+)
+SELECT * FROM x WHERE bin_wrong OR category_wrong OR limit_wrong
+"""
+
+SHIPMENT_COLUMN_PROFILE_SQL = """
+SELECT * FROM (
+  SELECT 'shipment_id' AS column_name, count(*) AS rows, count(*) - count(shipment_id) AS nulls,
+         count(DISTINCT shipment_id) AS distinct_values, 0 AS blank FROM shipments
+  UNION ALL SELECT 'customer_phone', count(*), count(*) - count(customer_phone), count(DISTINCT customer_phone),
+         count(*) FILTER (WHERE regexp_matches(customer_phone, '^\\s*$')) FROM shipments
+  UNION ALL SELECT 'assigned_date_time', count(*), count(*) - count(assigned_date_time),
+         count(DISTINCT assigned_date_time), 0 FROM shipments
+  UNION ALL SELECT 'company_id', count(*), count(*) - count(company_id), count(DISTINCT company_id), 0 FROM shipments
+  UNION ALL SELECT 'shipment_total', count(*), count(*) - count(shipment_total), count(DISTINCT shipment_total), 0
+         FROM shipments
+  UNION ALL SELECT 'is_return', count(*), count(*) - count(is_return), count(DISTINCT is_return), 0 FROM shipments
+  UNION ALL SELECT 'cod', count(*), count(*) - count(cod), count(DISTINCT cod), 0 FROM shipments
+  UNION ALL SELECT 'shipment_status_id', count(*), count(*) - count(shipment_status_id),
+         count(DISTINCT shipment_status_id), 0 FROM shipments
+  UNION ALL SELECT 'updated_at', count(*), count(*) - count(updated_at), count(DISTINCT updated_at), 0 FROM shipments
+)
+"""

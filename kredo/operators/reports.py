@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from kredo.config import RunConfig, ScoreConfig
 from kredo.functions import scorecard as sc_fn
 from kredo.functions.columns import percent_half_even, rating_bin_upper
-from kredo.schemas import BIN_LABELS, CATEGORIES
+from kredo.operators.features import CUSTOMER_FEATURES_SQL
+from kredo.operators.scoring import CUSTOMER_RATINGS_SQL
+from kredo.schemas import BIN_LABELS, CATEGORIES, HISTORY_COLUMNS
 
 
 
@@ -111,9 +113,7 @@ def rating_category_counts(history: DataFrame) -> DataFrame:
     """Stored rows per category (Good, Fine, Bad) and each category's share."""
     spark = history.sparkSession
     cats = spark.createDataFrame([(c, i) for i, c in enumerate(CATEGORIES)], "rating_category string, _order int")
-    counts = history.where(F.col("rating_category").isin(*CATEGORIES)).groupBy("rating_category").agg(
-        F.count("*").alias("customers")
-    )
+    counts = history.groupBy("rating_category").agg(F.count("*").alias("customers"))
     joined = F.broadcast(cats).join(counts, "rating_category", "left").select(
         "rating_category", "_order", F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers")
     )
@@ -197,3 +197,80 @@ def stack_reports(tables: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the tests: the history after today's upsert and
+# the change reports, composed from the scorecard SQL.
+TODAY_BATCH_SQL = f"SELECT {', '.join(chr(34) + c + chr(34) for c in HISTORY_COLUMNS)} FROM ({CUSTOMER_RATINGS_SQL})"
+
+HISTORY_SURVIVORS_SQL = f"""
+SELECT * FROM rating_history WHERE customer_phone NOT IN (SELECT customer_phone FROM ({TODAY_BATCH_SQL}))
+"""
+
+CURRENT_HISTORY_SQL = f"({HISTORY_SURVIVORS_SQL}) UNION ALL ({TODAY_BATCH_SQL})"
+
+RATING_PAIRS_SQL = f"""
+SELECT p.customer_phone, p.customer_rating AS previous_rating, p.bins_rating AS previous_bin,
+       c.customer_rating AS current_rating, c.bins_rating AS current_bin
+FROM rating_history p JOIN ({CURRENT_HISTORY_SQL}) c USING (customer_phone)
+"""
+
+RATING_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT * FROM (VALUES ('(-1, 0]', 0), ('(0, 1]', 1), ('(1, 2]', 2), ('(2, 3]', 3), ('(3, 4]', 4),
+                                 ('(4, 5]', 5)) t(customer_rating_bucket, bin_upper)),
+r AS (SELECT round(customer_rating, 9) AS r FROM ({CURRENT_HISTORY_SQL})
+      WHERE customer_rating IS NOT NULL AND round(customer_rating, 9) > -1 AND round(customer_rating, 9) <= 5),
+c AS (SELECT CAST(ceil(r) AS INTEGER) AS bin_upper, count(*) AS n FROM r GROUP BY 1)
+SELECT customer_rating_bucket, bin_upper, coalesce(n, 0) AS count,
+       coalesce(round_even(100.0e0 * coalesce(n, 0) / (SELECT count(*) FROM r) * 100, 0) / 100, 0e0) AS percent
+FROM b LEFT JOIN c USING (bin_upper)
+"""
+
+TRANSITION_COUNTS_SQL = f"""
+WITH l AS (SELECT * FROM (VALUES ('(-1, 0]'), ('(0, 1]'), ('(1, 2]'), ('(2, 3]'), ('(3, 4]'), ('(4, 5]')) t(b)),
+p AS (SELECT current_bin, previous_bin, count(*) AS n FROM ({RATING_PAIRS_SQL})
+      WHERE current_bin IS NOT NULL AND previous_bin IS NOT NULL GROUP BY 1, 2)
+SELECT c.b AS current_bin, pr.b AS previous_bin, coalesce(p.n, 0) AS customers
+FROM l c CROSS JOIN l pr LEFT JOIN p ON p.current_bin = c.b AND p.previous_bin = pr.b
+"""
+
+TRANSITION_PERCENT_SQL = f"""
+WITH t AS ({TRANSITION_COUNTS_SQL})
+SELECT current_bin, previous_bin,
+       coalesce(round_even(100.0e0 * customers / nullif((SELECT sum(customers) FROM t), 0) * 100, 0) / 100, 0e0) AS percent
+FROM t
+"""
+
+MISSING_RATINGS_SQL = f"SELECT count(*) FILTER (WHERE customer_rating IS NULL) AS missing FROM ({CURRENT_HISTORY_SQL})"
+
+RATING_SWINGS_SQL = f"""
+SELECT count(*) FILTER (WHERE previous_rating IS NOT NULL AND current_rating IS NOT NULL
+  AND (round(previous_rating, 9) - round(current_rating, 9) >= 3
+       OR round(previous_rating, 9) - round(current_rating, 9) <= -3)) AS swings
+FROM ({RATING_PAIRS_SQL})
+"""
+
+RATING_CATEGORY_COUNTS_SQL = f"""
+WITH c AS (SELECT * FROM (VALUES ('Good'), ('Fine'), ('Bad')) t(rating_category)),
+h AS (SELECT rating_category, count(*) AS n FROM ({CURRENT_HISTORY_SQL})
+      WHERE rating_category IN ('Good', 'Fine', 'Bad') GROUP BY 1)
+SELECT rating_category, coalesce(n, 0) AS customers,
+       coalesce(round_even(100.0e0 * coalesce(n, 0) / nullif((SELECT sum(n) FROM h), 0) * 100, 0) / 100, 0e0) AS percent
+FROM c LEFT JOIN h USING (rating_category)
+"""
+
+CUSTOMER_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ({CUSTOMER_FEATURES_SQL})) AS active_customers,
+       (SELECT count(*) FROM ({CURRENT_HISTORY_SQL})) AS rated_ever
+"""
+
+NEW_RATED_CUSTOMERS_SQL = f"""
+SELECT customer_phone, customer_rating, rating_category, "limit" FROM ({CUSTOMER_RATINGS_SQL})
+WHERE customer_phone NOT IN (SELECT customer_phone FROM rating_history)
+"""
+
+LAPSED_CUSTOMERS_SQL = f"""
+SELECT customer_phone, customer_rating, rating_category, updated_at,
+       CAST(DATE '2024-08-31' - CAST(updated_at AS DATE) AS INTEGER) AS days_since
+FROM ({HISTORY_SURVIVORS_SQL})
+"""

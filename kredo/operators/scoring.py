@@ -51,17 +51,8 @@ def score(inputs: DataFrame, sc: ScoreConfig = ScoreConfig()) -> DataFrame:
             "rating_5months": sc_fn.horizon_score(sc_fn.prior_horizon(), sc),
         }
     )
-    scored = scored.withColumn(
-        "customer_rating",
-        sc_fn.final_rating(
-            F.col("rating_30days"),
-            F.col("rating_5months"),
-            F.col("last_30_days_shipment"),
-            F.col("last_5months_shipment"),
-            F.col("last_30_days_rto_percentage"),
-            sc,
-        ),
-    )
+    scored = _steps(scored, sc)
+    scored = scored.withColumn("customer_rating", F.col("_final")).drop(*sc_fn.STEP_COLUMNS)
     scored = scored.withColumn("rps", sc_fn.revenue_per_shipment(F.col("last_30_days_value"), F.col("last_30_days_shipment")))
     return scored.withColumns(
         {
@@ -199,23 +190,22 @@ def rating_override_audit(shipments: DataFrame, cfg: RunConfig = RunConfig(), sc
             "rating_5months": sc_fn.horizon_score(sc_fn.prior_horizon(), sc),
         }
     )
-    steps = sc_fn.rating_steps(
-        F.col("rating_30days"),
-        F.col("rating_5months"),
-        F.col("last_30_days_shipment"),
-        F.col("last_5months_shipment"),
-        F.col("last_30_days_rto_percentage"),
-        sc,
-    )
-    return scored.select(
+    return _steps(scored, sc).select(
         "customer_phone",
-        steps.blended.alias("blended_rating"),
-        steps.no_prior_fallback.alias("no_prior_fallback"),
-        steps.single_recent_uses_prior.alias("single_recent_uses_prior"),
-        steps.single_both_uses_recent.alias("single_both_uses_recent"),
-        steps.return_demotion.alias("return_demotion"),
-        steps.zero_floor.alias("zero_floor"),
-        steps.final.alias("customer_rating"),
+        F.col("_blended").alias("blended_rating"),
+        F.col("_no_prior_fallback").alias("no_prior_fallback"),
+        F.col("_single_recent_uses_prior").alias("single_recent_uses_prior"),
+        F.col("_single_both_uses_recent").alias("single_both_uses_recent"),
+        F.col("_return_demotion").alias("return_demotion"),
+        F.col("_zero_floor").alias("zero_floor"),
+        F.col("_final").alias("customer_rating"),
+    )
+
+
+def _steps(scored: DataFrame, sc: ScoreConfig) -> DataFrame:
+    return sc_fn.with_rating_steps(
+        scored, "rating_30days", "rating_5months", "last_30_days_shipment", "last_5months_shipment",
+        "last_30_days_rto_percentage", sc,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kredo.config import RunConfig
-from kredo.operators.shipments import eligible_shipments, in_recent
+from kredo.operators.shipments import ELIGIBLE_SHIPMENTS_SQL, eligible_shipments, in_recent
 
 
 def daily_shipment_counts(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
@@ -64,3 +64,30 @@ def top_recent_customers(shipments: DataFrame, cfg: RunConfig = RunConfig(), k:
         "shipments",
         (F.col("shipments").cast("double") / total.cast("double")).alias("share"),
     )
+
+
+# Reference SQL (DuckDB) for the tests; see ``shipments.ELIGIBLE_SHIPMENTS_SQL``.
+DAILY_SHIPMENT_COUNTS_SQL = f"""
+SELECT day, count(*) AS shipments, count(*) FILTER (WHERE is_return = 1) AS returns,
+       count(*) FILTER (WHERE cod = 0) AS prepaid, count(DISTINCT customer_phone) AS buyers,
+       sum(shipment_total) AS value
+FROM ({ELIGIBLE_SHIPMENTS_SQL}) WHERE day IS NOT NULL GROUP BY day
+"""
+
+COMPANY_RECENT_REACH_SQL = f"""
+SELECT company_id, count(*) AS shipments, count(DISTINCT customer_phone) AS buyers,
+       count(*) FILTER (WHERE is_return = 1) AS returns, count(*) FILTER (WHERE cod = 0) AS prepaid,
+       sum(shipment_total) AS value
+FROM ({ELIGIBLE_SHIPMENTS_SQL}) WHERE day >= DATE '2024-08-01' AND company_id IS NOT NULL GROUP BY company_id
+"""
+
+TOP_RECENT_CUSTOMERS_SQL = f"""
+WITH r AS (
+  SELECT customer_phone FROM ({ELIGIBLE_SHIPMENTS_SQL})
+  WHERE day >= DATE '2024-08-01' AND customer_phone IS NOT NULL
+),
+c AS (SELECT customer_phone, count(*) AS shipments FROM r GROUP BY customer_phone)
+SELECT CAST(row_number() OVER (ORDER BY shipments DESC, customer_phone) AS INTEGER) AS rank,
+       customer_phone, shipments, CAST(shipments AS DOUBLE) / (SELECT count(*) FROM r) AS share
+FROM c ORDER BY shipments DESC, customer_phone LIMIT 100
+"""

@@ -45,3 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), f"kredo-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it from there.
+
+    A reliable checkpoint survives lost executors, and the returned plan
+    starts from the written rows, so a large expression or an expensive
+    aggregate above it is neither re-planned nor recomputed by each consumer.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

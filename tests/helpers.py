@@ -11,7 +11,10 @@ def ts(s):
 
 
 def shipment_rows(rows, start_id=1):
-    """(phone, 'yyyy-mm-dd HH:MM', company, total, is_return, cod, status) -> shipment tuples."""
+    """(phone, 'yyyy-mm-dd HH:MM', company, total, is_return, cod, status) -> shipment tuples.
+
+    Each row is loaded an hour after its assigned time.
+    """
     out = []
     for i, (phone, when, company, total, ret, cod, status) in enumerate(rows, start=start_id):
         out.append(
@@ -24,7 +27,7 @@ def shipment_rows(rows, start_id=1):
                 ret,
                 cod,
                 status,
-                dt.datetime(2024, 9, 1, 12, 0),
+                ts(when) + dt.timedelta(hours=1) if when else dt.datetime(2024, 9, 1, 12, 0),
             )
         )
     return out

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from kredo import jobs
-from kredo.operators import activity, features, scoring, shipments
+from kredo.operators import activity, features, history, log_analytics, quality, reports, scoring, series, shipments
 from tests.oracle import assert_same, duck
 
 ORACLES = {
@@ -25,6 +25,39 @@ ORACLES = {
     "final_rating": scoring.FINAL_RATING_SQL,
     "benefit_limit": scoring.BENEFIT_LIMIT_SQL,
     "customer_tenure_ratios": scoring.CUSTOMER_TENURE_RATIOS_SQL,
+    "shipments_current": shipments.CURRENT_SHIPMENTS_SQL,
+    "log_daily_summary": log_analytics.LOG_DAILY_SUMMARY_SQL,
+    "rating_as_of": log_analytics.RATING_AS_OF_SQL,
+    "log_rerun_days": log_analytics.LOG_RERUN_DAYS_SQL,
+    "rating_day_over_day": log_analytics.RATING_DAY_OVER_DAY_SQL,
+    "customer_rating_trajectory": log_analytics.CUSTOMER_RATING_TRAJECTORY_SQL,
+    "previous_snapshot": history.PREVIOUS_SNAPSHOT_SQL,
+    "log_retention": history.LOG_RETENTION_SQL,
+    "history_rebuild_from_log": history.HISTORY_REBUILD_FROM_LOG_SQL,
+    "shipment_versions": quality.SHIPMENT_VERSIONS_SQL,
+    "late_loaded_shipments": quality.LATE_LOADED_SHIPMENTS_SQL,
+    "history_duplicate_keys": quality.HISTORY_DUPLICATE_KEYS_SQL,
+    "history_label_check": quality.HISTORY_LABEL_CHECK_SQL,
+    "shipment_column_profile": quality.SHIPMENT_COLUMN_PROFILE_SQL,
+    "daily_shipment_counts": series.DAILY_SHIPMENT_COUNTS_SQL,
+    "company_recent_reach": series.COMPANY_RECENT_REACH_SQL,
+    "top_recent_customers": series.TOP_RECENT_CUSTOMERS_SQL,
+    "history_survivors": reports.HISTORY_SURVIVORS_SQL,
+    "history_upsert": reports.CURRENT_HISTORY_SQL,
+    "daily_rating_run": reports.CURRENT_HISTORY_SQL,
+    "rating_pairs": reports.RATING_PAIRS_SQL,
+    "rating_histogram": reports.RATING_HISTOGRAM_SQL,
+    "transition_counts": reports.TRANSITION_COUNTS_SQL,
+    "transition_percent": reports.TRANSITION_PERCENT_SQL,
+    "missing_ratings": reports.MISSING_RATINGS_SQL,
+    "rating_swings": reports.RATING_SWINGS_SQL,
+    "rating_category_counts": reports.RATING_CATEGORY_COUNTS_SQL,
+    "customer_counts": reports.CUSTOMER_COUNTS_SQL,
+    "new_rated_customers": reports.NEW_RATED_CUSTOMERS_SQL,
+    "lapsed_customers": reports.LAPSED_CUSTOMERS_SQL,
+    "streaming_recent_activity": activity.RECENT_ACTIVITY_SQL,
+    "streaming_daily_shipment_counts": series.DAILY_SHIPMENT_COUNTS_SQL,
+    "streaming_latest_rating": history.HISTORY_REBUILD_FROM_LOG_SQL,
 }
 
 
