@@ -274,3 +274,5 @@ SELECT customer_phone, customer_rating, rating_category, updated_at,
        CAST(DATE '2024-08-31' - CAST(updated_at AS DATE) AS INTEGER) AS days_since
 FROM ({HISTORY_SURVIVORS_SQL})
 """
+
+LOG_APPEND_SQL = f"(SELECT * FROM rating_log) UNION ALL ({TODAY_BATCH_SQL})"

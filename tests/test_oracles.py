@@ -44,6 +44,9 @@ ORACLES = {
     "top_recent_customers": series.TOP_RECENT_CUSTOMERS_SQL,
     "history_survivors": reports.HISTORY_SURVIVORS_SQL,
     "history_upsert": reports.CURRENT_HISTORY_SQL,
+    "log_append": reports.LOG_APPEND_SQL,
+    "daily_run_rerun": reports.CURRENT_HISTORY_SQL,
+    "ratings_text_export": scoring.CUSTOMER_RATINGS_SQL,
     "daily_rating_run": reports.CURRENT_HISTORY_SQL,
     "rating_pairs": reports.RATING_PAIRS_SQL,
     "rating_histogram": reports.RATING_HISTOGRAM_SQL,
