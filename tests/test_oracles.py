@@ -1,4 +1,4 @@
-"""Every query that has reference SQL matches DuckDB at sf0.01."""
+"""Every query that has reference SQL matches DuckDB, on clean and on odd tables."""
 
 import os
 
@@ -64,9 +64,9 @@ ORACLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
