@@ -16,13 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kredo import schemas
 from kredo.config import RunConfig
@@ -32,40 +31,47 @@ from kredo.streaming.batches import BatchFolders
 CHANGES = T.StructType([T.StructField("sign", T.IntegerType()), *schemas.SHIPMENTS.fields])
 
 
-def _plain(v):
-    """pandas / numpy values to plain Python values the state store accepts."""
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (decimal.Decimal, dt.datetime)):
-        return v.item()
-    return v
-
-
-def _version_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["updated_at"].idxmax()]
-    new = tuple(_plain(newest[c]) for c in schemas.SHIPMENT_COLUMNS)
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if old[-1] >= new[-1]:
-            return
-        out.append((-1, *old))
-    state.update(new)
-    out.append((1, *new))
-    yield pd.DataFrame(out, columns=["sign", *schemas.SHIPMENT_COLUMNS])
+def _version_changes_fn(columns: list[str]):
+    """The per-shipment state function, closed over the column list.
+
+    Everything it needs is defined inside, so Spark ships it to the Python
+    workers by value and they need nothing but pandas.
+    """
+    columns = list(columns)
+
+    def plain(v):
+        """pandas / numpy values to plain Python values the state store accepts."""
+        if v is None or v is pd.NaT:
+            return None
+        if isinstance(v, float) and v != v:
+            return None
+        if isinstance(v, pd.Timestamp):
+            return v.to_pydatetime()
+        if hasattr(v, "item") and not isinstance(v, (decimal.Decimal, dt.datetime)):
+            return v.item()
+        return v
+
+    def changes(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest = rows.iloc[int(rows["updated_at"].values.argmax())]
+        new = tuple(plain(newest[c]) for c in columns)
+        out = []
+        if state.exists:
+            old = tuple(state.get)
+            if old[-1] >= new[-1]:
+                return
+            out.append((-1, *old))
+        state.update(new)
+        out.append((1, *new))
+        yield pd.DataFrame.from_records(out, columns=["sign", *columns])
+
+    return changes
 
 
 def version_changes(stream: DataFrame) -> DataFrame:
     """Signed supersede / insert changes of a stream of shipment versions."""
     return stream.groupBy("shipment_id").applyInPandasWithState(
-        _version_changes, CHANGES, schemas.SHIPMENTS, "append", GroupStateTimeout.NoTimeout
+        _version_changes_fn(schemas.SHIPMENT_COLUMNS), CHANGES, schemas.SHIPMENTS, "append", GroupStateTimeout.NoTimeout
     )
 
 
