@@ -8,6 +8,8 @@ publishing of snapshots lives in ``kredo.plans.daily_run``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,13 @@ def log_day() -> F.Column:
 
 
 def log_retention(log: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Rows stamped on or after ``as_of - 15``; rows without a stamp stay."""
-    return log.where(F.col("updated_at").isNull() | (log_day() >= F.lit(cfg.log_cutoff)))
+    """Rows stamped on or after ``as_of - 15``; rows without a stamp stay.
+
+    Written as a comparison of the stamp itself with the cutoff day's
+    midnight, which Parquet can use to skip row groups.
+    """
+    cutoff = F.lit(dt.datetime.combine(cfg.log_cutoff, dt.time())).cast("timestamp_ntz")
+    return log.where(F.col("updated_at").isNull() | (F.col("updated_at") >= cutoff))
 
 
 def newest_row_per_buyer(log: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def log_daily_summary(log: DataFrame) -> DataFrame:
 
 def rating_as_of(log: DataFrame, as_of_day: dt.date = dt.date(2024, 8, 20)) -> DataFrame:
     """Each buyer's latest logged rating as of the end of ``as_of_day``."""
-    seen = log.where(F.col("updated_at").isNotNull() & (F.to_date("updated_at") <= F.lit(as_of_day)))
+    next_midnight = F.lit(dt.datetime.combine(as_of_day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    seen = log.where(F.col("updated_at") < next_midnight)
     return newest_row_per_buyer(seen).select(
         "customer_phone", "updated_at", "customer_rating", "rating_category", "bins_rating", "limit"
     )

@@ -22,10 +22,8 @@ from kredo.sources.snapshots import Marker
 def visible_on(shipments: DataFrame, day: dt.date) -> DataFrame:
     """Shipment rows a run on ``day`` could have seen."""
     next_midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return shipments.where(
-        (F.col("updated_at") < F.lit(next_midnight).cast("timestamp_ntz"))
-        & (F.to_date("assigned_date_time") <= F.lit(day))
-    )
+    limit = F.lit(next_midnight).cast("timestamp_ntz")
+    return shipments.where((F.col("updated_at") < limit) & (F.col("assigned_date_time") < limit))
 
 
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:

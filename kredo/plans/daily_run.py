@@ -66,9 +66,16 @@ class RatingStore:
     def read_history(self, version: Version) -> DataFrame:
         return self.history.read(version, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
 
-    def read_log(self, version: Version) -> DataFrame:
+    def read_log(self, version: Version, since=None) -> DataFrame:
+        """A log snapshot; with ``since``, only stamp days from then on (and unstamped rows).
+
+        The day is the partition column, so expired days are not even listed.
+        """
         filed = T.StructType(schemas.HISTORY.fields + [T.StructField("log_day", T.DateType())])
-        return self.log.read(version, filed).select(*schemas.HISTORY_COLUMNS)
+        log = self.log.read(version, filed)
+        if since is not None:
+            log = log.where(F.col("log_day").isNull() | (F.col("log_day") >= F.lit(since)))
+        return log.select(*schemas.HISTORY_COLUMNS)
 
     def publish_log(self, log: DataFrame, tag: str) -> Version:
         filed = log.select(*schemas.HISTORY_COLUMNS).withColumn("log_day", hist.log_day())
@@ -87,11 +94,11 @@ class RatingStore:
             return conform(seed, schemas.HISTORY)
         return self.read_history(self.history.publish(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
 
-    def base_log(self, seed: DataFrame | None) -> DataFrame:
+    def base_log(self, seed: DataFrame | None, since=None) -> DataFrame:
         """Newest complete log; on a first run the seed log, or a new empty log."""
         version = self.log.latest()
         if version is not None:
-            return self.read_log(version)
+            return self.read_log(version, since)
         if seed is not None:
             return conform(seed, schemas.HISTORY)
         return self.read_log(self.publish_log(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
@@ -126,7 +133,7 @@ def run_day(
 
     base = store.base_history(cfg.as_of, seed_history)
     previous = hist.previous_snapshot(base)
-    log_base = store.base_log(seed_log)
+    log_base = store.base_log(seed_log, since=cfg.log_cutoff)
 
     # History and log depend only on the batch and their bases: publish both
     # as concurrent Spark jobs.
