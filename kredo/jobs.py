@@ -62,6 +62,19 @@ def shipments_current(spark, tables_dir, store_root=None, as_of=None):
     return table.read(version, schemas.SHIPMENTS).select(*schemas.SHIPMENT_COLUMNS)
 
 
+def shipments_scan(spark, tables_dir):
+    """The shipment report, every loaded version, read with its declared schema."""
+    return shipments(spark, tables_dir)
+
+
+def recent_window(spark, tables_dir, as_of=None):
+    return ship.recent_window(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def prior_window(spark, tables_dir, as_of=None):
+    return ship.prior_window(shipments(spark, tables_dir), _cfg(as_of))
+
+
 def eligible_shipments(spark, tables_dir, as_of=None):
     return ship.eligible_shipments(shipments(spark, tables_dir), _cfg(as_of))
 
@@ -151,6 +164,22 @@ def latest_active_days(spark, tables_dir, as_of=None):
     return activity.latest_active_days(shipments(spark, tables_dir), _cfg(as_of))
 
 
+def distinct_active_days(spark, tables_dir, as_of=None):
+    return activity.distinct_active_days(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def active_day_rank(spark, tables_dir, as_of=None):
+    return activity.active_day_rank(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def distinct_companies(spark, tables_dir, as_of=None):
+    return activity.distinct_companies(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def flag_counts(spark, tables_dir, as_of=None):
+    return activity.flag_counts(shipments(spark, tables_dir), _cfg(as_of))
+
+
 def recent_recency(spark, tables_dir, as_of=None):
     return activity.recent_recency(shipments(spark, tables_dir), _cfg(as_of))
 
@@ -179,6 +208,15 @@ def customer_tenure_ratios(spark, tables_dir, as_of=None):
     return scoring.customer_tenure_ratios(shipments(spark, tables_dir), _cfg(as_of))
 
 
+def volume_segments(spark, tables_dir, as_of=None):
+    return scoring.volume_segments(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def ratings_projection(spark, tables_dir, as_of=None):
+    """Today's scored buyers in the 34 stored columns."""
+    return _batch(spark, tables_dir, _cfg(as_of))
+
+
 def scoring_factors(spark, tables_dir, as_of=None):
     return scoring.scoring_factors(shipments(spark, tables_dir), _cfg(as_of))
 

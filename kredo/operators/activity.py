@@ -11,7 +11,7 @@ most), not by the number of shipments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kredo.config import RunConfig
@@ -40,7 +40,7 @@ def mean_days_before(anchor, days: Column) -> Column:
     return F.when(n > 0, F.round(mean, 2).cast("decimal(8,2)"))
 
 
-def distinct_companies(cond: Column, by_set: bool) -> Column:
+def distinct_companies_column(cond: Column, by_set: bool) -> Column:
     """Exact distinct non-NULL ``company_id`` count among rows matching ``cond``.
 
     With ``by_set`` the count is the size of a per-buyer set, merged map-side
@@ -62,7 +62,7 @@ def window_measures(cond: Column, prefix: str, value_as_long: bool, cfg: RunConf
     return [
         F.max(_when(cond, "day")).alias(f"{prefix}_last_assigned_date"),
         F.count_if(cond).alias(f"{prefix}_shipment"),
-        distinct_companies(cond, cfg.company_count_by_set).alias(f"{prefix}_company_count"),
+        distinct_companies_column(cond, cfg.company_count_by_set).alias(f"{prefix}_company_count"),
         value.alias(f"{prefix}_value"),
         F.count_if(cond & (F.col("is_return") == 1)).alias(f"{prefix}_is_return_shipment"),
         F.count_if(cond & (F.col("cod") == 0)).alias(f"{prefix}_prepaid_orders"),
@@ -277,3 +277,106 @@ SELECT customer_phone,
        CAST(round(sum(DATE '2024-08-01' - day) / count(*), 2) AS DECIMAL(8,2)) AS last_5months_recency
 FROM r WHERE window_name = 'prior' AND day_rank <= 3 GROUP BY customer_phone
 """
+
+
+def distinct_active_days(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """One row per keyed buyer and eligible shipment day, flagged by window.
+
+    A distinct (buyer, day) pair set: map-side de-duplication collapses a hot
+    buyer's many shipments per day before the shuffle.
+    """
+    return (
+        _eligible(shipments, cfg)
+        .where(F.col("customer_phone").isNotNull() & F.col("day").isNotNull())
+        .select("customer_phone", "day")
+        .distinct()
+        .select("customer_phone", "day", in_recent(cfg).alias("in_recent"), in_prior(cfg).alias("in_prior"))
+    )
+
+
+def active_day_rank(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Every distinct active day of each cohort member, per window, ranked newest first.
+
+    Ranks run over distinct days, which a calendar bounds, so even a hot
+    buyer's window partition holds a few hundred rows.
+    """
+    days = distinct_active_days(shipments, cfg)
+    per_window = days.select(
+        "customer_phone",
+        "day",
+        F.explode(
+            F.array(
+                F.when(F.col("in_recent"), F.lit("recent")),
+                F.when(F.col("in_prior"), F.lit("prior")),
+            )
+        ).alias("window_name"),
+    ).where(F.col("window_name").isNotNull())
+    cohort = per_window.where(F.col("window_name") == "recent").select("customer_phone").distinct()
+    newest_first = Window.partitionBy("customer_phone", "window_name").orderBy(F.col("day").desc())
+    return per_window.join(cohort, "customer_phone", "left_semi").select(
+        "customer_phone", "window_name", F.row_number().over(newest_first).cast("int").alias("day_rank"), "day"
+    )
+
+
+def distinct_companies(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Exact distinct companies per cohort member, recent and prior (NULL without prior rows)."""
+    rec, pri = in_recent(cfg), in_prior(cfg)
+    return _cohort_aggregate(
+        shipments,
+        cfg,
+        distinct_companies_column(rec, cfg.company_count_by_set).alias("last_30_days_company_count"),
+        F.when(F.count_if(pri) > 0, distinct_companies_column(pri, cfg.company_count_by_set)).alias(
+            "last_5months_company_count"
+        ),
+    )
+
+
+def flag_counts(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Returned and prepaid shipments per cohort member, recent and prior (NULL without prior rows)."""
+    rec, pri = in_recent(cfg), in_prior(cfg)
+    ret, prepaid = F.col("is_return") == 1, F.col("cod") == 0
+    has_prior = F.count_if(pri) > 0
+    return _cohort_aggregate(
+        shipments,
+        cfg,
+        F.count_if(rec & ret).alias("last_30_days_is_return_shipment"),
+        F.count_if(rec & prepaid).alias("last_30_days_prepaid_orders"),
+        F.when(has_prior, F.count_if(pri & ret)).alias("last_5months_is_return_shipment"),
+        F.when(has_prior, F.count_if(pri & prepaid)).alias("last_5months_prepaid_orders"),
+    )
+
+
+DISTINCT_ACTIVE_DAYS_SQL = f"""
+SELECT DISTINCT customer_phone, day, day >= DATE '2024-08-01' AS in_recent,
+       day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01' AS in_prior
+FROM ({_E}) WHERE customer_phone IS NOT NULL AND day IS NOT NULL
+"""
+
+ACTIVE_DAY_RANK_SQL = f"""
+{_RANKED_DAYS}
+SELECT customer_phone, window_name, CAST(day_rank AS INTEGER) AS day_rank, day FROM r
+"""
+
+DISTINCT_COMPANIES_SQL = f"""
+WITH {_COHORT}
+SELECT customer_phone,
+       count(DISTINCT company_id) FILTER (WHERE day >= DATE '2024-08-01') AS last_30_days_company_count,
+       CASE WHEN count(*) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01') > 0
+            THEN count(DISTINCT company_id) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01') END
+         AS last_5months_company_count
+FROM e GROUP BY customer_phone
+"""
+
+FLAG_COUNTS_SQL = f"""
+WITH {_COHORT}
+SELECT customer_phone,
+       count(*) FILTER (WHERE day >= DATE '2024-08-01' AND is_return = 1) AS last_30_days_is_return_shipment,
+       count(*) FILTER (WHERE day >= DATE '2024-08-01' AND cod = 0) AS last_30_days_prepaid_orders,
+       CASE WHEN count(*) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01') > 0
+            THEN count(*) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01' AND is_return = 1) END
+         AS last_5months_is_return_shipment,
+       CASE WHEN count(*) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01') > 0
+            THEN count(*) FILTER (WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01' AND cod = 0) END
+         AS last_5months_prepaid_orders
+FROM e GROUP BY customer_phone
+"""

@@ -173,3 +173,27 @@ SELECT customer_phone, count(*) AS runs,
        count(*) FILTER (WHERE changed) AS changes, min(updated_at) AS first_stamp, max(updated_at) AS last_stamp
 FROM s GROUP BY customer_phone
 """
+
+HISTORY_LOG_RECONCILIATION_SQL = """
+WITH n AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_phone
+                                 ORDER BY updated_at DESC NULLS LAST, customer_rating DESC NULLS LAST) AS rn
+    FROM rating_log) WHERE rn = 1
+),
+h AS (SELECT customer_phone, count(*) AS history_rows FROM rating_history GROUP BY customer_phone),
+m AS (
+  SELECT r.customer_phone,
+         bool_or(r.customer_rating IS NOT DISTINCT FROM n.customer_rating
+                 AND r.updated_at IS NOT DISTINCT FROM n.updated_at) AS same
+  FROM rating_history r JOIN n ON r.customer_phone = n.customer_phone GROUP BY r.customer_phone
+),
+k AS (
+  SELECT coalesce(h.customer_phone, n.customer_phone) AS customer_phone,
+         h.customer_phone IS NOT NULL AS in_history, n.customer_phone IS NOT NULL AS in_log,
+         coalesce(h.history_rows, 0) AS history_rows
+  FROM h FULL OUTER JOIN n ON h.customer_phone = n.customer_phone
+)
+SELECT k.customer_phone, in_history, in_log, CASE WHEN in_history AND in_log THEN m.same END AS same_rating, history_rows
+FROM k LEFT JOIN m ON k.customer_phone = m.customer_phone
+"""

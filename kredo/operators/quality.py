@@ -9,7 +9,7 @@ from kredo import schemas
 from kredo.config import ScoreConfig
 from kredo.functions import scorecard as sc_fn
 from kredo.functions.columns import phone_number
-from kredo.operators.shipments import current_shipments
+from kredo.operators.shipments import CURRENT_SHIPMENTS_SQL, current_shipments
 
 
 def shipment_versions(shipments: DataFrame) -> DataFrame:
@@ -217,3 +217,14 @@ SELECT * FROM (
   UNION ALL SELECT 'updated_at', count(*), count(*) - count(updated_at), count(DISTINCT updated_at), 0 FROM shipments
 )
 """
+
+PHONE_SPELLING_GROUPS_SQL = f"""
+WITH c AS ({CURRENT_SHIPMENTS_SQL}),
+s AS (SELECT customer_phone, count(*) AS rows FROM c WHERE customer_phone IS NOT NULL GROUP BY customer_phone),
+d AS (SELECT customer_phone, rows,
+             regexp_replace(translate(customer_phone, '०१२३४५६७८९', '0123456789'), '[^0-9]', '', 'g') AS digits
+      FROM s),
+g AS (SELECT right(digits, 10) AS phone_number, customer_phone, rows FROM d WHERE length(digits) >= 10)
+SELECT phone_number, list_sort(list(customer_phone)) AS spellings, sum(rows) AS rows
+FROM g GROUP BY phone_number HAVING count(*) >= 2
+"""

@@ -296,3 +296,17 @@ SELECT customer_phone, age, loyalty, last_5months_age, last_5months_loyalty, las
        last_30_days_rto_percentage, last_5months_pop, last_5months_rto_percentage
 FROM ({CUSTOMER_RATINGS_SQL})
 """
+
+
+def volume_segments(shipments: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreConfig = ScoreConfig()) -> DataFrame:
+    """Each rated buyer's recent shipment count and scoring segment (heavy above five)."""
+    return _inputs(shipments, cfg, sc).select(
+        "customer_phone", "last_30_days_shipment", sc_fn.segment(F.col("last_30_days_shipment"), sc).alias("segment")
+    )
+
+
+VOLUME_SEGMENTS_SQL = f"""
+SELECT customer_phone, last_30_days_shipment,
+       CASE WHEN last_30_days_shipment > 5 THEN 'heavy' ELSE 'light' END AS segment
+FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_phone IS NOT NULL
+"""

@@ -105,3 +105,18 @@ WHERE customer_phone IN (
   SELECT customer_phone FROM e WHERE day >= DATE '2024-08-01' AND customer_phone IS NOT NULL
 )
 """
+
+
+def recent_window(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Eligible current shipments whose day falls in the recent window."""
+    return eligible_shipments(shipments, cfg).where(in_recent(cfg))
+
+
+def prior_window(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Eligible current shipments whose day falls in the prior window."""
+    return eligible_shipments(shipments, cfg).where(in_prior(cfg))
+
+
+SHIPMENTS_SCAN_SQL = "SELECT * FROM shipments"
+RECENT_WINDOW_SQL = f"SELECT * FROM ({ELIGIBLE_SHIPMENTS_SQL}) WHERE day >= DATE '2024-08-01'"
+PRIOR_WINDOW_SQL = f"SELECT * FROM ({ELIGIBLE_SHIPMENTS_SQL}) WHERE day BETWEEN DATE '2024-02-29' AND DATE '2024-08-01'"

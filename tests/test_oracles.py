@@ -61,6 +61,17 @@ ORACLES = {
     "streaming_recent_activity": activity.RECENT_ACTIVITY_SQL,
     "streaming_daily_shipment_counts": series.DAILY_SHIPMENT_COUNTS_SQL,
     "streaming_latest_rating": history.HISTORY_REBUILD_FROM_LOG_SQL,
+    "history_log_reconciliation": log_analytics.HISTORY_LOG_RECONCILIATION_SQL,
+    "phone_spelling_groups": quality.PHONE_SPELLING_GROUPS_SQL,
+    "shipments_scan": shipments.SHIPMENTS_SCAN_SQL,
+    "recent_window": shipments.RECENT_WINDOW_SQL,
+    "prior_window": shipments.PRIOR_WINDOW_SQL,
+    "distinct_active_days": activity.DISTINCT_ACTIVE_DAYS_SQL,
+    "active_day_rank": activity.ACTIVE_DAY_RANK_SQL,
+    "distinct_companies": activity.DISTINCT_COMPANIES_SQL,
+    "flag_counts": activity.FLAG_COUNTS_SQL,
+    "volume_segments": scoring.VOLUME_SEGMENTS_SQL,
+    "ratings_projection": reports.TODAY_BATCH_SQL,
 }
 
 
