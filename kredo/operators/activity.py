@@ -2,11 +2,13 @@
 
 Each job here is one ``groupBy`` over eligible current shipments in which
 every measure is conditional on its window, so the fact table is scanned
-once and shuffled once on the buyer key after a map-side partial
-aggregation (the hot buyers collapse to one row per map task before the
-shuffle).  Recency needs each buyer's three newest distinct active days; a
-``collect_set`` of days is bounded by the calendar (a few hundred values at
-most), not by the number of shipments.
+once.  Plain counts and sums are combined map-side before the shuffle on
+the buyer key.  Distinct companies and the distinct active days that
+recency needs are DISTINCT aggregates: Spark first de-duplicates (buyer,
+company) and (buyer, day) pairs in a shuffle keyed by the pair, which
+spreads even a buyer holding a third of all rows over every reducer, and
+only the few surviving values per buyer (at most one per calendar day or
+company) reach the buyer's final task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,33 @@ def _when(cond: Column, value: Column | str) -> Column:
     return F.when(cond, F.col(value) if isinstance(value, str) else value)
 
 
-def newest_days(cond: Column, n: int) -> Column:
-    """The ``n`` newest distinct days among rows matching ``cond``, newest first."""
-    return F.slice(F.sort_array(F.collect_set(_when(cond, "day")), asc=False), 1, n)
+def with_window_columns(eligible: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Tag eligible rows with their windows and the per-window day and company."""
+    rec, pri = in_recent(cfg), in_prior(cfg)
+    return eligible.withColumns(
+        {
+            "_rec": F.coalesce(rec, F.lit(False)),
+            "_pri": F.coalesce(pri, F.lit(False)),
+            "_life": F.coalesce(upto(cfg.as_of), F.lit(False)),
+            "_plife": F.coalesce(upto(cfg.recent_start), F.lit(False)),
+        }
+    ).withColumns(
+        {
+            "_rec_day": _when(F.col("_rec"), "day"),
+            "_pri_day": _when(F.col("_pri"), "day"),
+            "_rec_company": _when(F.col("_rec"), "company_id"),
+            "_pri_company": _when(F.col("_pri"), "company_id"),
+        }
+    )
+
+
+def newest_days(day_col: str, n: int) -> Column:
+    """The ``n`` newest distinct non-NULL values of ``day_col``, newest first.
+
+    ``collect_list(DISTINCT ...)`` keeps its DISTINCT (a set aggregate would
+    lose it), so Spark de-duplicates the days before collecting them.
+    """
+    return F.slice(F.sort_array(F.expr(f"collect_list(DISTINCT {day_col})"), asc=False), 1, n)
 
 
 def mean_days_before(anchor, days: Column) -> Column:
@@ -40,37 +66,32 @@ def mean_days_before(anchor, days: Column) -> Column:
     return F.when(n > 0, F.round(mean, 2).cast("decimal(8,2)"))
 
 
-def distinct_companies_column(cond: Column, by_set: bool) -> Column:
-    """Exact distinct non-NULL ``company_id`` count among rows matching ``cond``.
-
-    With ``by_set`` the count is the size of a per-buyer set, merged map-side
-    in the same aggregation as every other measure (one shuffle; a set holds
-    at most the seller population).  Otherwise ``count(DISTINCT)``, which
-    Spark plans as an Expand plus a second aggregation.
-    """
-    companies = _when(cond, "company_id")
-    if by_set:
-        return F.size(F.collect_set(companies)).cast("long")
-    return F.count_distinct(companies)
-
-
-def window_measures(cond: Column, prefix: str, value_as_long: bool, cfg: RunConfig = RunConfig()) -> list[Column]:
+def window_measures(flag: str, day_col: str, company_col: str, prefix: str, value_as_long: bool) -> list[Column]:
     """The six activity measures of one window, named with ``prefix``."""
+    cond = F.col(flag)
     value = F.sum(_when(cond, "shipment_total"))
     if value_as_long:
         value = round_half_up_long(value)
     return [
-        F.max(_when(cond, "day")).alias(f"{prefix}_last_assigned_date"),
+        F.max(day_col).alias(f"{prefix}_last_assigned_date"),
         F.count_if(cond).alias(f"{prefix}_shipment"),
-        distinct_companies_column(cond, cfg.company_count_by_set).alias(f"{prefix}_company_count"),
+        F.count_distinct(company_col).alias(f"{prefix}_company_count"),
         value.alias(f"{prefix}_value"),
         F.count_if(cond & (F.col("is_return") == 1)).alias(f"{prefix}_is_return_shipment"),
         F.count_if(cond & (F.col("cod") == 0)).alias(f"{prefix}_prepaid_orders"),
     ]
 
 
+def recent_measures(prefix: str = "r") -> list[Column]:
+    return window_measures("_rec", "_rec_day", "_rec_company", prefix, False)
+
+
+def prior_measures(prefix: str = "last_5months") -> list[Column]:
+    return window_measures("_pri", "_pri_day", "_pri_company", prefix, True)
+
+
 def _eligible(shipments: DataFrame, cfg: RunConfig) -> DataFrame:
-    return eligible_shipments(shipments, cfg)
+    return with_window_columns(eligible_shipments(shipments, cfg), cfg)
 
 
 def recent_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
@@ -80,8 +101,7 @@ def recent_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataF
     group.  Only recent rows are aggregated, so the window filter is applied
     before the shuffle.
     """
-    rec = in_recent(cfg)
-    agg = _eligible(shipments, cfg).where(rec).groupBy("customer_phone").agg(*window_measures(F.lit(True), "r", False, cfg))
+    agg = _eligible(shipments, cfg).where(F.col("_rec")).groupBy("customer_phone").agg(*recent_measures())
     return agg.select(
         "customer_phone",
         F.col("r_last_assigned_date").alias("last_assigned_date"),
@@ -99,7 +119,7 @@ def _cohort_aggregate(shipments: DataFrame, cfg: RunConfig, *measures: Column) -
         _eligible(shipments, cfg)
         .where(F.col("customer_phone").isNotNull())
         .groupBy("customer_phone")
-        .agg(F.count_if(in_recent(cfg)).alias("_recent_rows"), *measures)
+        .agg(F.count_if("_rec").alias("_recent_rows"), *measures)
         .where(F.col("_recent_rows") > 0)
         .drop("_recent_rows")
     )
@@ -107,7 +127,7 @@ def _cohort_aggregate(shipments: DataFrame, cfg: RunConfig, *measures: Column) -
 
 def lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """First shipment day, lifetime shipments and revenue up to ``as_of``, per cohort member."""
-    life = upto(cfg.as_of)
+    life = F.col("_life")
     out = _cohort_aggregate(
         shipments,
         cfg,
@@ -120,7 +140,7 @@ def lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFr
 
 def prior_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """The six activity measures over the prior window, per cohort member with prior rows."""
-    out = _cohort_aggregate(shipments, cfg, *window_measures(in_prior(cfg), "last_5months", True, cfg))
+    out = _cohort_aggregate(shipments, cfg, *prior_measures())
     return out.where(F.col("last_5months_shipment") > 0).select(
         "customer_phone",
         "last_5months_last_assigned_date",
@@ -134,7 +154,7 @@ def prior_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFr
 
 def prior_lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Lifetime shipments and revenue up to ``as_of - 30``, per cohort member."""
-    plife = upto(cfg.recent_start)
+    plife = F.col("_plife")
     out = _cohort_aggregate(
         shipments,
         cfg,
@@ -146,13 +166,13 @@ def prior_lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) ->
 
 def recent_recency(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Mean days from each cohort member's three newest recent days to ``as_of``."""
-    out = _cohort_aggregate(shipments, cfg, newest_days(in_recent(cfg), cfg.recency_days_used).alias("_days"))
+    out = _cohort_aggregate(shipments, cfg, newest_days("_rec_day", cfg.recency_days_used).alias("_days"))
     return out.select("customer_phone", mean_days_before(cfg.as_of, F.col("_days")).alias("last_30_days_recency"))
 
 
 def prior_recency(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Mean days from the three newest prior-window days to ``as_of - 30``."""
-    out = _cohort_aggregate(shipments, cfg, newest_days(in_prior(cfg), cfg.recency_days_used).alias("_days"))
+    out = _cohort_aggregate(shipments, cfg, newest_days("_pri_day", cfg.recency_days_used).alias("_days"))
     return out.where(F.size("_days") > 0).select(
         "customer_phone", mean_days_before(cfg.recent_start, F.col("_days")).alias("last_5months_recency")
     )
@@ -164,8 +184,8 @@ def latest_active_days(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> Da
     out = _cohort_aggregate(
         shipments,
         cfg,
-        newest_days(in_recent(cfg), n).alias("recent"),
-        newest_days(in_prior(cfg), n).alias("prior"),
+        newest_days("_rec_day", n).alias("recent"),
+        newest_days("_pri_day", n).alias("prior"),
     )
     pairs = F.array(
         F.struct(F.lit("recent").alias("w"), F.col("recent").alias("d")),
@@ -320,20 +340,17 @@ def active_day_rank(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataF
 
 def distinct_companies(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Exact distinct companies per cohort member, recent and prior (NULL without prior rows)."""
-    rec, pri = in_recent(cfg), in_prior(cfg)
     return _cohort_aggregate(
         shipments,
         cfg,
-        distinct_companies_column(rec, cfg.company_count_by_set).alias("last_30_days_company_count"),
-        F.when(F.count_if(pri) > 0, distinct_companies_column(pri, cfg.company_count_by_set)).alias(
-            "last_5months_company_count"
-        ),
+        F.count_distinct("_rec_company").alias("last_30_days_company_count"),
+        F.when(F.count_if("_pri") > 0, F.count_distinct("_pri_company")).alias("last_5months_company_count"),
     )
 
 
 def flag_counts(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Returned and prepaid shipments per cohort member, recent and prior (NULL without prior rows)."""
-    rec, pri = in_recent(cfg), in_prior(cfg)
+    rec, pri = F.col("_rec"), F.col("_pri")
     ret, prepaid = F.col("is_return") == 1, F.col("cod") == 0
     has_prior = F.count_if(pri) > 0
     return _cohort_aggregate(

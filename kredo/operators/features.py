@@ -27,9 +27,11 @@ from kredo.operators.activity import (
     _when,
     mean_days_before,
     newest_days,
-    window_measures,
+    prior_measures,
+    recent_measures,
+    with_window_columns,
 )
-from kredo.operators.shipments import eligible_shipments, in_prior, in_recent, upto
+from kredo.operators.shipments import eligible_shipments
 
 # The columns the NULL buyer key leaves NULL: everything but its recent measures.
 NON_RECENT_COLUMNS = [
@@ -60,14 +62,13 @@ PRIOR_COLUMNS = [
 
 def features_from_eligible(eligible: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Feature rows from eligible current shipments (with a ``day`` column)."""
-    rec, pri = in_recent(cfg), in_prior(cfg)
-    life, plife = upto(cfg.as_of), upto(cfg.recent_start)
+    life, plife = F.col("_life"), F.col("_plife")
     n = cfg.recency_days_used
-    agg = eligible.groupBy("customer_phone").agg(
-        *window_measures(rec, "r", False, cfg),
-        *window_measures(pri, "last_5months", True, cfg),
-        newest_days(rec, n).alias("_recent_days"),
-        newest_days(pri, n).alias("_prior_days"),
+    agg = with_window_columns(eligible, cfg).groupBy("customer_phone").agg(
+        *recent_measures(),
+        *prior_measures(),
+        newest_days("_rec_day", n).alias("_recent_days"),
+        newest_days("_pri_day", n).alias("_prior_days"),
         F.count_if(life).alias("_ltv_rows"),
         round_half_up_long(F.sum(_when(life, "shipment_total"))).alias("revenue_ltv"),
         F.min(_when(life, "day")).alias("first_shipment_date"),

@@ -51,11 +51,10 @@ def test_feature_cases(spark):
     assert all(r.updated_at == dt.datetime(2024, 8, 31, 5, 30) for r in rows)
 
 
-def test_feature_cases_distinct_count_strategy(spark):
+def test_distinct_measures_deduplicate_before_the_buyer_shuffle(spark):
     df = shipments_df(spark, CASES)
-    by_set = customer_features(df, RunConfig(as_of=AS_OF)).collect()
-    by_count = customer_features(df, RunConfig(as_of=AS_OF, company_count_by_set=False)).collect()
-    assert sorted(map(tuple, by_set), key=str) == sorted(map(tuple, by_count), key=str)
+    plan = customer_features(df, RunConfig(as_of=AS_OF))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" in plan and "collect_set" not in plan
 
 
 def test_rated_cases(spark):
