@@ -2,9 +2,10 @@
 
 Each day sees only what it could have seen: shipment versions loaded
 before the next midnight and assigned on or before the day; the current
-version is then chosen among those rows.  Each day publishes its history,
-log and reports before the next day starts, and a marker records the last
-completed day, so a stopped backfill resumes after it.
+version is then chosen among those rows.  Each day publishes its features,
+ratings, history and log before the next day starts (the last day also its
+reports), and a marker records each completed day, so a stopped backfill
+resumes after it.
 """
 
 from __future__ import annotations
@@ -52,7 +53,10 @@ def rating_backfill(
     for day in days_between(first_day, last_day):
         if day.isoformat() in done:
             continue
-        result = run_day(spark, visible_on(shipments, day), store, cfg.for_day(day), sc, seed_history, seed_log)
+        result = run_day(
+            spark, visible_on(shipments, day), store, cfg.for_day(day), sc, seed_history, seed_log,
+            with_reports=day == last_day,
+        )
         progress.set(day.isoformat())
     if result is None:
         last_history = store.history.latest()

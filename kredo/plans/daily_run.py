@@ -122,8 +122,9 @@ def run_day(
     sc: ScoreConfig = ScoreConfig(),
     seed_history: DataFrame | None = None,
     seed_log: DataFrame | None = None,
+    with_reports: bool = True,
 ) -> DayResult:
-    """Run one day and publish features, ratings, history, log and reports."""
+    """Run one day and publish features, ratings, history, log and (optionally) reports."""
     tag = cfg.as_of.isoformat()
     features_v = store.features.publish(customer_features(shipments, cfg), tag)
     features = store.features.read(features_v, schemas.FEATURES)
@@ -144,6 +145,8 @@ def run_day(
     history = store.read_history(history_v)
     log = store.read_log(log_v)
 
+    if not with_reports:
+        return DayResult(tag, history, log, ratings, previous, {})
     pairs = hist.rating_pairs(previous, history)
     tables = {
         "customer_counts": reports.customer_counts(features, history),
