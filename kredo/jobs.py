@@ -242,7 +242,7 @@ def benefit_limit(spark, tables_dir, as_of=None):
 
 
 def limit_tier_counts(spark, tables_dir, as_of=None):
-    return reports.limit_tier_counts(_scored(spark, tables_dir, _cfg(as_of)))
+    return reports.limit_tier_counts(_scored(spark, tables_dir, _cfg(as_of), cut=True))
 
 
 def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
@@ -254,13 +254,21 @@ def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
 
 # -- history and log ---------------------------------------------------------
 
-def _scored(spark, tables_dir, cfg: RunConfig) -> DataFrame:
-    """Today's scored buyers, materialised once for every consumer in the job."""
-    return cut_lineage(scoring.customer_ratings(shipments(spark, tables_dir), cfg))
+def _scored(spark, tables_dir, cfg: RunConfig, cut: bool = False) -> DataFrame:
+    """Today's scored buyers.
 
+    A job that reads them twice (an anti-join and a union) shares the
+    aggregation's shuffle output through exchange reuse.  With ``cut`` they
+    are checkpointed first: reports that filter or group on the derived
+    labels (bins, categories, tiers) would otherwise have the optimizer push
+    those predicates into the scorecard and expand it many times over.
+    """
+    scored = scoring.customer_ratings(shipments(spark, tables_dir), cfg)
+    return cut_lineage(scored) if cut else scored
 
-def _batch(spark, tables_dir, cfg: RunConfig) -> DataFrame:
-    return hist.to_history_rows(_scored(spark, tables_dir, cfg))
+
+def _batch(spark, tables_dir, cfg: RunConfig, cut: bool = False) -> DataFrame:
+    return hist.to_history_rows(_scored(spark, tables_dir, cfg, cut))
 
 
 def previous_snapshot(spark, tables_dir):
@@ -272,10 +280,10 @@ def history_survivors(spark, tables_dir, as_of=None):
     return hist.history_survivors(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, cfg))
 
 
-def current_history(spark, tables_dir, as_of=None) -> DataFrame:
+def current_history(spark, tables_dir, as_of=None, cut: bool = False) -> DataFrame:
     """The history a daily run for ``as_of`` returns, computed without publishing."""
     cfg = _cfg(as_of)
-    return hist.history_upsert(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, cfg))
+    return hist.history_upsert(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, cfg, cut))
 
 
 def history_upsert(spark, tables_dir, as_of=None, store_root=None):
@@ -310,9 +318,9 @@ def history_rebuild_from_log(spark, tables_dir, store_root=None):
     return table.read(version, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
 
 
-def rating_pairs(spark, tables_dir, as_of=None):
+def rating_pairs(spark, tables_dir, as_of=None, cut: bool = False):
     before = rating_history_table(spark, tables_dir)
-    return hist.rating_pairs(hist.previous_snapshot(before), current_history(spark, tables_dir, as_of))
+    return hist.rating_pairs(hist.previous_snapshot(before), current_history(spark, tables_dir, as_of, cut))
 
 
 # -- daily run, reruns and backfills -----------------------------------------
@@ -367,27 +375,27 @@ def customer_counts(spark, tables_dir, as_of=None):
 
 
 def rating_histogram(spark, tables_dir, as_of=None):
-    return reports.rating_histogram(current_history(spark, tables_dir, as_of))
+    return reports.rating_histogram(current_history(spark, tables_dir, as_of, cut=True))
 
 
 def transition_counts(spark, tables_dir, as_of=None):
-    return reports.transition_counts(rating_pairs(spark, tables_dir, as_of))
+    return reports.transition_counts(rating_pairs(spark, tables_dir, as_of, cut=True))
 
 
 def transition_percent(spark, tables_dir, as_of=None):
-    return reports.transition_percent(rating_pairs(spark, tables_dir, as_of))
+    return reports.transition_percent(rating_pairs(spark, tables_dir, as_of, cut=True))
 
 
 def missing_ratings(spark, tables_dir, as_of=None):
-    return reports.missing_ratings(current_history(spark, tables_dir, as_of))
+    return reports.missing_ratings(current_history(spark, tables_dir, as_of, cut=True))
 
 
 def rating_swings(spark, tables_dir, as_of=None):
-    return reports.rating_swings(rating_pairs(spark, tables_dir, as_of))
+    return reports.rating_swings(rating_pairs(spark, tables_dir, as_of, cut=True))
 
 
 def rating_category_counts(spark, tables_dir, as_of=None):
-    return reports.rating_category_counts(current_history(spark, tables_dir, as_of))
+    return reports.rating_category_counts(current_history(spark, tables_dir, as_of, cut=True))
 
 
 def new_rated_customers(spark, tables_dir, as_of=None):

@@ -276,3 +276,18 @@ FROM ({HISTORY_SURVIVORS_SQL})
 """
 
 LOG_APPEND_SQL = f"(SELECT * FROM rating_log) UNION ALL ({TODAY_BATCH_SQL})"
+
+LIMIT_TIER_COUNTS_SQL = f"""
+WITH t AS (SELECT * FROM (VALUES (1, 1000e0), (2, 1000e0), (3, 1000e0), (4, 2000e0), (5, 2000e0)) v(tier, cap)),
+r AS (
+  SELECT CASE WHEN customer_rating >= 4 AND customer_rating <= 4.2e0 THEN 1
+              WHEN customer_rating > 4.2e0 AND customer_rating <= 4.4e0 THEN 2
+              WHEN customer_rating > 4.4e0 AND customer_rating <= 4.6e0 THEN 3
+              WHEN customer_rating > 4.6e0 AND customer_rating <= 4.8e0 THEN 4
+              WHEN customer_rating > 4.8e0 THEN 5 END AS tier, "limit"
+  FROM ({CUSTOMER_RATINGS_SQL})
+)
+SELECT CAST(t.tier AS INTEGER) AS tier, count(r.tier) AS customers,
+       count(*) FILTER (WHERE r."limit" = t.cap) AS at_cap, coalesce(sum(r."limit"), 0e0) AS total_limit
+FROM t LEFT JOIN r ON r.tier = t.tier GROUP BY t.tier
+"""

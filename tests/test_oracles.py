@@ -58,6 +58,7 @@ ORACLES = {
     "customer_counts": reports.CUSTOMER_COUNTS_SQL,
     "new_rated_customers": reports.NEW_RATED_CUSTOMERS_SQL,
     "lapsed_customers": reports.LAPSED_CUSTOMERS_SQL,
+    "limit_tier_counts": reports.LIMIT_TIER_COUNTS_SQL,
     "streaming_recent_activity": activity.RECENT_ACTIVITY_SQL,
     "streaming_daily_shipment_counts": series.DAILY_SHIPMENT_COUNTS_SQL,
     "streaming_latest_rating": history.HISTORY_REBUILD_FROM_LOG_SQL,
