@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kredo import schemas
 from kredo.operators.history import newest_row_per_buyer
 
 

@@ -8,7 +8,6 @@ per batch id.  After all lines arrive the output equals the batch ingest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kredo import schemas

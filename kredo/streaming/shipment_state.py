@@ -83,10 +83,6 @@ def read_shipment_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
-def _signed(col, sign="sign"):
-    return F.col(sign) * col
-
-
 # Grain deltas: invertible sums per grain key.
 ACTIVITY_GRAIN = T.StructType(
     [
