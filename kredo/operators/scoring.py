@@ -45,12 +45,7 @@ def score(inputs: DataFrame, sc: ScoreConfig = ScoreConfig()) -> DataFrame:
     Each stage is its own projection so that the final-rating steps refer to
     named columns instead of re-expanding the horizon expressions.
     """
-    scored = inputs.withColumns(
-        {
-            "rating_30days": sc_fn.horizon_score(sc_fn.recent_horizon(), sc),
-            "rating_5months": sc_fn.horizon_score(sc_fn.prior_horizon(), sc),
-        }
-    )
+    scored = _with_horizon_scores(inputs, sc)
     scored = _steps(scored, sc)
     scored = scored.withColumn("customer_rating", F.col("_final")).drop(*sc_fn.STEP_COLUMNS)
     scored = scored.withColumn("rps", sc_fn.revenue_per_shipment(F.col("last_30_days_value"), F.col("last_30_days_shipment")))
@@ -63,6 +58,44 @@ def score(inputs: DataFrame, sc: ScoreConfig = ScoreConfig()) -> DataFrame:
     )
 
 
+def _with_horizon_scores(inputs: DataFrame, sc: ScoreConfig) -> DataFrame:
+    """Add ``rating_30days`` and ``rating_5months``.
+
+    The seven factors of each horizon are projected first and the score
+    refers to them by name, so no factor's tier chain is repeated inside the
+    score expression.
+    """
+    factor_cols = {}
+    for suffix, h in (("30", sc_fn.recent_horizon()), ("5", sc_fn.prior_horizon())):
+        f = sc_fn.factors(h, sc)
+        factor_cols.update(
+            {
+                f"_v{suffix}": f.volume,
+                f"_r{suffix}": f.recency,
+                f"_p{suffix}": f.prepaid,
+                f"_l{suffix}": f.loyalty,
+                f"_t{suffix}": f.lifetime,
+                f"_a{suffix}": f.age,
+                f"_pen{suffix}": f.penalty,
+            }
+        )
+    with_factors = inputs.withColumns(factor_cols)
+
+    def score_of(suffix: str, n: str):
+        c = F.col
+        f = sc_fn.Factors(c(f"_v{suffix}"), c(f"_r{suffix}"), c(f"_p{suffix}"), c(f"_l{suffix}"),
+                          c(f"_t{suffix}"), c(f"_a{suffix}"), c(f"_pen{suffix}"))
+        return F.when(c(n).isNotNull(), sc_fn.score_from_parts(sc_fn.components(f, sc), f.penalty))
+
+    scored = with_factors.withColumns(
+        {
+            "rating_30days": score_of("30", "last_30_days_shipment"),
+            "rating_5months": score_of("5", "last_5months_shipment"),
+        }
+    )
+    return scored.drop(*factor_cols)
+
+
 def ratings_from_features(features: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreConfig = ScoreConfig()) -> DataFrame:
     """The 36-column scored table from a 21-column feature table."""
     return score(rated_inputs(features, cfg, sc), sc).select(*schemas.RATING_COLUMNS)
@@ -184,12 +217,7 @@ def benefit_limit(shipments: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreC
 
 def rating_override_audit(shipments: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreConfig = ScoreConfig()) -> DataFrame:
     """The blended rating and which override steps changed it, per rated buyer."""
-    scored = _inputs(shipments, cfg, sc).withColumns(
-        {
-            "rating_30days": sc_fn.horizon_score(sc_fn.recent_horizon(), sc),
-            "rating_5months": sc_fn.horizon_score(sc_fn.prior_horizon(), sc),
-        }
-    )
+    scored = _with_horizon_scores(_inputs(shipments, cfg, sc), sc)
     return _steps(scored, sc).select(
         "customer_phone",
         F.col("_blended").alias("blended_rating"),
