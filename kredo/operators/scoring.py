@@ -260,20 +260,21 @@ def _score_sql(n: str, **cols) -> str:
     return f"CASE WHEN {n} IS NOT NULL THEN {parts[0]} + {parts[1]} + {parts[2]} + {parts[3]} - ({f['PEN']}) END"
 
 
+RATED_INPUTS_SQL = f"""
+SELECT f.*,
+  CAST(last_30_days_prepaid_orders AS DOUBLE) / last_30_days_shipment AS last_30_days_pop,
+  CAST(last_5months_prepaid_orders AS DOUBLE) / last_5months_shipment AS last_5months_pop,
+  CAST(last_30_days_is_return_shipment AS DOUBLE) / last_30_days_shipment AS last_30_days_rto_percentage,
+  CAST(last_5months_is_return_shipment AS DOUBLE) / last_5months_shipment AS last_5months_rto_percentage,
+  CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) AS age,
+  CAST(last_assigned_date - first_shipment_date AS BIGINT) AS loyalty,
+  CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) - 30 AS last_5months_age,
+  CAST(last_5months_last_assigned_date - first_shipment_date AS BIGINT) AS last_5months_loyalty
+FROM (SELECT * FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_phone IS NOT NULL) f
+"""
+
 CUSTOMER_RATINGS_SQL = f"""
-WITH f AS (SELECT * FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_phone IS NOT NULL),
-x AS (
-  SELECT f.*,
-    CAST(last_30_days_prepaid_orders AS DOUBLE) / last_30_days_shipment AS last_30_days_pop,
-    CAST(last_5months_prepaid_orders AS DOUBLE) / last_5months_shipment AS last_5months_pop,
-    CAST(last_30_days_is_return_shipment AS DOUBLE) / last_30_days_shipment AS last_30_days_rto_percentage,
-    CAST(last_5months_is_return_shipment AS DOUBLE) / last_5months_shipment AS last_5months_rto_percentage,
-    CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) AS age,
-    CAST(last_assigned_date - first_shipment_date AS BIGINT) AS loyalty,
-    CAST(DATE '2024-08-31' - first_shipment_date AS BIGINT) - 30 AS last_5months_age,
-    CAST(last_5months_last_assigned_date - first_shipment_date AS BIGINT) AS last_5months_loyalty
-  FROM f
-),
+WITH x AS ({RATED_INPUTS_SQL}),
 s AS (
   SELECT x.*,
     {_score_sql("last_30_days_shipment", rec="last_30_days_recency", pop="last_30_days_pop",
@@ -338,3 +339,60 @@ SELECT customer_phone, last_30_days_shipment,
        CASE WHEN last_30_days_shipment > 5 THEN 'heavy' ELSE 'light' END AS segment
 FROM ({CUSTOMER_FEATURES_SQL}) WHERE customer_phone IS NOT NULL
 """
+
+_HORIZON_ROWS_SQL = f"""
+SELECT customer_phone, '30days' AS horizon, last_30_days_shipment AS n, last_30_days_recency AS rec,
+       last_30_days_pop AS pop, last_30_days_rto_percentage AS rto, loyalty AS loy, shipments_ltv AS ltv, age
+FROM ({RATED_INPUTS_SQL})
+UNION ALL
+SELECT customer_phone, '5months', last_5months_shipment, last_5months_recency, last_5months_pop,
+       last_5months_rto_percentage, last_5months_loyalty, last_5months_shipments_ltv, last_5months_age
+FROM ({RATED_INPUTS_SQL}) WHERE last_5months_shipment IS NOT NULL
+"""
+
+_F = _factor_sql("n", rec="rec", pop="pop", rto="rto", loy="loy", ltv="ltv", age="age")
+
+SCORING_FACTORS_SQL = f"""
+SELECT customer_phone, horizon, CASE WHEN n > 5 THEN 'heavy' ELSE 'light' END AS segment,
+       {_F['V']} AS volume_factor, {_F['R']} AS recency_factor, {_F['P']} AS prepaid_factor,
+       {_F['L']} AS loyalty_factor, {_F['T']} AS lifetime_factor, {_F['A']} AS age_factor,
+       {_F['PEN']} AS return_penalty
+FROM ({_HORIZON_ROWS_SQL})
+"""
+
+SCORE_BREAKDOWN_SQL = f"""
+WITH f AS ({SCORING_FACTORS_SQL}),
+p AS (
+  SELECT customer_phone, horizon,
+         ((volume_factor * recency_factor) * 0.25e0) * 5e0 AS shipment_part,
+         ((volume_factor * prepaid_factor) * 0.25e0) * 5e0 AS prepaid_part,
+         ((loyalty_factor * recency_factor) * 0.25e0) * 5e0 AS loyalty_part,
+         ((lifetime_factor * age_factor) * 0.25e0) * 5e0 AS lifetime_part,
+         return_penalty
+  FROM f
+)
+SELECT p.*, shipment_part + prepaid_part + loyalty_part + lifetime_part - return_penalty AS score FROM p
+"""
+
+RATING_OVERRIDE_AUDIT_SQL = f"""
+WITH s AS (SELECT * FROM ({CUSTOMER_RATINGS_SQL})),
+b AS (
+  SELECT customer_phone, rating_30days, rating_5months, last_30_days_shipment AS n30, last_5months_shipment AS n5,
+         last_30_days_rto_percentage AS rto, customer_rating,
+         CASE WHEN last_30_days_shipment > 5 THEN rating_5months * 0.2e0 + rating_30days * 0.8e0
+              ELSE rating_5months * 0.1e0 + rating_30days * 0.9e0 END AS blended_rating
+  FROM s
+),
+c AS (
+  SELECT b.*, CASE WHEN n30 = 1 AND (n5 IS NULL OR n5 = 1) THEN rating_30days WHEN n30 = 1 THEN rating_5months
+                   ELSE coalesce(blended_rating, rating_30days) END AS r4
+  FROM b
+)
+SELECT customer_phone, blended_rating, blended_rating IS NULL AS no_prior_fallback,
+       coalesce(n30 = 1, false) AS single_recent_uses_prior,
+       coalesce(n30 = 1 AND (n5 IS NULL OR n5 = 1), false) AS single_both_uses_recent,
+       coalesce(r4 >= 4 AND rto > 0.8e0, false) AS return_demotion,
+       coalesce((CASE WHEN r4 >= 4 AND rto > 0.8e0 THEN r4 - 1e0 ELSE r4 END) < 0, false) AS zero_floor,
+       customer_rating
+FROM c
+"""

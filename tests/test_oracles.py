@@ -25,6 +25,9 @@ ORACLES = {
     "final_rating": scoring.FINAL_RATING_SQL,
     "benefit_limit": scoring.BENEFIT_LIMIT_SQL,
     "customer_tenure_ratios": scoring.CUSTOMER_TENURE_RATIOS_SQL,
+    "scoring_factors": scoring.SCORING_FACTORS_SQL,
+    "score_breakdown": scoring.SCORE_BREAKDOWN_SQL,
+    "rating_override_audit": scoring.RATING_OVERRIDE_AUDIT_SQL,
     "shipments_current": shipments.CURRENT_SHIPMENTS_SQL,
     "log_daily_summary": log_analytics.LOG_DAILY_SUMMARY_SQL,
     "rating_as_of": log_analytics.RATING_AS_OF_SQL,
