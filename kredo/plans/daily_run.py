@@ -17,8 +17,8 @@ Order of work for one run date ``as_of``:
 
 A rerun of the same day after any stop (before, during or after
 publishing) therefore starts again from the same base history and yields
-the same history; as in the original job, each completed attempt appends
-the batch to the log again.
+the same history.  The log is an append log: each completed attempt
+appends the day's batch to it again, and the repeat stays visible.
 """
 
 from __future__ import annotations
