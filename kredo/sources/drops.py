@@ -35,8 +35,9 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 def _clean_line() -> Column:
     """Drop one trailing carriage return, and a byte-order mark on line 1."""
-    no_cr = F.regexp_replace(F.col("line"), "\r$", "")
-    return F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
+    line = F.col("line")
+    no_cr = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    return F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
 def _optional(field: Column, pattern: str, parsed: Column) -> tuple[Column, Column]:
@@ -131,3 +132,34 @@ def publish_ingest(drops: DataFrame, out_dir: str) -> dict:
         "quarantine": quarantined_lines(lines.where(F.col("outcome") == "quarantined")),
         "counts": line_counts(lines),
     }
+
+
+# Reference SQL (DuckDB) for the tests, over a view named ``shipment_drops``.
+_INT_SQL = "'-?[0-9]+'"
+SHIPMENT_DROP_INGEST_SQL = f"""
+WITH c AS (
+  SELECT file_name, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(t0, '^\ufeff', '') ELSE t0 END AS t
+  FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS t0 FROM shipment_drops)
+),
+p AS (SELECT file_name, line_no, string_split(t, '|') AS f FROM c WHERE line_no <> 1 AND t <> '')
+SELECT file_name, line_no,
+       TRY_CAST(f[1] AS BIGINT) AS shipment_id,
+       NULLIF(f[2], '') AS customer_phone,
+       TRY_STRPTIME(NULLIF(f[3], ''), '%Y-%m-%d %H:%M:%S') AS assigned_date_time,
+       TRY_CAST(NULLIF(f[4], '') AS BIGINT) AS company_id,
+       TRY_CAST(NULLIF(f[5], '') AS DECIMAL(18,4)) AS shipment_total,
+       TRY_CAST(NULLIF(f[6], '') AS INTEGER) AS is_return,
+       TRY_CAST(NULLIF(f[7], '') AS INTEGER) AS cod,
+       TRY_CAST(NULLIF(f[8], '') AS INTEGER) AS shipment_status_id
+FROM p
+WHERE len(f) = 8
+  AND regexp_full_match(f[1], {_INT_SQL}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND (f[3] = '' OR (regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     AND TRY_STRPTIME(f[3], '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+  AND (f[4] = '' OR (regexp_full_match(f[4], {_INT_SQL}) AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL))
+  AND (f[5] = '' OR (regexp_full_match(f[5], '-?[0-9]+(\\.[0-9]{{1,4}})?') AND TRY_CAST(f[5] AS DECIMAL(18,4)) IS NOT NULL))
+  AND (f[6] = '' OR (regexp_full_match(f[6], {_INT_SQL}) AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL))
+  AND (f[7] = '' OR (regexp_full_match(f[7], {_INT_SQL}) AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL))
+  AND (f[8] = '' OR (regexp_full_match(f[8], {_INT_SQL}) AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL))
+"""

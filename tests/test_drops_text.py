@@ -85,3 +85,10 @@ def test_text_round_trip_of_scored_rows(spark, workdir):
     text.write_delimited(scored, path)
     back = text.read_delimited(spark, path, schemas.RATINGS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, scored.collect()), key=repr)
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    # Made-up lines: one ends in a single CR, the other in two.
+    lines = [("f.txt", 1, HEADER), ("f.txt", 2, "1|a|||||0|7\r"), ("f.txt", 3, "2|a|||||0|7\r\r")]
+    got = {r.line_no: r.reason for r in drops.parse_lines(spark.createDataFrame(lines, schemas.SHIPMENT_DROPS)).collect()}
+    assert got == {2: None, 3: "shipment_status_id"}

@@ -6,6 +6,7 @@ import pytest
 
 from kredo import jobs
 from kredo.operators import activity, features, history, log_analytics, quality, reports, scoring, series, shipments
+from kredo.sources import drops
 from tests.oracle import assert_same, duck
 
 ORACLES = {
@@ -62,6 +63,8 @@ ORACLES = {
     "new_rated_customers": reports.NEW_RATED_CUSTOMERS_SQL,
     "lapsed_customers": reports.LAPSED_CUSTOMERS_SQL,
     "limit_tier_counts": reports.LIMIT_TIER_COUNTS_SQL,
+    "shipment_drop_ingest": drops.SHIPMENT_DROP_INGEST_SQL,
+    "streaming_drop_ingest": drops.SHIPMENT_DROP_INGEST_SQL,
     "streaming_recent_activity": activity.RECENT_ACTIVITY_SQL,
     "streaming_daily_shipment_counts": series.DAILY_SHIPMENT_COUNTS_SQL,
     "streaming_latest_rating": history.HISTORY_REBUILD_FROM_LOG_SQL,
