@@ -25,9 +25,11 @@ FIELDS = [
     "shipment_status_id",
 ]
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_INT = r"^-?[0-9]+$"
-_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DEC = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+# Field patterns, anchored at the absolute end (``\z``): Java's ``$`` would
+# also accept a value followed by a final line break.
+_INT = r"^-?[0-9]+\z"
+_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DEC = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 VALID_COLUMNS = ["file_name", "line_no", *FIELDS]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
