@@ -193,53 +193,35 @@ def blended_rating(s30: Column, s5: Column, n30: Column, sc: ScoreConfig = Score
     )
 
 
-# Column names of the running rating after each override step, and of the
-# flag telling whether that step's condition held.
-STEP_COLUMNS = (
-    "_blended",
-    "_no_prior_fallback",
-    "_after_fallback",
-    "_single_recent_uses_prior",
-    "_single_both_uses_recent",
-    "_after_single",
-    "_return_demotion",
-    "_after_demotion",
-    "_zero_floor",
-    "_final",
-)
-
-
 def with_rating_steps(df, s30: str, s5: str, n30: str, n5: str, rto30: str, sc: ScoreConfig = ScoreConfig()):
     """Add steps 1-6 that turn two horizon scores into the final rating, in order.
 
-    Each step is its own projection and refers to the previous one by name,
-    and each refers to it as few times as possible (steps 3 and 4 are one
-    CASE, the demotion a subtraction), so the optimizer never has to copy
-    the horizon expressions many times over.
+    Three projections, each referring to the previous one's columns by name:
+    steps 1-4 (blend, fallback, single-shipment rules), step 5 (demotion) and
+    step 6 (zero floor).  Each value is referenced as few times as possible,
+    so the optimizer never copies the horizon expressions many times over.
     """
     c = F.col
-    df = df.withColumn("_blended", blended_rating(c(s30), c(s5), c(n30), sc))
+    blended = blended_rating(c(s30), c(s5), c(n30), sc)
     single = F.coalesce(c(n30) == F.lit(1), F.lit(False))
+    both = single & (c(n5).isNull() | (c(n5) == F.lit(1)))
     df = df.withColumns({
-        "_no_prior_fallback": c("_blended").isNull(),
-        "_after_fallback": F.coalesce(c("_blended"), c(s30)),
+        "_blended": blended,
+        "_no_prior_fallback": blended.isNull(),
         "_single_recent_uses_prior": single,
-        "_single_both_uses_recent": single & (c(n5).isNull() | (c(n5) == F.lit(1))),
+        "_single_both_uses_recent": both,
+        "_after_single": F.when(both, c(s30)).when(single, c(s5)).otherwise(F.coalesce(blended, c(s30))),
+    })
+    demote = F.coalesce((c("_after_single") >= _lit(sc.good_from)) & (c(rto30) > _lit(sc.demotion_rto)), F.lit(False))
+    df = df.withColumns({
+        "_return_demotion": demote,
+        "_after_demotion": c("_after_single") - F.when(demote, _lit(sc.demotion)).otherwise(_lit(0.0)),
+    })
+    floor = F.coalesce(c("_after_demotion") < _lit(0.0), F.lit(False))
+    return df.withColumns({
+        "_zero_floor": floor,
+        "_final": F.when(floor, _lit(0.0)).otherwise(c("_after_demotion")),
     })
-    df = df.withColumn(
-        "_after_single",
-        F.when(c("_single_both_uses_recent"), c(s30))
-        .when(c("_single_recent_uses_prior"), c(s5))
-        .otherwise(c("_after_fallback")),
-    )
-    df = df.withColumn("_return_demotion", F.coalesce(
-        (c("_after_single") >= _lit(sc.good_from)) & (c(rto30) > _lit(sc.demotion_rto)), F.lit(False)))
-    df = df.withColumn(
-        "_after_demotion",
-        c("_after_single") - F.when(c("_return_demotion"), _lit(sc.demotion)).otherwise(_lit(0.0)),
-    )
-    df = df.withColumn("_zero_floor", F.coalesce(c("_after_demotion") < _lit(0.0), F.lit(False)))
-    return df.withColumn("_final", F.when(c("_zero_floor"), _lit(0.0)).otherwise(c("_after_demotion")))
 
 
 def category(rating: Column, sc: ScoreConfig = ScoreConfig()) -> Column:

@@ -45,15 +45,19 @@ def score(inputs: DataFrame, sc: ScoreConfig = ScoreConfig()) -> DataFrame:
     Each stage is its own projection so that the final-rating steps refer to
     named columns instead of re-expanding the horizon expressions.
     """
-    scored = _with_horizon_scores(inputs, sc)
-    scored = _steps(scored, sc)
-    scored = scored.withColumn("customer_rating", F.col("_final")).drop(*sc_fn.STEP_COLUMNS)
-    scored = scored.withColumn("rps", sc_fn.revenue_per_shipment(F.col("last_30_days_value"), F.col("last_30_days_shipment")))
+    scored = _steps(_with_horizon_scores(inputs, sc), sc)
+    rating = F.col("customer_rating")
+    scored = scored.withColumns(
+        {
+            "customer_rating": F.col("_final"),
+            "rps": sc_fn.revenue_per_shipment(F.col("last_30_days_value"), F.col("last_30_days_shipment")),
+        }
+    )
     return scored.withColumns(
         {
-            "limit": sc_fn.benefit_limit(F.col("customer_rating"), F.col("last_30_days_value"), F.col("rps"), sc),
-            "rating_category": sc_fn.category(F.col("customer_rating"), sc),
-            "bins_rating": sc_fn.bin_label(F.col("customer_rating")),
+            "limit": sc_fn.benefit_limit(rating, F.col("last_30_days_value"), F.col("rps"), sc),
+            "rating_category": sc_fn.category(rating, sc),
+            "bins_rating": sc_fn.bin_label(rating),
         }
     )
 
@@ -61,9 +65,10 @@ def score(inputs: DataFrame, sc: ScoreConfig = ScoreConfig()) -> DataFrame:
 def _with_horizon_scores(inputs: DataFrame, sc: ScoreConfig) -> DataFrame:
     """Add ``rating_30days`` and ``rating_5months``.
 
-    The seven factors of each horizon are projected first and the score
-    refers to them by name, so no factor's tier chain is repeated inside the
-    score expression.
+    The seven factors of each horizon are projected first (as ``_v30``,
+    ``_r5``, ...) and the score refers to them by name, so no factor's tier
+    chain is repeated inside the score expression.  Callers select the
+    columns they return.
     """
     factor_cols = {}
     for suffix, h in (("30", sc_fn.recent_horizon()), ("5", sc_fn.prior_horizon())):
@@ -87,13 +92,12 @@ def _with_horizon_scores(inputs: DataFrame, sc: ScoreConfig) -> DataFrame:
                           c(f"_t{suffix}"), c(f"_a{suffix}"), c(f"_pen{suffix}"))
         return F.when(c(n).isNotNull(), sc_fn.score_from_parts(sc_fn.components(f, sc), f.penalty))
 
-    scored = with_factors.withColumns(
+    return with_factors.withColumns(
         {
             "rating_30days": score_of("30", "last_30_days_shipment"),
             "rating_5months": score_of("5", "last_5months_shipment"),
         }
     )
-    return scored.drop(*factor_cols)
 
 
 def ratings_from_features(features: DataFrame, cfg: RunConfig = RunConfig(), sc: ScoreConfig = ScoreConfig()) -> DataFrame:
