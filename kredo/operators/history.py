@@ -32,11 +32,11 @@ def previous_snapshot(history: DataFrame | None, spark=None) -> DataFrame:
 def history_survivors(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows whose buyer is not in today's batch, unchanged (repeats included).
 
-    A left-anti join on the buyer key; the batch side is de-duplicated on
-    the key first so the join's build side is as small as possible.
+    A left-anti join on the buyer key, reading only the key from the batch;
+    repeated batch keys cannot change an anti-join, so they are not
+    de-duplicated first.
     """
-    keys = batch.select("customer_phone").distinct()
-    return history.join(keys, "customer_phone", "left_anti").select(*schemas.HISTORY_COLUMNS)
+    return history.join(batch.select("customer_phone"), "customer_phone", "left_anti").select(*schemas.HISTORY_COLUMNS)
 
 
 def history_upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
