@@ -75,3 +75,36 @@ def test_shipment_versions_flags(spark):
             (2, "B", t0, 1, None, 0, 0, 7, t0)]
     got = quality.shipment_versions(spark.createDataFrame(rows, schemas.SHIPMENTS)).collect()
     assert [(r.shipment_id, r.rows, r.versions, r.exact_copies, r.status_changed, r.return_changed) for r in got] == [(1, 3, 2, 1, True, False)]
+
+
+def test_active_customers_estimate_within_two_percent_when_large(spark):
+    from pyspark.sql import functions as F
+
+    n = 150_000
+    rows = spark.range(n).select(
+        F.col("id").alias("shipment_id"),
+        F.format_string("9%09d", F.col("id")).alias("customer_phone"),
+        F.lit(dt.datetime(2024, 8, 20, 10)).cast("timestamp_ntz").alias("assigned_date_time"),
+        F.lit(1).cast("long").alias("company_id"),
+        F.lit(1).cast("decimal(18,4)").alias("shipment_total"),
+        F.lit(0).alias("is_return"),
+        F.lit(0).alias("cod"),
+        F.lit(7).alias("shipment_status_id"),
+        F.lit(dt.datetime(2024, 8, 20, 11)).cast("timestamp_ntz").alias("updated_at"),
+    )
+    estimate = approx.approx_active_customers(rows, RunConfig()).collect()[0].estimate
+    assert abs(estimate - n) <= 0.02 * n
+
+
+def test_current_shipments_idempotent_and_order_free(spark):
+    from kredo.operators.shipments import current_shipments
+
+    t0 = dt.datetime(2024, 8, 1, 10)
+    rows = [(1, "A", t0, 1, None, 0, 0, 7, t0), (1, "B", t0, 1, None, 0, 0, 8, t0 + dt.timedelta(hours=2)),
+            (1, "B", t0, 1, None, 0, 0, 8, t0 + dt.timedelta(hours=2)), (2, None, None, None, None, None, None, None, t0)]
+    df = spark.createDataFrame(rows, schemas.SHIPMENTS)
+    once = sorted(map(tuple, current_shipments(df).collect()), key=repr)
+    twice = sorted(map(tuple, current_shipments(current_shipments(df)).collect()), key=repr)
+    shuffled = sorted(map(tuple, current_shipments(spark.createDataFrame(rows[::-1], schemas.SHIPMENTS)).collect()), key=repr)
+    assert once == twice == shuffled
+    assert [r[1] for r in once] == ["B", None]
