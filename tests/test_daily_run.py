@@ -83,3 +83,20 @@ def test_backfill_resumes(spark, workdir):
     done = rating_backfill(spark, ships, store, dt.date(2024, 8, 29), dt.date(2024, 8, 31))
     assert len(store.history.versions()) == n + 1
     assert done.history.count() == 3
+
+
+def test_stacked_report_matches_report_tables(spark, workdir):
+    from kredo.operators.reports import stack_reports
+
+    ships = shipments_df(spark, ROWS)
+    day = run_day(spark, ships, RatingStore(spark, os.path.join(workdir, "store")), RunConfig(as_of=dt.date(2024, 8, 31)))
+    stacked = {(r.report, r.item, r.metric): r.value for r in stack_reports(day.reports).collect()}
+    assert len(stacked) == 2 + 6 * 2 + 36 + 36 + 1 + 1
+    counts = day.reports["customer_counts"].collect()[0]
+    assert stacked[("customer_counts", "all", "active_customers")] == counts.active_customers
+    for r in day.reports["rating_histogram"].collect():
+        assert stacked[("rating_histogram", r.customer_rating_bucket, "count")] == r["count"]
+        assert stacked[("rating_histogram", r.customer_rating_bucket, "percent")] == r.percent
+    for r in day.reports["transition_counts"].collect():
+        assert stacked[("transition_counts", f"{r.previous_bin} -> {r.current_bin}", "customers")] == r.customers
+    assert stacked[("missing_ratings", "all", "missing")] == day.reports["missing_ratings"].collect()[0].missing
