@@ -151,7 +151,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = found.where("block >= 0")
     cells = by_block.cogroup(answers.groupBy("block")).applyInArrow(tally, CELLS).groupBy("bucket", "pair", "single").agg(F.sum("n").alias("n"))
     types = found.where((F.col("block") == ck.SIZES) & (F.col("kind") == "words")).select(F.conv(F.hex("answer"), 16, 10).cast("long").alias("n"))
-    sizes = types.agg(F.sum("n").alias("n")).select(F.lit(-1).alias("bucket"), F.lit(0).alias("pair"), F.lit(0).alias("single"), "n")
+    sizes = types.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(-1).alias("bucket"), F.lit(0).alias("pair"), F.lit(0).alias("single"), "n")
     every = cells.unionByName(sizes).withColumn("model", F.lit(0))
     model = every.groupBy("model").applyInArrow(learn, ck.ANSWER_SCHEMA)
     return by_block.cogroup(answers.unionByName(model).groupBy("block")).applyInArrow(score, from_arrow_schema(SCHEMA))
