@@ -135,6 +135,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([{"block": b, "kind": "model", "slice": 0, "answer": model} for b in range(blocks)], schema=ANSWERS)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return SCHEMA.empty_table()
         block = Block(table)
         model = np.frombuffer(answers.filter(pc.equal(answers["kind"], "model"))["answer"][0].as_py(), np.float64)
         (tokens, types), weights = model[:2], model[2:].reshape(-1, 3)
