@@ -32,9 +32,6 @@ class RunConfig:
     stamp_offset_minutes: int = 330
     log_retention_days: int = 15
     cancelled_status: int = 8
-    # Distinct companies per buyer from a per-buyer set (one shuffle) or from
-    # count(DISTINCT) (an Expand and a second shuffle, memory bounded per row).
-    company_count_by_set: bool = True
 
     @property
     def run_clock(self) -> dt.datetime:
@@ -69,7 +66,6 @@ class RunConfig:
             stamp_offset_minutes=self.stamp_offset_minutes,
             log_retention_days=self.log_retention_days,
             cancelled_status=self.cancelled_status,
-            company_count_by_set=self.company_count_by_set,
         )
 
 

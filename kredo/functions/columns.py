@@ -47,11 +47,6 @@ def rating_category(rating: Column | str, good_from: float = 4.0, bad_below: flo
     return F.when(r >= F.lit(good_from), "Good").when(r < F.lit(bad_below), "Bad").otherwise("Fine")
 
 
-def bin_labels_frame(spark):
-    """The six bin labels with their upper bounds, as a tiny fixed DataFrame."""
-    return spark.createDataFrame([(label, k) for k, label in enumerate(BIN_LABELS)], "customer_rating_bucket string, bin_upper int")
-
-
 def percent_half_even(count: Column, total: Column) -> Column:
     """100 * count / total rounded half to even to two decimals; 0 when total is 0.
 

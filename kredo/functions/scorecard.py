@@ -178,12 +178,6 @@ def score_from_parts(parts, penalty: Column) -> Column:
     return a + b + c + d - penalty
 
 
-def horizon_score(h: Horizon, sc: ScoreConfig = ScoreConfig()) -> Column:
-    """Unclamped 0-5 score of one horizon; NULL without shipments, recency or prepaid share."""
-    f = factors(h, sc)
-    return F.when(h.shipments.isNotNull(), score_from_parts(components(f, sc), f.penalty))
-
-
 def blended_rating(s30: Column, s5: Column, n30: Column, sc: ScoreConfig = ScoreConfig()) -> Column:
     """Step 1: blend the horizons 80/20 for heavy buyers, 90/10 for light ones."""
     hw5, hw30 = sc.heavy_blend

@@ -257,11 +257,8 @@ def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
 def _scored(spark, tables_dir, cfg: RunConfig, cut: bool = False) -> DataFrame:
     """Today's scored buyers.
 
-    A job that reads them twice (an anti-join and a union) shares the
-    aggregation's shuffle output through exchange reuse.  With ``cut`` they
-    are checkpointed first: reports that filter or group on the derived
-    labels (bins, categories, tiers) would otherwise have the optimizer push
-    those predicates into the scorecard and expand it many times over.
+    With ``cut`` they are checkpointed, for jobs that read them twice or
+    filter and group on the derived labels (bins, categories, tiers).
     """
     scored = scoring.customer_ratings(shipments(spark, tables_dir), cfg)
     return cut_lineage(scored) if cut else scored
@@ -280,10 +277,9 @@ def history_survivors(spark, tables_dir, as_of=None):
     return hist.history_survivors(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, cfg))
 
 
-def current_history(spark, tables_dir, as_of=None, cut: bool = False) -> DataFrame:
+def current_history(spark, tables_dir, as_of=None) -> DataFrame:
     """The history a daily run for ``as_of`` returns, computed without publishing."""
-    cfg = _cfg(as_of)
-    return hist.history_upsert(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, cfg, cut))
+    return hist.history_upsert(rating_history_table(spark, tables_dir), _batch(spark, tables_dir, _cfg(as_of), cut=True))
 
 
 def history_upsert(spark, tables_dir, as_of=None, store_root=None):
@@ -318,9 +314,9 @@ def history_rebuild_from_log(spark, tables_dir, store_root=None):
     return table.read(version, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
 
 
-def rating_pairs(spark, tables_dir, as_of=None, cut: bool = False):
+def rating_pairs(spark, tables_dir, as_of=None):
     before = rating_history_table(spark, tables_dir)
-    return hist.rating_pairs(hist.previous_snapshot(before), current_history(spark, tables_dir, as_of, cut))
+    return hist.rating_pairs(hist.previous_snapshot(before), current_history(spark, tables_dir, as_of))
 
 
 # -- daily run, reruns and backfills -----------------------------------------
@@ -375,27 +371,27 @@ def customer_counts(spark, tables_dir, as_of=None):
 
 
 def rating_histogram(spark, tables_dir, as_of=None):
-    return reports.rating_histogram(current_history(spark, tables_dir, as_of, cut=True))
+    return reports.rating_histogram(current_history(spark, tables_dir, as_of))
 
 
 def transition_counts(spark, tables_dir, as_of=None):
-    return reports.transition_counts(rating_pairs(spark, tables_dir, as_of, cut=True))
+    return reports.transition_counts(rating_pairs(spark, tables_dir, as_of))
 
 
 def transition_percent(spark, tables_dir, as_of=None):
-    return reports.transition_percent(rating_pairs(spark, tables_dir, as_of, cut=True))
+    return reports.transition_percent(rating_pairs(spark, tables_dir, as_of))
 
 
 def missing_ratings(spark, tables_dir, as_of=None):
-    return reports.missing_ratings(current_history(spark, tables_dir, as_of, cut=True))
+    return reports.missing_ratings(current_history(spark, tables_dir, as_of))
 
 
 def rating_swings(spark, tables_dir, as_of=None):
-    return reports.rating_swings(rating_pairs(spark, tables_dir, as_of, cut=True))
+    return reports.rating_swings(rating_pairs(spark, tables_dir, as_of))
 
 
 def rating_category_counts(spark, tables_dir, as_of=None):
-    return reports.rating_category_counts(current_history(spark, tables_dir, as_of, cut=True))
+    return reports.rating_category_counts(current_history(spark, tables_dir, as_of))
 
 
 def new_rated_customers(spark, tables_dir, as_of=None):
@@ -464,23 +460,23 @@ def log_rerun_days(spark, tables_dir):
 
 def streaming_recent_activity(spark, tables_dir, as_of=None, out_root=None, files_per_batch=None):
     """Stream the shipment report in and return recent activity once all has arrived."""
-    stream = s_ship.read_shipment_stream(spark, tables_dir, "shipments.parquet", files_per_batch)
+    stream = s_ship.read_shipment_stream(spark, table_path(tables_dir, "shipments"), files_per_batch=files_per_batch)
     return s_ship.streaming_recent_activity(spark, stream, out_root or scratch_path(spark, "stream-activity"), _cfg(as_of))
 
 
 def streaming_daily_shipment_counts(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream the shipment report in and return the daily series once all has arrived."""
-    stream = s_ship.read_shipment_stream(spark, tables_dir, "shipments.parquet", files_per_batch)
+    stream = s_ship.read_shipment_stream(spark, table_path(tables_dir, "shipments"), files_per_batch=files_per_batch)
     return s_ship.streaming_daily_shipment_counts(spark, stream, out_root or scratch_path(spark, "stream-daily"))
 
 
 def streaming_drop_ingest(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream landed lines in; return the valid rows once all have arrived."""
-    stream = s_drops.read_drop_stream(spark, tables_dir, "shipment_drops.parquet", files_per_batch)
+    stream = s_drops.read_drop_stream(spark, table_path(tables_dir, "shipment_drops"), files_per_batch=files_per_batch)
     return s_drops.streaming_drop_ingest(spark, stream, out_root or scratch_path(spark, "stream-drops"))["valid"]
 
 
 def streaming_latest_rating(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream the rating log in; return each buyer's latest row once all has arrived."""
-    stream = s_latest.read_log_stream(spark, tables_dir, "rating_log.parquet", files_per_batch)
+    stream = s_latest.read_log_stream(spark, table_path(tables_dir, "rating_log"), files_per_batch=files_per_batch)
     return s_latest.streaming_latest_rating(spark, stream, out_root or scratch_path(spark, "stream-latest"))

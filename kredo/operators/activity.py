@@ -40,32 +40,65 @@ def mean_days_before(anchor, days: Column) -> Column:
     return F.when(n > 0, F.round(mean, 2).cast("decimal(8,2)"))
 
 
-def distinct_companies_column(cond: Column, by_set: bool) -> Column:
-    """Exact distinct non-NULL ``company_id`` count among rows matching ``cond``.
+def pair_totals(
+    eligible: DataFrame, windows: dict[str, Column], days_kept: int, spans: dict[str, Column] | None = None
+) -> DataFrame:
+    """One row per buyer and company with each window's totals and newest days, in columns ``<window>_...``.
 
-    With ``by_set`` the count is the size of a per-buyer set, merged map-side
-    in the same aggregation as every other measure (one shuffle; a set holds
-    at most the seller population).  Otherwise ``count(DISTINCT)``, which
-    Spark plans as an Expand plus a second aggregation.
+    Of ``spans`` it has the first day, the rows and the value only.
+
+    Aggregating by pair first turns a buyer's distinct companies into a count of
+    rows, so that no task gathers the company set of a very large buyer.
     """
-    companies = _when(cond, "company_id")
-    if by_set:
-        return F.size(F.collect_set(companies)).cast("long")
-    return F.count_distinct(companies)
+    totals = eligible.groupBy("customer_phone", "company_id").agg(
+        *[
+            column
+            for name, cond in windows.items()
+            for column in (
+                F.max(_when(cond, "day")).alias(f"{name}_last"),
+                F.count_if(cond).alias(f"{name}_rows"),
+                F.sum(_when(cond, "shipment_total")).alias(f"{name}_value"),
+                F.count_if(cond & (F.col("is_return") == 1)).alias(f"{name}_returns"),
+                F.count_if(cond & (F.col("cod") == 0)).alias(f"{name}_prepaid"),
+                *([newest_days(cond, days_kept).alias(f"{name}_days")] if days_kept else []),
+            )
+        ],
+        *[
+            column
+            for name, cond in (spans or {}).items()
+            for column in (
+                F.min(_when(cond, "day")).alias(f"{name}_first"),
+                F.count_if(cond).alias(f"{name}_rows"),
+                F.sum(_when(cond, "shipment_total")).alias(f"{name}_value"),
+            )
+        ],
+    )
+    for name in windows:
+        for i in range(days_kept):
+            totals = totals.withColumn(f"{name}_day{i}", F.get(f"{name}_days", F.lit(i)))
+    return totals
+
+
+def newest_of_pairs(name: str, days_kept: int) -> Column:
+    """A buyer's newest distinct days from those of its pairs; each set is bounded by the calendar."""
+    sets = [F.collect_set(f"{name}_day{i}") for i in range(days_kept)]
+    return F.slice(F.sort_array(F.array_distinct(F.concat(*sets)), asc=False), 1, days_kept)
 
 
-def window_measures(cond: Column, prefix: str, value_as_long: bool, cfg: RunConfig = RunConfig()) -> list[Column]:
-    """The six activity measures of one window, named with ``prefix``."""
-    value = F.sum(_when(cond, "shipment_total"))
-    if value_as_long:
-        value = round_half_up_long(value)
+def companies_of_pairs(name: str) -> Column:
+    return F.count_if((F.col(f"{name}_rows") > 0) & F.col("company_id").isNotNull())
+
+
+def window_measures(name: str, prefix: str, value_as_long: bool) -> list[Column]:
+    """The six activity measures of one window from its pair totals, named with ``prefix``."""
+    value = F.sum(f"{name}_value")
     return [
-        F.max(_when(cond, "day")).alias(f"{prefix}_last_assigned_date"),
-        F.count_if(cond).alias(f"{prefix}_shipment"),
-        distinct_companies_column(cond, cfg.company_count_by_set).alias(f"{prefix}_company_count"),
-        value.alias(f"{prefix}_value"),
-        F.count_if(cond & (F.col("is_return") == 1)).alias(f"{prefix}_is_return_shipment"),
-        F.count_if(cond & (F.col("cod") == 0)).alias(f"{prefix}_prepaid_orders"),
+        F.max(f"{name}_last").alias(f"{prefix}_last_assigned_date"),
+        F.sum(f"{name}_rows").alias(f"{prefix}_shipment"),
+        companies_of_pairs(name).alias(f"{prefix}_company_count"),
+        (round_half_up_long(value) if value_as_long else value.cast("decimal(28,4)")).alias(f"{prefix}_value"),
+        F.sum(f"{name}_returns").alias(f"{prefix}_is_return_shipment"),
+        F.sum(f"{name}_prepaid").alias(f"{prefix}_prepaid_orders"),
     ]
 
 
@@ -81,7 +114,8 @@ def recent_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataF
     before the shuffle.
     """
     rec = in_recent(cfg)
-    agg = _eligible(shipments, cfg).where(rec).groupBy("customer_phone").agg(*window_measures(F.lit(True), "r", False, cfg))
+    pairs = pair_totals(_eligible(shipments, cfg).where(rec), {"recent": F.lit(True)}, 0)
+    agg = pairs.groupBy("customer_phone").agg(*window_measures("recent", "r", False))
     return agg.select(
         "customer_phone",
         F.col("r_last_assigned_date").alias("last_assigned_date"),
@@ -105,6 +139,14 @@ def _cohort_aggregate(shipments: DataFrame, cfg: RunConfig, *measures: Column) -
     )
 
 
+def _cohort_pairs(shipments: DataFrame, cfg: RunConfig, *measures: Column) -> DataFrame:
+    """Aggregate ``measures`` of recent and prior pair totals per non-NULL buyer that has an eligible recent row."""
+    keyed = _eligible(shipments, cfg).where(F.col("customer_phone").isNotNull())
+    pairs = pair_totals(keyed, {"recent": in_recent(cfg), "prior": in_prior(cfg)}, 0)
+    rows = F.sum("recent_rows").alias("_recent_rows")
+    return pairs.groupBy("customer_phone").agg(rows, *measures).where(F.col("_recent_rows") > 0).drop("_recent_rows")
+
+
 def lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """First shipment day, lifetime shipments and revenue up to ``as_of``, per cohort member."""
     life = upto(cfg.as_of)
@@ -120,7 +162,7 @@ def lifetime_value(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFr
 
 def prior_activity(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """The six activity measures over the prior window, per cohort member with prior rows."""
-    out = _cohort_aggregate(shipments, cfg, *window_measures(in_prior(cfg), "last_5months", True, cfg))
+    out = _cohort_pairs(shipments, cfg, *window_measures("prior", "last_5months", True))
     return out.where(F.col("last_5months_shipment") > 0).select(
         "customer_phone",
         "last_5months_last_assigned_date",
@@ -320,14 +362,11 @@ def active_day_rank(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataF
 
 def distinct_companies(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Exact distinct companies per cohort member, recent and prior (NULL without prior rows)."""
-    rec, pri = in_recent(cfg), in_prior(cfg)
-    return _cohort_aggregate(
+    return _cohort_pairs(
         shipments,
         cfg,
-        distinct_companies_column(rec, cfg.company_count_by_set).alias("last_30_days_company_count"),
-        F.when(F.count_if(pri) > 0, distinct_companies_column(pri, cfg.company_count_by_set)).alias(
-            "last_5months_company_count"
-        ),
+        companies_of_pairs("recent").alias("last_30_days_company_count"),
+        F.when(F.sum("prior_rows") > 0, companies_of_pairs("prior")).alias("last_5months_company_count"),
     )
 
 

@@ -16,15 +16,17 @@ from kredo.operators.shipments import eligible_shipments, in_recent
 # log2 of the nominal sketch size.  2^16 entries: exact below 65,536 distinct
 # values and about 0.4% relative standard error above.
 GLOBAL_SKETCH_LG = 16
-# 2^12 entries per buyer: exact below 4,096 companies, about 1.6% error above.
-PER_BUYER_SKETCH_LG = 12
+# 2^14 entries per buyer: exact below 16,384 companies, about 0.8% error above.
+PER_BUYER_SKETCH_LG = 14
 
 
 def approx_active_customers(shipments: DataFrame, cfg: RunConfig = RunConfig(), lg_k: int = GLOBAL_SKETCH_LG) -> DataFrame:
     """Estimated number of distinct keyed buyers with an eligible recent row."""
     recent = eligible_shipments(shipments, cfg).where(in_recent(cfg) & F.col("customer_phone").isNotNull())
+    # Sketches skip empty strings, and an empty phone is a buyer key like any other.
+    buyer = F.concat(F.lit("k"), "customer_phone")
     return recent.agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("customer_phone", lg_k)).cast("double").alias("estimate")
+        F.theta_sketch_estimate(F.theta_sketch_agg(buyer, lg_k)).cast("double").alias("estimate")
     )
 
 

@@ -1,9 +1,8 @@
 """The 21-column per-buyer feature table, built in one pass.
 
-Recent, prior-window and lifetime measures all come from a single
-conditional ``groupBy(customer_phone)`` over eligible current shipments:
-one scan, one de-duplication shuffle on ``shipment_id`` and one aggregation
-shuffle on the buyer key.  Where a measure's range is empty the value is
+Recent, prior-window and lifetime measures all come from one scan of the
+eligible current shipments: a de-duplication shuffle on ``shipment_id``, an
+aggregation by buyer and company, and one by buyer over its totals.  Where a measure's range is empty the value is
 NULL, not 0 (the prior measures of a buyer without prior activity, each
 lifetime pair without rows in its range), and the NULL buyer key keeps only
 its recent measures.
@@ -24,9 +23,9 @@ from kredo.operators.activity import (
     PRIOR_RECENCY_SQL,
     RECENT_ACTIVITY_SQL,
     RECENT_RECENCY_SQL,
-    _when,
     mean_days_before,
-    newest_days,
+    newest_of_pairs,
+    pair_totals,
     window_measures,
 )
 from kredo.operators.shipments import eligible_shipments, in_prior, in_recent, upto
@@ -60,19 +59,19 @@ PRIOR_COLUMNS = [
 
 def features_from_eligible(eligible: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Feature rows from eligible current shipments (with a ``day`` column)."""
-    rec, pri = in_recent(cfg), in_prior(cfg)
-    life, plife = upto(cfg.as_of), upto(cfg.recent_start)
     n = cfg.recency_days_used
-    agg = eligible.groupBy("customer_phone").agg(
-        *window_measures(rec, "r", False, cfg),
-        *window_measures(pri, "last_5months", True, cfg),
-        newest_days(rec, n).alias("_recent_days"),
-        newest_days(pri, n).alias("_prior_days"),
-        F.count_if(life).alias("_ltv_rows"),
-        round_half_up_long(F.sum(_when(life, "shipment_total"))).alias("revenue_ltv"),
-        F.min(_when(life, "day")).alias("first_shipment_date"),
-        F.count_if(plife).alias("_pltv_rows"),
-        round_half_up_long(F.sum(_when(plife, "shipment_total"))).alias("last_5months_revenue_ltv"),
+    windows = {"recent": in_recent(cfg), "prior": in_prior(cfg)}
+    spans = {"life": upto(cfg.as_of), "prior_life": upto(cfg.recent_start)}
+    agg = pair_totals(eligible, windows, n, spans).groupBy("customer_phone").agg(
+        *window_measures("recent", "r", False),
+        *window_measures("prior", "last_5months", True),
+        newest_of_pairs("recent", n).alias("_recent_days"),
+        newest_of_pairs("prior", n).alias("_prior_days"),
+        F.sum("life_rows").alias("_ltv_rows"),
+        round_half_up_long(F.sum("life_value")).alias("revenue_ltv"),
+        F.min("life_first").alias("first_shipment_date"),
+        F.sum("prior_life_rows").alias("_pltv_rows"),
+        round_half_up_long(F.sum("prior_life_value")).alias("last_5months_revenue_ltv"),
     ).where(F.col("r_shipment") > 0)
 
     has_prior = F.col("last_5months_shipment") > 0

@@ -90,13 +90,6 @@ def transition_percent(pairs: DataFrame) -> DataFrame:
     )
 
 
-def transition_matrix(pairs: DataFrame, percent: bool = False) -> DataFrame:
-    """Wide form for display: one row per current bin, one column per previous bin."""
-    long = transition_percent(pairs) if percent else transition_counts(pairs)
-    value = "percent" if percent else "customers"
-    return long.groupBy("current_bin").pivot("previous_bin", BIN_LABELS).agg(F.first(value)).orderBy("current_bin")
-
-
 def missing_ratings(history: DataFrame) -> DataFrame:
     """Stored rows without a rating."""
     return history.agg(F.count_if(F.col("customer_rating").isNull()).alias("missing"))

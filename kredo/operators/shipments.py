@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kredo.config import RunConfig
 from kredo.functions.columns import day_of
+from kredo.session import cut_lineage
 
 
 def current_shipments(shipments: DataFrame) -> DataFrame:
@@ -73,11 +74,12 @@ def recent_cohort(eligible: DataFrame, cfg: RunConfig = RunConfig()) -> DataFram
 def active_cohort(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Every eligible current shipment, of any date, of a recently active buyer.
 
-    A left-semi join against the cohort; Catalyst picks broadcast or
+    The eligible shipments are written once and read by both sides of a
+    left-semi join against the cohort; Catalyst picks broadcast or
     sort-merge from the cohort's measured size, and adaptive execution
     splits the hot buyers' partitions.
     """
-    eligible = eligible_shipments(shipments, cfg)
+    eligible = cut_lineage(eligible_shipments(shipments, cfg))
     cohort = recent_cohort(eligible, cfg)
     return eligible.join(cohort, "customer_phone", "left_semi").select(*shipments.columns)
 

@@ -2,10 +2,10 @@
 
 Each day sees only what it could have seen: shipment versions loaded
 before the next midnight and assigned on or before the day; the current
-version is then chosen among those rows.  Each day publishes its features,
-ratings, history and log before the next day starts (the last day also its
-reports), and a marker records each completed day, so a stopped backfill
-resumes after it.
+version is then chosen among those rows.  Each day publishes everything a
+daily run does before the next day starts.  Markers record where each day
+began and that it is complete, so a stopped backfill resumes after the last
+complete day.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from kredo.plans.daily_run import DayResult, RatingStore, run_day
 from kredo.sources.snapshots import Marker
 
 
+#: Between a begun day and the number of the newest log version at that time, in a marker's name.
+AFTER_LOG = "-after-log-"
+
+
 def visible_on(shipments: DataFrame, day: dt.date) -> DataFrame:
     """Shipment rows a run on ``day`` could have seen."""
     next_midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
@@ -31,6 +35,12 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def _finished_unmarked(store: RatingStore, day: dt.date, names: set[str]) -> bool:
+    """Whether a day that was begun has published its log, which a run does last, and only its marker is missing."""
+    begun = [int(name.split(AFTER_LOG)[1]) for name in names if name.startswith(f"{day.isoformat()}{AFTER_LOG}")]
+    return bool(begun) and any(v.day == day and v.number > min(begun) for v in store.log.versions())
+
+
 def rating_backfill(
     spark: SparkSession,
     shipments: DataFrame,
@@ -48,19 +58,18 @@ def rating_backfill(
     function again after a stop resumes where it left off.
     """
     progress = Marker(spark, f"{store.root}/_backfill_progress")
-    done = set(progress.names())
+    names = set(progress.names())
     result = None
     for day in days_between(first_day, last_day):
-        if day.isoformat() in done:
+        if day.isoformat() in names or _finished_unmarked(store, day, names):
             continue
-        result = run_day(
-            spark, visible_on(shipments, day), store, cfg.for_day(day), sc, seed_history, seed_log,
-            with_reports=day == last_day,
-        )
+        newest = store.log.newest()
+        progress.set(f"{day.isoformat()}{AFTER_LOG}{newest.number if newest else 0}")
+        result = run_day(spark, visible_on(shipments, day), store, cfg.for_day(day), sc, seed_history, seed_log)
         progress.set(day.isoformat())
     if result is None:
         last_history = store.history.latest()
-        last_log = store.log.latest()
+        last_log = store.log.newest()
         if last_history is None:
             return None
         return DayResult(

@@ -11,9 +11,10 @@ Order of work for one run date ``as_of``:
    under the upsert.
 4. Publish the new history (survivors plus today's batch) as a new
    snapshot; the old one stays readable until the new one is complete.
-5. Publish the new log: newest complete log plus the batch, minus rows
-   stamped before ``as_of - 15``, filed by stamp day.
-6. Publish the six report tables.
+5. Publish the six report tables.
+6. Publish the new log: newest complete log plus the batch, minus rows
+   stamped before ``as_of - 15``, filed by stamp day.  This comes last and
+   completes the attempt, so the log never holds an unfinished one.
 
 A rerun of the same day after any stop (before, during or after
 publishing) therefore starts again from the same base history and yields
@@ -96,7 +97,7 @@ class RatingStore:
 
     def base_log(self, seed: DataFrame | None, since=None) -> DataFrame:
         """Newest complete log; on a first run the seed log, or a new empty log."""
-        version = self.log.latest()
+        version = self.log.newest()
         if version is not None:
             return self.read_log(version, since)
         if seed is not None:
@@ -122,9 +123,8 @@ def run_day(
     sc: ScoreConfig = ScoreConfig(),
     seed_history: DataFrame | None = None,
     seed_log: DataFrame | None = None,
-    with_reports: bool = True,
 ) -> DayResult:
-    """Run one day and publish features, ratings, history, log and (optionally) reports."""
+    """Run one day and publish features, ratings, history, reports and log."""
     tag = cfg.as_of.isoformat()
     features_v = store.features.publish(customer_features(shipments, cfg), tag)
     features = store.features.read(features_v, schemas.FEATURES)
@@ -136,17 +136,7 @@ def run_day(
     previous = hist.previous_snapshot(base)
     log_base = store.base_log(seed_log, since=cfg.log_cutoff)
 
-    # History and log depend only on the batch and their bases: publish both
-    # as concurrent Spark jobs.
-    history_v, log_v = _concurrently(
-        lambda: store.history.publish(hist.history_upsert(base, batch), tag),
-        lambda: store.publish_log(hist.log_retention(hist.log_append(log_base, batch), cfg), tag),
-    )
-    history = store.read_history(history_v)
-    log = store.read_log(log_v)
-
-    if not with_reports:
-        return DayResult(tag, history, log, ratings, previous, {})
+    history = store.read_history(store.history.publish(hist.history_upsert(base, batch), tag))
     pairs = hist.rating_pairs(previous, history)
     tables = {
         "customer_counts": reports.customer_counts(features, history),
@@ -162,6 +152,7 @@ def run_day(
         (lambda t=t, df=tables[n]: t.publish(df.coalesce(1), tag)) for t, n in zip(targets, names)
     ])
     published = {n: t.read(v) for n, t, v in zip(names, targets, versions)}
+    log = store.read_log(store.publish_log(hist.log_retention(hist.log_append(log_base, batch), cfg), tag))
     return DayResult(tag, history, log, ratings, previous, published)
 
 

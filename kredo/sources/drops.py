@@ -24,7 +24,6 @@ FIELDS = [
     "cod",
     "shipment_status_id",
 ]
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Field patterns, anchored at the absolute end (``\z``): Java's ``$`` would
 # also accept a value followed by a final line break.
 _INT = r"^-?[0-9]+\z"
@@ -61,7 +60,7 @@ def parse_lines(drops: DataFrame) -> DataFrame:
     sid_val = F.when(sid.rlike(_INT), sid.try_cast("long"))
     ts_val, ts_ok = _optional(
         f["assigned_date_time"], _TS,
-        F.try_to_timestamp(f["assigned_date_time"], F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz"),
+        f["assigned_date_time"].try_cast("timestamp_ntz"),
     )
     company_val, company_ok = _optional(f["company_id"], _INT, f["company_id"].try_cast("long"))
     total_val, total_ok = _optional(f["shipment_total"], _DEC, f["shipment_total"].try_cast("decimal(18,4)"))
@@ -118,21 +117,23 @@ def shipment_drop_ingest(drops: DataFrame) -> DataFrame:
 
 
 def publish_ingest(drops: DataFrame, out_dir: str) -> dict:
-    """Write valid rows, quarantine and per-file counts in one pass over the lines.
+    """Write valid rows, quarantine and per-file counts.
 
     The parsed lines are written once, partitioned by outcome; the valid
-    rows, the quarantine and the counts are then read from that output.
+    rows and the quarantine are read from that output, and the counts are
+    made from it and written beside it.
     """
     parsed = parse_lines(drops).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     )
     parsed.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/lines")
     spark = drops.sparkSession
-    lines = spark.read.parquet(f"{out_dir}/lines")
+    lines = spark.read.schema(parsed.schema).parquet(f"{out_dir}/lines")
+    line_counts(lines).write.mode("errorifexists").parquet(f"{out_dir}/counts")
     return {
         "valid": valid_lines(lines.where(F.col("outcome") == "valid")),
         "quarantine": quarantined_lines(lines.where(F.col("outcome") == "quarantined")),
-        "counts": line_counts(lines),
+        "counts": spark.read.schema(line_counts(lines).schema).parquet(f"{out_dir}/counts"),
     }
 
 

@@ -69,6 +69,10 @@ class _FileSystem:
         self._fs.mkdirs(self._Path(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _FileSystem(spark, path).exists(path)
+
+
 class SnapshotTable:
     """One versioned table under ``<root>/<name>``."""
 
@@ -90,13 +94,18 @@ class SnapshotTable:
         return [v for v in self._all() if self._fs.exists(f"{v.path}/_SUCCESS")]
 
     def latest(self, before: dt.date | None = None) -> Version | None:
-        """Newest complete version, optionally only among those tagged before a day."""
-        found = None
-        for v in self.versions():
-            if before is not None and v.tag != SEED_TAG and (v.day is None or v.day >= before):
-                continue
-            found = v
-        return found
+        """Complete version of the latest run day, optionally only among those tagged before a day.
+
+        Of several versions of a day the newest counts, so a rerun of an older day never becomes the base of a later one.
+        """
+        usable = [
+            v for v in self.versions() if before is None or v.tag == SEED_TAG or (v.day is not None and v.day < before)
+        ]
+        return max(usable, key=lambda v: (v.day or dt.date.min, v.number), default=None)
+
+    def newest(self) -> Version | None:
+        """The complete version that was published last, whatever its run day."""
+        return (self.versions() or [None])[-1]
 
     def publish(self, df: DataFrame, tag: str, partition_by: list[str] | None = None) -> Version:
         """Write ``df`` as the next version; it becomes visible only when complete."""

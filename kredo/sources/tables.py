@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kredo import schemas
+from kredo.sources.snapshots import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,7 +26,9 @@ def read_shipments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A 34-column rating table (latest ratings or rolling log)."""
+    """A 34-column rating table (latest ratings or rolling log); empty before the first run has created it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.HISTORY)
     return spark.read.schema(schemas.HISTORY).parquet(path).select(*schemas.HISTORY_COLUMNS)
 
 
@@ -34,11 +37,6 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SHIPMENT_DROPS).parquet(path)
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    """An empty, typed 34-column rating table."""
-    return spark.createDataFrame([], schemas.HISTORY)
-
-
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns, in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -2,7 +2,7 @@
 
 The newest row per buyer is a monotone maximum (by stamp, then rating,
 NULLs lowest), so Spark's own streaming aggregation keeps it in the state
-store; every micro-batch's full result is written once per batch id.
+store; every micro-batch writes the buyers it changed, once per batch id.
 """
 
 from __future__ import annotations
@@ -39,14 +39,11 @@ def streaming_latest_rating(spark: SparkSession, stream: DataFrame, out_root: st
 
     query = (
         latest_rows(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_root}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    done = folders.complete()
-    if not done:
-        return spark.createDataFrame([], schemas.HISTORY)
-    return spark.read.schema(schemas.HISTORY).parquet(done[max(done)]).select(*schemas.HISTORY_COLUMNS)
+    return latest_rows(folders.read(schemas.HISTORY))

@@ -1,181 +1,69 @@
-"""Incremental shipment measures while shipment versions stream in.
-
-Versions arrive in any order.  A stateful step keyed by ``shipment_id``
-keeps the current version in Spark's checkpointed state store and turns
-each arrival into signed changes: ``-1`` for the version it supersedes and
-``+1`` for the new one; older versions and exact copies produce nothing.
-Each micro-batch's changes are aggregated to an invertible grain (counts
-and sums per buyer, day and company, or per day and buyer) and written as
-that batch's delta; a result is the sum of all deltas.  Maxima and distinct
-counts are read off the grain rows whose count is still positive, so they
-stay right when a version moves a shipment out of a day, a window or
-eligibility.
+"""Shipment measures while shipment versions stream in.
+
+Versions arrive in any order.  Spark's own streaming aggregation keeps each
+shipment's newest version in its state store, and every micro-batch writes
+the shipments that it changed.  A result reads the newest written row per
+shipment, like the batch jobs read the newest loaded version, so it stays
+right when a version moves a shipment out of a day, a window or eligibility.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kredo import schemas
 from kredo.config import RunConfig
-from kredo.operators.shipments import in_recent, is_eligible
+from kredo.operators.activity import recent_activity
+from kredo.operators.series import daily_shipment_counts
 from kredo.streaming.batches import BatchFolders
 
-CHANGES = T.StructType([T.StructField("sign", T.IntegerType()), *schemas.SHIPMENTS.fields])
-
 
-def _version_changes_fn(columns: list[str]):
-    """The per-shipment state function, closed over the column list.
-
-    Everything it needs is defined inside, so Spark ships it to the Python
-    workers by value and they need nothing but pandas.
-    """
-    columns = list(columns)
-
-    def plain(v):
-        """pandas / numpy values to plain Python values the state store accepts."""
-        if v is None or v is pd.NaT:
-            return None
-        if isinstance(v, float) and v != v:
-            return None
-        if isinstance(v, pd.Timestamp):
-            return v.to_pydatetime()
-        if hasattr(v, "item") and not isinstance(v, (decimal.Decimal, dt.datetime)):
-            return v.item()
-        return v
-
-    def changes(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.iloc[int(rows["updated_at"].values.argmax())]
-        new = tuple(plain(newest[c]) for c in columns)
-        out = []
-        if state.exists:
-            old = tuple(state.get)
-            if old[-1] >= new[-1]:
-                return
-            out.append((-1, *old))
-        state.update(new)
-        out.append((1, *new))
-        yield pd.DataFrame.from_records(out, columns=["sign", *columns])
-
-    return changes
-
-
-def version_changes(stream: DataFrame) -> DataFrame:
-    """Signed supersede / insert changes of a stream of shipment versions."""
-    return stream.groupBy("shipment_id").applyInPandasWithState(
-        _version_changes_fn(schemas.SHIPMENT_COLUMNS), CHANGES, schemas.SHIPMENTS, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def read_shipment_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         files_per_batch: int | None = None) -> DataFrame:
+def read_shipment_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Shipment versions from the Parquet files of a folder, or from a single file."""
     reader = spark.readStream.schema(schemas.SHIPMENTS).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-# Grain deltas: invertible sums per grain key.
-ACTIVITY_GRAIN = T.StructType(
-    [
-        T.StructField("customer_phone", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("company_id", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("returns", T.LongType()),
-        T.StructField("prepaid", T.LongType()),
-        T.StructField("value", T.DecimalType(38, 4)),
-        T.StructField("valued_rows", T.LongType()),
-    ]
-)
-DAILY_GRAIN = T.StructType([f for f in ACTIVITY_GRAIN.fields if f.name != "company_id"])
-
-
-def _grain_delta(changes: DataFrame, keys: list[str], where) -> DataFrame:
-    s = F.col("sign").cast("long")
-    rows = changes.withColumn("day", F.to_date("assigned_date_time")).where(where)
-    return rows.groupBy(*keys).agg(
-        F.sum(s).alias("rows"),
-        F.sum(F.when(F.col("is_return") == 1, s).otherwise(0)).alias("returns"),
-        F.sum(F.when(F.col("cod") == 0, s).otherwise(0)).alias("prepaid"),
-        F.sum(F.col("shipment_total").cast("decimal(38,4)") * s).cast("decimal(38,4)").alias("value"),
-        F.sum(F.when(F.col("shipment_total").isNotNull(), s).otherwise(0)).alias("valued_rows"),
-    )
-
-
-def _net(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        deltas.groupBy(*keys)
-        .agg(*[F.sum(c).alias(c) for c in ("rows", "returns", "prepaid", "value", "valued_rows")])
-        .where(F.col("rows") > 0)
-    )
-
-
-def recent_activity_from_deltas(deltas: DataFrame) -> DataFrame:
-    """recent_activity's columns from the summed grain deltas."""
-    g = _net(deltas, ["customer_phone", "day", "company_id"])
-    return g.groupBy("customer_phone").agg(
-        F.max("day").alias("last_assigned_date"),
-        F.sum("rows").cast("long").alias("last_30_days_shipment"),
-        F.count_distinct("company_id").alias("last_30_days_company_count"),
-        F.when(F.sum("valued_rows") > 0, F.sum("value")).cast("decimal(28,4)").alias("last_30_days_value"),
-        F.sum("returns").cast("long").alias("last_30_days_is_return_shipment"),
-        F.sum("prepaid").cast("long").alias("last_30_days_prepaid_orders"),
-    )
-
-
-def daily_counts_from_deltas(deltas: DataFrame) -> DataFrame:
-    """daily_shipment_counts' columns from the summed grain deltas."""
-    g = _net(deltas, ["day", "customer_phone"])
-    return g.groupBy("day").agg(
-        F.sum("rows").cast("long").alias("shipments"),
-        F.sum("returns").cast("long").alias("returns"),
-        F.sum("prepaid").cast("long").alias("prepaid"),
-        F.count("customer_phone").alias("buyers"),
-        F.when(F.sum("valued_rows") > 0, F.sum("value")).cast("decimal(28,4)").alias("value"),
-    )
+def newest_versions(stream: DataFrame) -> DataFrame:
+    row = F.struct(*schemas.SHIPMENT_COLUMNS)
+    newest = stream.groupBy("shipment_id").agg(F.max_by(row, "updated_at").alias("r"))
+    return newest.select(*[F.col(f"r.{c}").alias(c) for c in schemas.SHIPMENT_COLUMNS])
 
 
-def _run(spark, stream: DataFrame, out_root: str, keys, where, grain_schema) -> BatchFolders:
-    folders = BatchFolders(spark, f"{out_root}/deltas")
-    changes = version_changes(stream)
+def _changed_shipments(spark: SparkSession, stream: DataFrame, out_root: str) -> DataFrame:
+    """Process all available versions; return every row that a micro-batch has written."""
+    folders = BatchFolders(spark, f"{out_root}/changed")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folders.write(_grain_delta(batch, keys, where).select(*grain_schema.fieldNames()), batch_id)
+        folders.write(batch, batch_id)
 
     query = (
-        changes.writeStream.outputMode("append")
+        newest_versions(stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_root}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return folders
+    return folders.read(schemas.SHIPMENTS)
 
 
-def streaming_recent_activity(spark: SparkSession, stream: DataFrame, out_root: str,
-                              cfg: RunConfig = RunConfig()) -> DataFrame:
+def streaming_recent_activity(
+    spark: SparkSession, stream: DataFrame, out_root: str, cfg: RunConfig = RunConfig()
+) -> DataFrame:
     """Process all available shipment versions, then return recent activity so far.
 
     Restarting with the same ``out_root`` resumes from the checkpoint.
     """
-    where = is_eligible(cfg) & in_recent(cfg)
-    folders = _run(spark, stream, out_root, ["customer_phone", "day", "company_id"], where, ACTIVITY_GRAIN)
-    return recent_activity_from_deltas(folders.read(ACTIVITY_GRAIN))
+    return recent_activity(_changed_shipments(spark, stream, out_root), cfg)
 
 
-def streaming_daily_shipment_counts(spark: SparkSession, stream: DataFrame, out_root: str,
-                                    cfg: RunConfig = RunConfig()) -> DataFrame:
+def streaming_daily_shipment_counts(spark: SparkSession, stream: DataFrame, out_root: str) -> DataFrame:
     """Process all available shipment versions, then return the daily series so far."""
-    where = is_eligible(cfg) & F.col("day").isNotNull()
-    folders = _run(spark, stream, out_root, ["day", "customer_phone"], where, DAILY_GRAIN)
-    return daily_counts_from_deltas(folders.read(DAILY_GRAIN))
+    return daily_shipment_counts(_changed_shipments(spark, stream, out_root))

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from kredo.config import RunConfig
 from kredo.operators import activity
 from kredo.operators.features import customer_features
@@ -51,11 +53,18 @@ def test_feature_cases(spark):
     assert all(r.updated_at == dt.datetime(2024, 8, 31, 5, 30) for r in rows)
 
 
-def test_feature_cases_distinct_count_strategy(spark):
-    df = shipments_df(spark, CASES)
-    by_set = customer_features(df, RunConfig(as_of=AS_OF)).collect()
-    by_count = customer_features(df, RunConfig(as_of=AS_OF, company_count_by_set=False)).collect()
-    assert sorted(map(tuple, by_set), key=str) == sorted(map(tuple, by_count), key=str)
+def test_dominant_buyer_with_many_companies(spark):
+    day = F.expr("timestamp_ntz'2024-08-20 10:00:00' - make_dt_interval(cast(id % 5 as int))")
+    ids = spark.range(20_000).select(
+        F.col("id").alias("shipment_id"), F.lit("hot").alias("customer_phone"), day.alias("assigned_date_time"),
+        (F.col("id") % 7_000).alias("company_id"), F.lit(1).cast("decimal(18,4)").alias("shipment_total"),
+        F.lit(0).alias("is_return"), F.lit(0).alias("cod"), F.lit(7).alias("shipment_status_id"), day.alias("updated_at"),
+    )
+    features = customer_features(ids, RunConfig(as_of=AS_OF))
+    row = features.first()
+    assert (row.last_30_days_shipment, row.last_30_days_company_count) == (20_000, 7_000)
+    assert row.last_30_days_recency == Decimal("12.00")
+    assert "collect_set(company_id" not in features._jdf.queryExecution().toString()
 
 
 def test_rated_cases(spark):
