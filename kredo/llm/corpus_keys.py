@@ -40,6 +40,16 @@ def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes first, then their second ones and so on: the many zero bytes of small
+    values come together, and a shuffle's compression removes them."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+
+
 def distinct(keys: np.ndarray, numbers: np.ndarray, reduce: str) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys without repeats, each with its smallest or total number."""
     if not len(keys):
@@ -55,8 +65,16 @@ def slices(block: int, kind: str, reduce: str, keys: np.ndarray, numbers: np.nda
     step = (1 << 64) // count + 1
     cuts = np.searchsorted(keys, np.array([i * step for i in range(1, count)], np.uint64))
     edges = [0, *cuts.tolist(), len(keys)]
+    # Sorted keys are sent as steps from one to the next, which are smaller.
     return [
-        {"block": block, "kind": kind, "reduce": reduce, "slice": i, "keys": keys[a:b].tobytes(), "numbers": numbers[a:b].tobytes()}
+        {
+            "block": block,
+            "kind": kind,
+            "reduce": reduce,
+            "slice": i,
+            "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+            "numbers": packed(numbers[a:b]),
+        }
         for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
         if b > a
     ]
@@ -71,10 +89,10 @@ def key_table(rows: Iterable[dict]) -> pa.Table:
 def _answer(table: pa.Table) -> pa.Table:
     """The owner of one key range: every block's keys with the number that holds for the whole corpus."""
     reduce = table["reduce"][0].as_py()
-    parts = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    numbers = np.concatenate([np.frombuffer(x, np.int64) for x in table["numbers"].to_pylist()])
+    parts = [np.cumsum(unpacked(x, np.uint64)) for x in table["keys"].to_pylist()]
+    numbers = np.concatenate([unpacked(x) for x in table["numbers"].to_pylist()])
     known, over_all = distinct(np.concatenate(parts), numbers, reduce)
-    answers = pa.array([over_all[np.searchsorted(known, part)].tobytes() for part in parts], pa.binary())
+    answers = pa.array([packed(over_all[np.searchsorted(known, part)]) for part in parts], pa.binary())
     size = int(np.count_nonzero(over_all > 0)).to_bytes(8, "big")
     found = table.select(["block", "kind", "slice"]).append_column("answer", answers)
     whole = {"block": [SIZES], "kind": [table["kind"][0]], "slice": [table["slice"][0]], "answer": [size]}
@@ -90,4 +108,4 @@ def answers_of(table: pa.Table, kind: str) -> np.ndarray:
     """A block's answers of one kind, in the order of its sorted distinct keys."""
     columns = (table[c].to_pylist() for c in ("kind", "slice", "answer"))
     parts = sorted((place, answer) for k, place, answer in zip(*columns, strict=True) if k == kind)
-    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for _, x in parts)])
+    return np.concatenate([np.zeros(0, np.int64), *(unpacked(x) for _, x in parts)])
