@@ -122,9 +122,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         context = before - np.where(first, 1, np.concatenate([[1], own[:-1]]))
         pair, single = pair - pairs, single - own
         share = np.where(pair > 0, 1 + np.round(STEPS * np.log2(np.maximum(context, 1) / np.maximum(pair, 1))), 0).astype(np.int64)
-        cells = np.stack([_level(context), share, _level(single, STEPS)], 1)[block.learned]
-        found, n = np.unique(cells, axis=0, return_counts=True)
-        return pa.table([*(pa.array(c, pa.int32()) for c in found.T), pa.array(n, pa.int64())], ["bucket", "pair", "single", "n"])
+        # Levels are below 2**10, so one number holds a cell.
+        cells = (_level(context) << 20 | share << 10 | _level(single, STEPS))[block.learned]
+        found, n = np.unique(cells, return_counts=True)
+        levels = [pa.array((found >> shift & 1023).astype(np.int32)) for shift in (20, 10, 0)]
+        return pa.table([*levels, pa.array(n, pa.int64())], ["bucket", "pair", "single", "n"])
 
     def learn(cells: pa.Table) -> pa.Table:
         """The model's weights and sizes, once for each block. The corpus comes as a bounded number of cells."""
