@@ -23,7 +23,7 @@ from kredo.plans import shipment_tables
 from kredo.plans.daily_run import RatingStore, run_day
 from kredo.session import cut_lineage, scratch_path
 from kredo.sources import drops, text
-from kredo.sources.snapshots import SnapshotTable
+from kredo.sources.snapshots import SnapshotTable, is_folder
 from kredo.sources.tables import read_drops, read_history, read_shipments, table_path
 from kredo.streaming import drop_ingest as s_drops
 from kredo.streaming import latest_rating as s_latest
@@ -458,25 +458,31 @@ def log_rerun_days(spark, tables_dir):
 
 # -- streaming ---------------------------------------------------------------
 
+def _stream_source(spark, tables_dir, name) -> tuple[str, str]:
+    """Folder and file pattern of a table: its own folder of part files, or the one file that it is."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def streaming_recent_activity(spark, tables_dir, as_of=None, out_root=None, files_per_batch=None):
     """Stream the shipment report in and return recent activity once all has arrived."""
-    stream = s_ship.read_shipment_stream(spark, table_path(tables_dir, "shipments"), files_per_batch=files_per_batch)
+    stream = s_ship.read_shipment_stream(spark, *_stream_source(spark, tables_dir, "shipments"), files_per_batch)
     return s_ship.streaming_recent_activity(spark, stream, out_root or scratch_path(spark, "stream-activity"), _cfg(as_of))
 
 
 def streaming_daily_shipment_counts(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream the shipment report in and return the daily series once all has arrived."""
-    stream = s_ship.read_shipment_stream(spark, table_path(tables_dir, "shipments"), files_per_batch=files_per_batch)
+    stream = s_ship.read_shipment_stream(spark, *_stream_source(spark, tables_dir, "shipments"), files_per_batch)
     return s_ship.streaming_daily_shipment_counts(spark, stream, out_root or scratch_path(spark, "stream-daily"))
 
 
 def streaming_drop_ingest(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream landed lines in; return the valid rows once all have arrived."""
-    stream = s_drops.read_drop_stream(spark, table_path(tables_dir, "shipment_drops"), files_per_batch=files_per_batch)
+    stream = s_drops.read_drop_stream(spark, *_stream_source(spark, tables_dir, "shipment_drops"), files_per_batch)
     return s_drops.streaming_drop_ingest(spark, stream, out_root or scratch_path(spark, "stream-drops"))["valid"]
 
 
 def streaming_latest_rating(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream the rating log in; return each buyer's latest row once all has arrived."""
-    stream = s_latest.read_log_stream(spark, table_path(tables_dir, "rating_log"), files_per_batch=files_per_batch)
+    stream = s_latest.read_log_stream(spark, *_stream_source(spark, tables_dir, "rating_log"), files_per_batch)
     return s_latest.streaming_latest_rating(spark, stream, out_root or scratch_path(spark, "stream-latest"))

@@ -73,6 +73,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FileSystem(spark, path).exists(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs = _FileSystem(spark, path)
+    return bool(fs._fs.getFileStatus(fs._Path(path)).isDirectory())
+
+
 class SnapshotTable:
     """One versioned table under ``<root>/<name>``."""
 
