@@ -26,7 +26,7 @@ from kredo.llm.text import MAX_REMEMBERED, mixed, utf8
 WINDOW = 13
 SHORTEST = 8
 #: Words of benchmark text that a pass over the documents looks for; a larger benchmark takes more passes.
-WORDS_A_PASS = 2_000_000
+WORDS_A_PASS = 500_000
 
 UNITS = set(b"kg g mg km m cm mm l ml s min h hours minutes seconds days weeks years miles feet inches pounds dollars euros cents percent %".split())
 PLACEHOLDERS = {kind: np.uint64(hash_) for kind, hash_ in (("number", 0x6E756D62), ("name", 0x6E616D65), ("unit", 0x756E6974))}

@@ -128,6 +128,7 @@ def scan(text: bytes, notices: ahocorasick.Automaton) -> dict:
     words = text.translate(SEPARATE).split()
     joined = b" %s " % b" ".join(words)
     starts, base, labels, restrictions, tagged = [], set(), set(), [0.0], False
+    at = word = 0
     for end, (length, label, counted) in notices.iter(joined.decode("latin-1")):
         if label is None:
             tagged = True
@@ -135,7 +136,10 @@ def scan(text: bytes, notices: ahocorasick.Automaton) -> dict:
         labels.add(label)
         restrictions.append(RESTRICTION[label])
         if counted:
-            starts.append(joined.count(b" ", 0, end - length))
+            # No base phrase lies inside another, so they start in the order that they end in.
+            word += joined.count(b" ", at, end - length)
+            at = end - length
+            starts.append(word)
             base.add(label)
     for expression in TAGGED.findall(text) if tagged else ():
         if found := evaluate(expression.decode()):

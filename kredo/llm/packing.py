@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 END_ID = 1
 #: Pieces that wait for a fitting window before a task starts to fill windows.
 POOL = 4096
+#: Stands for the id after the last rank, wherever a text has it.
+SPECIAL = "<|endoftext|>"
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -35,7 +37,7 @@ def encoding(path: str) -> tiktoken.Encoding:
     """A byte-level BPE from a file with one base64 token and its rank in each line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def fill(lengths: Iterable[int], room: int) -> list[int]:
@@ -120,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         packer = Packer(window, TaskContext.get().partitionId() << 40, with_ids)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py() or "", disallowed_special=())
+                ids = encode(text.as_py() or "", allowed_special="all")
                 packer.add(doc_id, np.append(ids, END_ID).astype("<u4"))
                 if len(packer.rows) >= 1000:
                     yield packer.taken()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,12 +18,14 @@ from kredo.llm.text import MAX_REMEMBERED, utf8
 
 #: Kinds with a pattern, in the order that spans with equal starts are listed in.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),  # the name before it is read backwards
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 KINDS = [*PATTERNS, "secret"]
+#: Characters of a mail address before its @.
+NAME = string.ascii_letters + string.digits + "._%+-"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word without quotes and punctuation around it.
 INNER = re.compile(r"\w(.*\w)?")
@@ -113,7 +116,19 @@ def holds(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
     digits = re.sub("[^0-9]", "", found)
-    return kind == "email" or (14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15)
+    return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of mail addresses. A name starts after the @ before it or the address before it, so each character is
+    looked at once, however long a text's words are."""
+    upto = 0
+    for domain in PATTERNS["email"].finditer(text):
+        at = domain.start()
+        before = text[max(upto, text.rfind("@", upto, at) + 1) : at]
+        if name := len(before) - len(before.rstrip(NAME)):
+            upto = domain.end()
+            yield at - name, upto
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -121,7 +136,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     spans = []
     has_digit = re.search("[0-9]", text)
     for k, (kind, pattern) in enumerate(PATTERNS.items()):
-        if "@" in text if kind == "email" else has_digit and (kind != "phone" or "+" in text):
+        if kind == "email":
+            spans += [(start, k, end) for start, end in emails(text)]
+        elif has_digit and (kind != "phone" or "+" in text):
             spans += [(m.start(), k, m.end()) for m in pattern.finditer(text) if holds(kind, m[0])]
     return sorted(spans)
 

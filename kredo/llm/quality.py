@@ -118,13 +118,15 @@ def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> Classifier | None:
     """Learn quality from labelled documents; None if either class has no labelled text.
 
-    At most ``rows_per_class`` labels of each class are used, chosen by a hash of their doc_id. A quarter of them is
+    At most ``rows_per_class`` labels of each class are used, chosen by a hash of their doc_id, with
+    one text for each id. A quarter of them is
     kept from the regression and calibrates it. Both classes weigh the same.
     """
     usable = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     chosen = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for q in (0, 1)]
     labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    found = labelled.select("quality", "text").mapInArrow(_sparse, "quality int, buckets binary, shares binary").toArrow().to_pylist()
+    one_each = labelled.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    found = one_each.select("quality", "text").mapInArrow(_sparse, "quality int, buckets binary, shares binary").toArrow().to_pylist()
     found.sort(key=lambda r: (r["quality"], r["buckets"], r["shares"]))
     design = [(np.frombuffer(r["buckets"], np.uint32), np.frombuffer(r["shares"], np.float32)) for r in found]
     good = np.array([r["quality"] for r in found], float)
