@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kredo import schemas
 from kredo.config import RunConfig, ScoreConfig
 from kredo.operators import activity, approx, features as feat, history as hist, log_analytics as logs
-from kredo.operators import quality, reports, scoring, series, shipments as ship
+from kredo.operators import outcomes, quality, reports, scoring, series, shipments as ship
 from kredo.plans import backfill as bf
 from kredo.plans import shipment_tables
 from kredo.plans.daily_run import RatingStore, run_day
@@ -252,6 +252,24 @@ def ratings_text_export(spark, tables_dir, as_of=None, out_dir=None):
     return text.read_delimited(spark, out, schemas.RATINGS)
 
 
+# -- what ratings mean afterwards --------------------------------------------
+
+def company_buyer_quality(spark, tables_dir, as_of=None):
+    return outcomes.company_buyer_quality(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def rating_outcome_check(spark, tables_dir, day=dt.date(2024, 7, 31)):
+    return outcomes.rating_outcome_check(shipments(spark, tables_dir), day)
+
+
+def rating_restatement(spark, tables_dir, day=dt.date(2024, 7, 31)):
+    return outcomes.rating_restatement(shipments(spark, tables_dir), day)
+
+
+def split_buyer_exposure(spark, tables_dir, as_of=None):
+    return outcomes.split_buyer_exposure(shipments(spark, tables_dir), _cfg(as_of))
+
+
 # -- history and log ---------------------------------------------------------
 
 def _scored(spark, tables_dir, cfg: RunConfig, cut: bool = False) -> DataFrame:
@@ -336,6 +354,21 @@ def daily_rating_run(spark, tables_dir, as_of=None, run_ts=None, store_root=None
     return result.history
 
 
+def first_rating_run(spark, tables_dir, as_of=None, run_ts=None, store_root=None):
+    """Run the first day, without a history or a log; return the new history and leave both in the store."""
+    store = _store(spark, store_root, "first-run")
+    return run_day(spark, shipments(spark, tables_dir), store, _cfg(as_of, run_ts), ScoreConfig(), None, None).history
+
+
+def landed_files_rating_run(spark, tables_dir, as_of=dt.date(2024, 9, 6), load_ts=shipment_tables.DEFAULT_LOAD_TS, store_root=None):
+    """Ingest landed files, merge them into the shipments, and run the day on the merged table; return the new history."""
+    root = store_root or scratch_path(spark, "landed-run")
+    valid = shipment_drop_ingest(spark, tables_dir)
+    merged = shipment_tables.publish_merge(spark, shipments(spark, tables_dir), valid, root, load_ts)
+    before = rating_history_table(spark, tables_dir), rating_log_table(spark, tables_dir)
+    return run_day(spark, merged, RatingStore(spark, root), _cfg(as_of), ScoreConfig(), *before).history
+
+
 def daily_run_rerun(spark, tables_dir, as_of=None, run_ts=None, store_root=None):
     """Run a day, then run it again on the same store; return the rerun's history."""
     store = _store(spark, store_root, "rerun")
