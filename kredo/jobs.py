@@ -309,19 +309,29 @@ def history_upsert(spark, tables_dir, as_of=None, store_root=None):
 
 
 def log_append(spark, tables_dir, as_of=None, store_root=None):
-    """Append today's batch to the log and file the result by stamp day."""
-    cfg = _cfg(as_of)
+    """Append today's batch to the log, filed by stamp day; nothing expires."""
     store = _store(spark, store_root, "log")
-    appended = hist.log_append(rating_log_table(spark, tables_dir), _batch(spark, tables_dir, cfg))
-    return store.read_log(store.publish_log(appended, cfg.as_of.isoformat()))
+    store.start_log(rating_log_table(spark, tables_dir))
+    store.append_log(_batch(spark, tables_dir, _cfg(as_of)), "appended")
+    return store.read_log()
 
 
 def log_retention(spark, tables_dir, as_of=None, store_root=None):
-    """Publish the log without stamp days before ``as_of - 15``."""
-    cfg = _cfg(as_of)
+    """Publish the log, filed by stamp day, without the days before ``as_of - 15``."""
     store = _store(spark, store_root, "log")
-    kept = hist.log_retention(rating_log_table(spark, tables_dir), cfg)
-    return store.read_log(store.publish_log(kept, cfg.as_of.isoformat()))
+    return store.append_log(hist.log_retention(rating_log_table(spark, tables_dir), _cfg(as_of)), "retained")
+
+
+def log_daily_changes(spark, tables_dir, as_of=None, store_root=None):
+    """Add today's batch to the stored log, let old days expire, and return just these changes.
+
+    A new store takes over the given log first; after that a run writes its own rows only.
+    """
+    cfg = _cfg(as_of)
+    store = _store(spark, store_root, "log-changes")
+    store.start_log(rating_log_table(spark, tables_dir))
+    before = store.read_log(cfg)
+    return hist.log_daily_changes(before, store.append_log(_batch(spark, tables_dir, cfg), cfg.as_of.isoformat()), cfg)
 
 
 def history_rebuild_from_log(spark, tables_dir, store_root=None):
@@ -408,11 +418,11 @@ def rating_histogram(spark, tables_dir, as_of=None):
 
 
 def transition_counts(spark, tables_dir, as_of=None):
-    return reports.transition_counts(rating_pairs(spark, tables_dir, as_of))
+    return reports.transition_counts(reports.bin_moves(rating_pairs(spark, tables_dir, as_of)))
 
 
 def transition_percent(spark, tables_dir, as_of=None):
-    return reports.transition_percent(rating_pairs(spark, tables_dir, as_of))
+    return reports.transition_percent(reports.bin_moves(rating_pairs(spark, tables_dir, as_of)))
 
 
 def missing_ratings(spark, tables_dir, as_of=None):
@@ -420,7 +430,7 @@ def missing_ratings(spark, tables_dir, as_of=None):
 
 
 def rating_swings(spark, tables_dir, as_of=None):
-    return reports.rating_swings(rating_pairs(spark, tables_dir, as_of))
+    return reports.rating_swings(reports.bin_moves(rating_pairs(spark, tables_dir, as_of)))
 
 
 def rating_category_counts(spark, tables_dir, as_of=None):

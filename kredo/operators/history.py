@@ -54,14 +54,24 @@ def log_day() -> F.Column:
     return F.to_date("updated_at")
 
 
-def log_retention(log: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Rows stamped on or after ``as_of - 15``; rows without a stamp stay.
+def _expired(cfg: RunConfig) -> F.Column:
+    """Whether a row is stamped before ``as_of - 15``; NULL without a stamp.
 
-    Written as a comparison of the stamp itself with the cutoff day's
-    midnight, which Parquet can use to skip row groups.
+    Compares the stamp itself with the cutoff day's midnight, which Parquet can use to skip row groups.
     """
-    cutoff = F.lit(dt.datetime.combine(cfg.log_cutoff, dt.time())).cast("timestamp_ntz")
-    return log.where(F.col("updated_at").isNull() | (F.col("updated_at") >= cutoff))
+    return F.col("updated_at") < F.lit(dt.datetime.combine(cfg.log_cutoff, dt.time())).cast("timestamp_ntz")
+
+
+def log_retention(log: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Rows stamped on or after ``as_of - 15``; rows without a stamp stay."""
+    return log.where(F.col("updated_at").isNull() | ~_expired(cfg))
+
+
+def log_daily_changes(log: DataFrame, batch: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """What a run changes in the log: today's rows as 'insert', expired ones as 'delete', as bags."""
+    columns = schemas.HISTORY_COLUMNS
+    added = batch.select(F.lit("insert").alias("change"), *columns)
+    return added.unionByName(log.where(_expired(cfg)).select(F.lit("delete").alias("change"), *columns))
 
 
 def newest_row_per_buyer(log: DataFrame) -> DataFrame:

@@ -69,22 +69,27 @@ def _cells(spark: SparkSession) -> DataFrame:
     )
 
 
-def transition_counts(pairs: DataFrame) -> DataFrame:
-    """Buyers per (current bin, previous bin) over all 36 cells; NULL bins dropped."""
-    spark = pairs.sparkSession
-    counts = (
-        pairs.where(F.col("previous_bin").isNotNull() & F.col("current_bin").isNotNull())
-        .groupBy("current_bin", "previous_bin")
-        .agg(F.count("*").alias("customers"))
+def bin_moves(pairs: DataFrame) -> DataFrame:
+    """Pairs by current and previous bin, and how many of them moved by three points or more (exactly three counts).
+
+    These few rows are all that the reports on rating changes need of the join behind ``pairs``.
+    """
+    delta = F.round(F.col("previous_rating"), 9) - F.round(F.col("current_rating"), 9)
+    return pairs.groupBy("current_bin", "previous_bin").agg(
+        F.count("*").alias("customers"), F.count_if(F.abs(delta) >= 3.0).alias("swings")
     )
-    return F.broadcast(_cells(spark)).join(counts, ["current_bin", "previous_bin"], "left").select(
+
+
+def transition_counts(moves: DataFrame) -> DataFrame:
+    """Buyers per (current bin, previous bin) over all 36 cells; NULL bins dropped."""
+    return F.broadcast(_cells(moves.sparkSession)).join(moves, ["current_bin", "previous_bin"], "left").select(
         "current_bin", "previous_bin", F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers")
     )
 
 
-def transition_percent(pairs: DataFrame) -> DataFrame:
+def transition_percent(moves: DataFrame) -> DataFrame:
     """The transition matrix as percentages of all kept pairs (grand total)."""
-    counts = transition_counts(pairs)
+    counts = transition_counts(moves)
     return counts.select(
         "current_bin", "previous_bin", percent_half_even(F.col("customers"), F.sum("customers").over(_all_rows())).alias("percent")
     )
@@ -95,11 +100,9 @@ def missing_ratings(history: DataFrame) -> DataFrame:
     return history.agg(F.count_if(F.col("customer_rating").isNull()).alias("missing"))
 
 
-def rating_swings(pairs: DataFrame) -> DataFrame:
-    """Pairs whose rating moved by three points or more (exactly three counts)."""
-    delta = F.round(F.col("previous_rating"), 9) - F.round(F.col("current_rating"), 9)
-    both = F.col("previous_rating").isNotNull() & F.col("current_rating").isNotNull()
-    return pairs.agg(F.count_if(both & ((delta >= 3.0) | (delta <= -3.0))).alias("swings"))
+def rating_swings(moves: DataFrame) -> DataFrame:
+    """Pairs whose rating moved by three points or more."""
+    return moves.agg(F.coalesce(F.sum("swings"), F.lit(0)).cast("long").alias("swings"))
 
 
 def rating_category_counts(history: DataFrame) -> DataFrame:
@@ -270,6 +273,11 @@ FROM ({HISTORY_SURVIVORS_SQL})
 
 LOG_APPEND_SQL = f"(SELECT * FROM rating_log) UNION ALL ({TODAY_BATCH_SQL})"
 
+LOG_DAILY_CHANGES_SQL = f"""
+SELECT 'insert' AS change, * FROM ({TODAY_BATCH_SQL})
+UNION ALL SELECT 'delete', * FROM rating_log WHERE CAST(updated_at AS DATE) < DATE '2024-08-16'
+"""
+
 LIMIT_TIER_COUNTS_SQL = f"""
 WITH t AS (SELECT * FROM (VALUES (1, 1000e0), (2, 1000e0), (3, 1000e0), (4, 2000e0), (5, 2000e0)) v(tier, cap)),
 r AS (

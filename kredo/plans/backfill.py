@@ -69,10 +69,9 @@ def rating_backfill(
         progress.set(day.isoformat())
     if result is None:
         last_history = store.history.latest()
-        last_log = store.log.newest()
         if last_history is None:
             return None
         return DayResult(
-            last_day.isoformat(), store.read_history(last_history), store.read_log(last_log), None, None, {}
+            last_day.isoformat(), store.read_history(last_history), store.read_log(cfg), None, None, {}
         )
     return result

@@ -12,9 +12,10 @@ Order of work for one run date ``as_of``:
 4. Publish the new history (survivors plus today's batch) as a new
    snapshot; the old one stays readable until the new one is complete.
 5. Publish the six report tables.
-6. Publish the new log: newest complete log plus the batch, minus rows
-   stamped before ``as_of - 15``, filed by stamp day.  This comes last and
-   completes the attempt, so the log never holds an unfinished one.
+6. Add the batch to the log as a segment of its own, filed by stamp day.
+   Rows stamped before ``as_of - 15`` expire with it: readers leave them
+   out, and no retained row is written again.  This comes last and completes
+   the attempt, so the log never holds an unfinished one.
 
 A rerun of the same day after any stop (before, during or after
 publishing) therefore starts again from the same base history and yields
@@ -24,8 +25,11 @@ appends the day's batch to it again, and the repeat stays visible.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,7 @@ from kredo.operators import history as hist
 from kredo.operators import reports
 from kredo.operators.features import customer_features
 from kredo.operators.scoring import ratings_from_features
-from kredo.sources.snapshots import SEED_TAG, SnapshotTable, Version
+from kredo.sources.snapshots import SEED_TAG, SegmentTable, SnapshotTable, Version
 from kredo.sources.tables import conform
 
 REPORT_NAMES = (
@@ -48,6 +52,8 @@ REPORT_NAMES = (
     "missing_ratings",
     "rating_swings",
 )
+#: A log row with the stamp day that it is filed under.
+FILED = T.StructType([*schemas.HISTORY.fields, T.StructField("log_day", T.DateType())])
 
 
 class RatingStore:
@@ -59,7 +65,8 @@ class RatingStore:
         self.features = SnapshotTable(spark, self.root, "features")
         self.ratings = SnapshotTable(spark, self.root, "ratings")
         self.history = SnapshotTable(spark, self.root, "history")
-        self.log = SnapshotTable(spark, self.root, "log")
+        self.bin_moves = SnapshotTable(spark, self.root, "bin_moves")
+        self.log = SegmentTable(spark, self.root, "log")
 
     def report(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/reports", name)
@@ -67,20 +74,33 @@ class RatingStore:
     def read_history(self, version: Version) -> DataFrame:
         return self.history.read(version, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
 
-    def read_log(self, version: Version, since=None) -> DataFrame:
-        """A log snapshot; with ``since``, only stamp days from then on (and unstamped rows).
+    def read_log(self, cfg: RunConfig = RunConfig()) -> DataFrame:
+        """The log as it stands: all complete segments, without the days that had expired when a later one was added.
 
-        The day is the partition column, so expired days are not even listed.
+        Segment and day are partition columns, so files of expired days are not opened.  Segments whose tag is no run
+        day let nothing expire.
         """
-        filed = T.StructType(schemas.HISTORY.fields + [T.StructField("log_day", T.DateType())])
-        log = self.log.read(version, filed)
-        if since is not None:
-            log = log.where(F.col("log_day").isNull() | (F.col("log_day") >= F.lit(since)))
-        return log.select(*schemas.HISTORY_COLUMNS)
-
-    def publish_log(self, log: DataFrame, tag: str) -> Version:
-        filed = log.select(*schemas.HISTORY_COLUMNS).withColumn("log_day", hist.log_day())
-        return self.log.publish(filed, tag, partition_by=["log_day"])
+        live: dict[dt.date | None, list[str]] = {}
+        cutoff = None
+        for version in reversed(self.log.versions()):
+            if version.day:
+                cutoff = max(cutoff or dt.date.min, cfg.for_day(version.day).log_cutoff)
+            live.setdefault(cutoff, []).append(version.name)
+        if not live:
+            return self.spark.createDataFrame([], schemas.HISTORY)
+        day = F.col("log_day")
+        kept = [F.col("segment").isin(names) & (day.isNull() | (day >= F.lit(since)) if since else F.lit(True)) for since, names in live.items()]
+        return self.log.read_all(FILED).where(reduce(or_, kept)).select(*schemas.HISTORY_COLUMNS)
+
+    def append_log(self, rows: DataFrame, tag: str) -> DataFrame:
+        """Add rows to the log as one segment, and return them from there."""
+        filed = rows.select(*schemas.HISTORY_COLUMNS).withColumn("log_day", hist.log_day())
+        return self.log.read(self.log.publish(filed, tag, partition_by=["log_day"]), FILED).select(*schemas.HISTORY_COLUMNS)
+
+    def start_log(self, seed: DataFrame | None) -> None:
+        """Take over a log kept elsewhere as the first segment, unless this one has begun."""
+        if seed is not None and not self.log.versions():
+            self.append_log(conform(seed, schemas.HISTORY), SEED_TAG)
 
     def base_history(self, before, seed: DataFrame | None) -> DataFrame:
         """Newest complete history produced before ``before``.
@@ -95,15 +115,6 @@ class RatingStore:
             return conform(seed, schemas.HISTORY)
         return self.read_history(self.history.publish(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
 
-    def base_log(self, seed: DataFrame | None, since=None) -> DataFrame:
-        """Newest complete log; on a first run the seed log, or a new empty log."""
-        version = self.log.newest()
-        if version is not None:
-            return self.read_log(version, since)
-        if seed is not None:
-            return conform(seed, schemas.HISTORY)
-        return self.read_log(self.publish_log(self.spark.createDataFrame([], schemas.HISTORY), SEED_TAG))
-
 
 @dataclass
 class DayResult:
@@ -134,17 +145,17 @@ def run_day(
 
     base = store.base_history(cfg.as_of, seed_history)
     previous = hist.previous_snapshot(base)
-    log_base = store.base_log(seed_log, since=cfg.log_cutoff)
 
     history = store.read_history(store.history.publish(hist.history_upsert(base, batch), tag))
-    pairs = hist.rating_pairs(previous, history)
+    moves = store.bin_moves.publish(reports.bin_moves(hist.rating_pairs(previous, history)).coalesce(1), tag)
+    moves = store.bin_moves.read(moves, schemas.BIN_MOVES)
     tables = {
         "customer_counts": reports.customer_counts(features, history),
         "rating_histogram": reports.rating_histogram(history),
-        "transition_counts": reports.transition_counts(pairs),
-        "transition_percent": reports.transition_percent(pairs),
+        "transition_counts": reports.transition_counts(moves),
+        "transition_percent": reports.transition_percent(moves),
         "missing_ratings": reports.missing_ratings(history),
-        "rating_swings": reports.rating_swings(pairs),
+        "rating_swings": reports.rating_swings(moves),
     }
     names = list(tables)
     targets = [store.report(name) for name in names]
@@ -152,8 +163,9 @@ def run_day(
         (lambda t=t, df=tables[n]: t.publish(df.coalesce(1), tag)) for t, n in zip(targets, names)
     ])
     published = {n: t.read(v) for n, t, v in zip(names, targets, versions)}
-    log = store.read_log(store.publish_log(hist.log_retention(hist.log_append(log_base, batch), cfg), tag))
-    return DayResult(tag, history, log, ratings, previous, published)
+    store.start_log(seed_log)
+    store.append_log(batch, tag)
+    return DayResult(tag, history, store.read_log(cfg), ratings, previous, published)
 
 
 def _concurrently(*actions):

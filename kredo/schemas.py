@@ -130,6 +130,12 @@ PREVIOUS = T.StructType(
     [_BY_NAME["customer_phone"], _BY_NAME["customer_rating"], _BY_NAME["bins_rating"]]
 )
 
+# How many buyers moved between rating bins in a run.
+BIN_MOVES = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("current_bin", "previous_bin")]
+    + [T.StructField(name, T.LongType()) for name in ("customers", "swings")]
+)
+
 # Right-closed one-point rating bins, lowest first.
 BIN_LABELS = ["(-1, 0]", "(0, 1]", "(1, 2]", "(2, 3]", "(3, 4]", "(4, 5]"]
 CATEGORIES = ["Good", "Fine", "Bad"]

@@ -2,8 +2,7 @@
 
 Plain Parquet has no UPDATE, DELETE or MERGE, and overwriting a path that a
 plan is still reading destroys the data.  So every table the jobs maintain
-(features, scored ratings, latest ratings, rating log, reports, current
-shipments) is published as a new, immutable version folder::
+(features, scored ratings, latest ratings, reports, current shipments) is published as a new, immutable version folder::
 
     <root>/<table>/v00000003_2024-08-31/part-*.parquet, _SUCCESS
 
@@ -13,6 +12,8 @@ the previous version readable and the torn folder ignored.  The tag after
 the version number records the run date that produced it.  One writer per
 table is assumed.  Folders are listed through the Hadoop FileSystem API, so
 the same code works on a local disk, HDFS or an object store.
+
+The rating log is a ``SegmentTable``: there a version holds only what it adds.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _NAME = re.compile(r"^v(\d{8})_(.+)$")
 SEED_TAG = "0000-00-00"
@@ -33,6 +35,10 @@ class Version:
     tag: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return f"v{self.number:08d}_{self.tag}"
+
     @property
     def day(self) -> dt.date | None:
         try:
@@ -81,6 +87,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 class SnapshotTable:
     """One versioned table under ``<root>/<name>``."""
 
+    #: What a version's folder name starts with.
+    prefix = ""
+
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
@@ -89,8 +98,8 @@ class SnapshotTable:
     def _all(self) -> list[Version]:
         out = []
         for child in self._fs.children(self.path):
-            m = _NAME.match(child)
-            if m:
+            m = _NAME.match(child.removeprefix(self.prefix))
+            if m and child.startswith(self.prefix):
                 out.append(Version(int(m.group(1)), m.group(2), f"{self.path}/{child}"))
         return sorted(out, key=lambda v: v.number)
 
@@ -116,7 +125,7 @@ class SnapshotTable:
         """Write ``df`` as the next version; it becomes visible only when complete."""
         existing = self._all()
         number = existing[-1].number + 1 if existing else 1
-        version = Version(number, tag, f"{self.path}/v{number:08d}_{tag}")
+        version = Version(number, tag, f"{self.path}/{self.prefix}v{number:08d}_{tag}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -130,6 +139,19 @@ class SnapshotTable:
         return reader.parquet(version.path)
 
 
+class SegmentTable(SnapshotTable):
+    """A table that only grows: each version adds rows, and those of earlier versions stay where they are.
+
+    A version's name is the partition column ``segment``, so that one scan reads all of them.
+    """
+
+    prefix = "segment="
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """Rows of all segments, also of incomplete ones: filter ``segment`` by the names of ``versions()``."""
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("segment", T.StringType())])).parquet(self.path)
+
+
 class Marker:
     """Small named marker files, e.g. the last completed day of a backfill."""
 

@@ -4,35 +4,17 @@ import datetime as dt
 
 import pytest
 
-from kredo import schemas
 from kredo.config import RunConfig
 from kredo.operators import history as hist
 from kredo.operators import reports
 from kredo.functions.columns import rating_bin, rating_category
-from pyspark.sql import functions as F
+from tests.helpers import rating_rows
 
 AS_OF = dt.date(2024, 8, 31)
 OLD = dt.datetime(2024, 8, 20, 5, 30)
 NEW = dt.datetime(2024, 8, 31, 5, 30)
 
 
-def rating_rows(spark, items):
-    """(phone, rating, stamp) -> 34-column rows with labels derived from the rating."""
-    base = spark.createDataFrame(items, "customer_phone string, customer_rating double, updated_at timestamp_ntz")
-    filled = base.select(
-        *[
-            F.col(c) if c in ("customer_phone", "customer_rating", "updated_at")
-            else (rating_bin(F.col("customer_rating")) if c == "bins_rating"
-                  else rating_category(F.col("customer_rating")) if c == "rating_category"
-                  else F.lit(None).cast(schemas.HISTORY[c].dataType)).alias(c)
-            for c in schemas.HISTORY_COLUMNS
-        ]
-    )
-    return filled.withColumn("last_30_days_shipment", F.lit(1).cast("long")).withColumn(
-        "last_assigned_date", F.lit(AS_OF)
-    ).select(*schemas.HISTORY_COLUMNS)
-
-
 @pytest.fixture()
 def before(spark):
     return rating_rows(spark, [("P", 4.5, OLD), ("Q", 2.5, OLD), ("S", 0.0, OLD), ("T", None, OLD)])
@@ -70,20 +52,20 @@ def test_reports(before, batch):
     histo = reports.rating_histogram(after).orderBy("bin_upper").collect()
     assert [r["count"] for r in histo] == [0, 0, 1, 1, 2, 0]
     assert [r.percent for r in histo] == [0.0, 0.0, 25.0, 25.0, 50.0, 0.0]
-    pairs = hist.rating_pairs(hist.previous_snapshot(before), after)
-    cells = {(r.previous_bin, r.current_bin): r.customers for r in reports.transition_counts(pairs).collect()}
+    moves = reports.bin_moves(hist.rating_pairs(hist.previous_snapshot(before), after))
+    cells = {(r.previous_bin, r.current_bin): r.customers for r in reports.transition_counts(moves).collect()}
     assert len(cells) == 36 and sum(cells.values()) == 3
     assert cells[("(4, 5]", "(1, 2]")] == 1 and cells[("(2, 3]", "(2, 3]")] == 1 and cells[("(-1, 0]", "(3, 4]")] == 1
-    pct = {(r.previous_bin, r.current_bin): r.percent for r in reports.transition_percent(pairs).collect()}
+    pct = {(r.previous_bin, r.current_bin): r.percent for r in reports.transition_percent(moves).collect()}
     assert pct[("(4, 5]", "(1, 2]")] == 33.33 and sum(1 for v in pct.values() if v) == 3
     assert reports.missing_ratings(after).collect()[0].missing == 1
-    assert reports.rating_swings(pairs).collect()[0].swings == 2
+    assert reports.rating_swings(moves).collect()[0].swings == 2
 
 
 def test_transition_reports_on_first_run(spark, batch):
-    pairs = hist.rating_pairs(hist.previous_snapshot(None, spark), batch)
-    assert sum(r.customers for r in reports.transition_counts(pairs).collect()) == 0
-    assert all(r.percent == 0.0 for r in reports.transition_percent(pairs).collect())
+    moves = reports.bin_moves(hist.rating_pairs(hist.previous_snapshot(None, spark), batch))
+    assert sum(r.customers for r in reports.transition_counts(moves).collect()) == 0
+    assert all(r.percent == 0.0 for r in reports.transition_percent(moves).collect())
 
 
 def test_log_retention_boundaries(spark):

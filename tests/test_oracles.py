@@ -49,6 +49,7 @@ ORACLES = {
     "history_survivors": reports.HISTORY_SURVIVORS_SQL,
     "history_upsert": reports.CURRENT_HISTORY_SQL,
     "log_append": reports.LOG_APPEND_SQL,
+    "log_daily_changes": reports.LOG_DAILY_CHANGES_SQL,
     "daily_run_rerun": reports.CURRENT_HISTORY_SQL,
     "ratings_text_export": scoring.CUSTOMER_RATINGS_SQL,
     "daily_rating_run": reports.CURRENT_HISTORY_SQL,

@@ -23,7 +23,7 @@ ROWS = [
 DAY = dt.date(2024, 8, 31)
 
 
-@pytest.mark.parametrize("stop", ["report", "publish_log"])
+@pytest.mark.parametrize("stop", ["report", "append_log"])
 def test_log_holds_complete_attempts_only(spark, workdir, monkeypatch, stop):
     ships, store = shipments_df(spark, ROWS), RatingStore(spark, os.path.join(workdir, "store"))
 
