@@ -28,6 +28,8 @@ from kredo.llm.text import WordHashes, mixed, utf8
 
 #: Symbols hashed at a time, so that the arrays stay in a CPU's cache; a longer document is hashed alone.
 CHUNK = 1 << 17
+#: Runs of windows whose grams are compared at a time.
+RUNS = 1 << 10
 BASE = 0x9E3779B97F4A7C15
 NONE = np.zeros(0, np.uint64)
 NO_ID = np.iinfo(np.int64).max
@@ -81,7 +83,8 @@ class Chunk:
         up, self.down = powers(n + 1)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(joined * up[:n], out=self.sums[1:])
-        self.least = sliding_min(self.prints(np.s_[: n - rule.gram + 1], rule.gram), rule.length - rule.gram + 1)
+        self.every = self.prints(np.s_[: n - rule.gram + 1], rule.gram)
+        self.least = sliding_min(self.every, rule.length - rule.gram + 1)
         self.whole = np.ones(len(self.least), bool)
         for end in np.cumsum(self.sizes)[:-1]:
             self.whole[end - rule.length + 1 : end] = False
@@ -98,9 +101,18 @@ class Chunk:
         same = (self.least[1:] == self.least[:-1]) & self.whole[1:] & self.whole[:-1]
         first = np.flatnonzero(self.whole & ~np.concatenate(([False], same)))
         last = np.flatnonzero(self.whole & ~np.concatenate((same, [False])))
-        # One place serves at most this many windows; a longer run has several places with equal grams.
-        several = last - first >= self.rule.length - self.rule.gram + 1
-        return self.least[first], 1 + several
+        keys = self.least[first]
+        if self.rule.earlier_only:
+            return keys, np.ones(len(keys), np.int64)
+        # A string can repeat by overlapping itself: the gram's first place in a run of windows is then not its last.
+        inside = np.lib.stride_tricks.sliding_window_view(self.every, self.rule.length - self.rule.gram + 1)
+        places = np.ones(len(keys), np.int64)
+        for at in range(0, len(keys), RUNS):
+            part = np.s_[at : at + RUNS]
+            ahead = (inside[first[part]] == keys[part, None]).argmax(axis=1)
+            behind = (inside[last[part]] == keys[part, None])[:, ::-1].argmax(axis=1)
+            places[part] += first[part] + ahead < last[part] + inside.shape[1] - 1 - behind
+        return keys, places
 
     def covered(self, repeated: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each document, which of its symbols lie in a window that starts at one of ``repeated``."""

@@ -13,7 +13,7 @@ def corpus(seed):
     shared = [" ".join(draw.choices("abcdefgh", k=draw.randint(5, 40))) for _ in range(6)]
     rows = [(i, " ".join(draw.choice(shared) if draw.random() < 0.5 else " ".join(draw.choices("stuvwxyzéß", k=9)) for _ in range(draw.randint(0, 6)))) for i in range(60)]
     rows += [(100 + i, text) for i, text in rows[:8]]
-    return [*rows, (None, rows[3][1]), (7, rows[9][1]), (200, None), (201, ""), (202, "a" * 90), (203, "ab " * 40), (204, " \n\t ")]
+    return [*rows, (None, rows[3][1]), (7, rows[9][1]), (200, None), (201, ""), (202, "a" * 90), (203, "ab " * 40), (204, " \n\t "), (205, "i" * 31), (206, "jk" * 18), (207, "lmn" * 14)]
 
 
 def sha(data):
@@ -60,6 +60,17 @@ def test_bytes_match_brute_force(spark, seed):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("unit", ["i", "jk", "lmn", "opqr12345"])
+def test_strings_that_overlap_themselves(spark, unit):
+    """Made-up texts of a repeated unit, from one byte over the window length to one and a half times as long."""
+    size = 30
+    for n in (size + len(unit), size + 12, 45):
+        text = (unit * n)[:n]
+        docs = spark.createDataFrame([(1, text), (2, "Nothing here stands anywhere else in these texts.")], "doc_id long, text string")
+        found = {r.doc_id: r.n_removed for r in remove_repeated_bytes(docs, size, 11).collect()}
+        assert found == {1: n, 2: 0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, block int")
     assert remove_repeated_passages(docs).count() == remove_repeated_bytes(docs).count() == 0
