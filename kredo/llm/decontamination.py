@@ -1,5 +1,6 @@
-"""Find documents that contain benchmark items, also with their numbers and names changed.
+"""Find documents that contain benchmark items, word for word or with their numbers and names changed.
 
+Copies are found by the fingerprints of windows of words without case and punctuation, whatever the words are.
 Numbers, names and units become typed placeholders. What is left of a run of words is its template. Items and documents
 are compared by the fingerprints of template windows; where windows agree, the words behind the placeholders must map
 one to one, so that an item counts as reworked only if equal values were replaced by equal values.
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kredo.llm.repeated_windows import powers
 from kredo.llm.text import MAX_REMEMBERED, mixed, utf8
 
-#: Words in a window; a shorter item is compared whole if it has at least SHORTEST words.
+#: Words in a window; a shorter item is compared whole.
 WINDOW = 13
+#: Words that an item needs to be told by its template; a shorter one must be there word for word.
 SHORTEST = 8
 #: Words of benchmark text that a pass over the documents looks for; a larger benchmark takes more passes.
 WORDS_A_PASS = 500_000
@@ -32,22 +35,26 @@ UNITS = set(b"kg g mg km m cm mm l ml s min h hours minutes seconds days weeks y
 PLACEHOLDERS = {kind: np.uint64(hash_) for kind, hash_ in (("number", 0x6E756D62), ("name", 0x6E616D65), ("unit", 0x756E6974))}
 EDGES, SENTENCE_ENDS = b".,;:!?\"'()[]{}*#$%&|<>-", b".!?:"
 NUMBER = re.compile(rb"[0-9][0-9.,:/]*")
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: Low bits of a word's code.
 NUMERIC, UNIT, CAPITAL, ENDS = (np.uint64(1 << k) for k in range(4))
 FLAGS = np.uint64(15)
 
 
+def bare(word: bytes) -> bytes:
+    """The word without case and without punctuation around it."""
+    word = word.strip(EDGES) or word
+    return word.lower() if word.isascii() else word.decode(errors="surrogateescape").lower().encode(errors="surrogateescape")
+
+
 class Codes(dict):
     """A fingerprint of each word without case and punctuation, with what its spelling tells in the low bits."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MAX_REMEMBERED:
             self.clear()
-        bare = word.strip(EDGES) or word
-        plain = bare.lower()
-        flags = 4 if plain != bare and plain[1:] == bare[1:] else 0
+        spelled, plain = word.strip(EDGES) or word, bare(word)
+        flags = 4 if plain != spelled and plain[1:] == spelled[1:] else 0
         flags |= 8 if word[-1] in SENTENCE_ENDS else 0
         if not plain.isalpha():
             flags |= bool(NUMBER.fullmatch(plain))
@@ -56,85 +63,116 @@ class Codes(dict):
         found = self[word] = xxhash.xxh3_64_intdigest(plain) & ~15 | flags
         return found
 
-    def template(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Fingerprints of the words or their placeholders, and where placeholders stand."""
+    def template(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fingerprints of the words, the same with placeholders, and where placeholders stand."""
         codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         flags, before = codes & FLAGS, np.concatenate([[ENDS], codes[:-1] & FLAGS])
         number = flags & NUMERIC > 0
         unit = (flags & UNIT > 0) & (before & NUMERIC > 0)
         name = (flags & CAPITAL > 0) & (before & ENDS == 0)
-        out = codes & ~FLAGS
+        literal = codes & ~FLAGS
+        out = literal.copy()
         for kind, where in (("name", name), ("unit", unit), ("number", number)):
             out[where] = PLACEHOLDERS[kind]
-        return out, number | unit | name
+        return literal, out, number | unit | name
+
+
+class Sums:
+    """Running sums over words, from which the fingerprints of windows of any width follow."""
 
+    def __init__(self, values: np.ndarray):
+        up, self.down = powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mixed(values) * up[:-1], out=self.sums[1:])
 
-def window_prints(template: np.ndarray, width: int) -> np.ndarray:
-    """Fingerprints of each ``width`` words in a row."""
-    if len(template) < width:
-        return np.zeros(0, np.uint64)
-    values = mixed(template)
-    total = np.zeros(len(template) - width + 1, np.uint64)
-    for k in range(width):
-        total = total * BASE + values[k : k + len(total)]
-    return mixed(total + np.uint64(width))
+    def prints(self, width: int) -> np.ndarray:
+        """Fingerprints of each ``width`` words in a row."""
+        n = max(0, len(self.sums) - width)
+        return mixed((self.sums[width:] - self.sums[:n]) * self.down[:n] + np.uint64(width))
 
 
 @dataclass(frozen=True)
 class Items:
-    """Template windows of benchmark items, by fingerprint."""
+    """Windows of benchmark items, as they are and as templates, sorted by fingerprint."""
 
     widths: list[int]
     prints: np.ndarray
-    places: dict[int, list[tuple[int, int]]]
+    #: Item and first word of each window.
+    places: np.ndarray
     words: dict[int, list[bytes]]
+    #: Whether any fingerprint begins with these bits; most windows of a document need no further search.
+    begun: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Items:
-        codes, places, texts = Codes(), defaultdict(list), {}
+        codes, texts = Codes(), {}
         widths = set()
+        prints, places = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int32)]
+
+        def add(key: int, found: np.ndarray, starts: np.ndarray) -> None:
+            prints.append(found)
+            places.append(np.column_stack([np.full(len(starts), key, np.int32), starts.astype(np.int32)]))
+
         for key, (_, text) in enumerate(rows):
             words = text.encode().split()
-            if len(words) < SHORTEST:
+            if not words:
                 continue
             width = min(WINDOW, len(words))
             widths.add(width)
             texts[key] = words
-            template, slots = codes.template(words)
-            # A window that is mostly placeholders says nothing about its item.
-            telling = [2 * slots[at : at + width].sum() <= width for at in range(len(words) - width + 1)]
-            for at, found in enumerate(window_prints(template, width).tolist()):
-                if telling[at]:
-                    places[found].append((key, at))
-            if words[0][:1].isupper() and telling[0]:
+            literal, template, slots = codes.template(words)
+            add(key, *np.unique(Sums(literal).prints(width), return_index=True))
+            if len(words) < SHORTEST:
+                continue
+            # A template that is mostly placeholders says nothing about its item.
+            filled = np.convolve(slots, np.ones(width, np.int64), "valid")
+            # Without placeholders, the template is the window itself.
+            telling = np.flatnonzero((filled > 0) & (2 * filled <= width))
+            add(key, Sums(template).prints(width)[telling], telling)
+            if words[0][:1].isupper() and 2 * filled[0] <= width:
                 # Inside a document's sentence, the capital that starts the item looks like a name.
                 template[0] = PLACEHOLDERS["name"]
-                places[int(window_prints(template[:width], width)[0])].append((key, 0))
-        return cls(sorted(widths), np.array(sorted(places), np.uint64), dict(places), texts)
+                add(key, Sums(template[:width]).prints(width), np.zeros(1, np.int32))
+        found = np.concatenate(prints)
+        order = np.argsort(found, kind="stable")
+        begun = np.zeros(1 << (16 * len(found)).bit_length(), bool)
+        begun[found >> _shift(begun)] = True
+        return cls(sorted(widths), found[order], np.concatenate(places)[order], texts, begun)
+
+    def shared(self, prints: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Where one of ``prints`` is a window of an item, with the item and the window's first word there."""
+        at = np.flatnonzero(self.begun[prints >> _shift(self.begun)])
+        first, last = (np.searchsorted(self.prints, prints[at], side) for side in ("left", "right"))
+        for k in np.flatnonzero(first < last).tolist():
+            for key, start in self.places[first[k] : last[k]].tolist():
+                yield int(at[k]), key, start
+
+
+def _shift(begun: np.ndarray) -> np.uint64:
+    return np.uint64(65 - len(begun).bit_length())
 
 
 def consistent(item: list[bytes], found: list[bytes]) -> bool:
     """Whether equal words in one run stand for equal words in the other."""
-    pairs = {(a.strip(EDGES).lower(), b.strip(EDGES).lower()) for a, b in zip(item, found, strict=True)}
+    pairs = {(bare(a), bare(b)) for a, b in zip(item, found, strict=True)}
     return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
 def _matches(text: bytes, items: Items, codes: Codes) -> dict[int, tuple[int, int]]:
-    """Items found in a text: windows in common, and the first word of the first."""
+    """Items found in a text: how many of its windows they have too, and the first word of the first."""
     words = text.split()
-    found: dict[int, tuple[int, int]] = {}
-    if len(words) < SHORTEST or not len(items.prints):
-        return found
-    template, _ = codes.template(words)
+    if not words or not len(items.prints):
+        return {}
+    literal, template, slots = codes.template(words)
+    kinds = [(1, Sums(literal))] + ([(SHORTEST, Sums(template))] if slots.any() else [])
+    found: dict[int, set[int]] = defaultdict(set)
     for width in items.widths:
-        prints = window_prints(template, width)
-        place = np.minimum(np.searchsorted(items.prints, prints), len(items.prints) - 1)
-        for at in np.flatnonzero(items.prints[place] == prints).tolist():
-            for key, start in items.places[int(prints[at])]:
-                if consistent(items.words[key][start : start + width], words[at : at + width]):
-                    count, first = found.get(key, (0, at))
-                    found[key] = count + 1, min(first, at)
-    return found
+        for shortest, sums in kinds:
+            if shortest <= width <= len(words):
+                for at, key, start in items.shared(sums.prints(width)):
+                    if at not in found.get(key, ()) and consistent(items.words[key][start : start + width], words[at : at + width]):
+                        found[key].add(at)
+    return {key: (len(places), min(places)) for key, places in found.items()}
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -152,8 +190,9 @@ SCHEMA = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "n_wind
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, n_windows and first_word for every benchmark item that a document contains a window of.
 
-    Documents without benchmark text have no row. Items with fewer than eight words are too short to tell and are never
-    found; null texts on either side match nothing; repeated documents and items each give rows of their own.
+    Documents without benchmark text have no row. Items of up to thirteen words are found whole. With fewer than eight
+    they must be there word for word, so an item of a single word is found wherever that word stands. Null texts on
+    either side match nothing; repeated documents and items each give rows of their own.
     """
     found = docs.sparkSession.createDataFrame([], from_arrow_schema(SCHEMA))
     for rows in _passes(benchmark):
