@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kredo.llm.repeated_windows import powers
-from kredo.llm.text import MAX_REMEMBERED, mixed, utf8
+from kredo.llm.repeated_windows import Sums
+from kredo.llm.text import MAX_REMEMBERED, utf8
 
 #: Words in a window; a shorter item is compared whole.
 WINDOW = 13
@@ -77,20 +77,6 @@ class Codes(dict):
         return literal, out, number | unit | name
 
 
-class Sums:
-    """Running sums over words, from which the fingerprints of windows of any width follow."""
-
-    def __init__(self, values: np.ndarray):
-        up, self.down = powers(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(mixed(values) * up[:-1], out=self.sums[1:])
-
-    def prints(self, width: int) -> np.ndarray:
-        """Fingerprints of each ``width`` words in a row."""
-        n = max(0, len(self.sums) - width)
-        return mixed((self.sums[width:] - self.sums[:n]) * self.down[:n] + np.uint64(width))
-
-
 @dataclass(frozen=True)
 class Items:
     """Windows of benchmark items, as they are and as templates, sorted by fingerprint."""

@@ -49,6 +49,24 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+class Sums:
+    """Running sums over words, from which the fingerprints of windows of any width follow."""
+
+    def __init__(self, values: np.ndarray):
+        up, self.down = powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mixed(values) * up[:-1], out=self.sums[1:])
+
+    def prints(self, width: int) -> np.ndarray:
+        """Fingerprints of each ``width`` words in a row."""
+        n = max(0, len(self.sums) - width)
+        return mixed((self.sums[width:] - self.sums[:n]) * self.down[:n] + np.uint64(width))
+
+    def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Fingerprints of the words from each first one up to its end."""
+        return mixed((self.sums[end] - self.sums[first]) * self.down[first] + (end - first).astype(np.uint64))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values, from minima to both sides of every width-th place."""
     n = len(values) - width + 1
