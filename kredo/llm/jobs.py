@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kredo.llm import (
     byte_dedup,
     decontamination,
+    divergence,
     language_model,
     licenses,
     main_text,
+    manifest,
     near_duplicates,
     packing,
     passage_dedup,
     personal_data,
     quality,
+    token_counts,
 )
 
 
@@ -70,3 +74,27 @@ def byte_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document tokenized and packed into sequences of 2048 ids, one row per piece."""
     return packing.pack_documents(table(spark, folder, "documents"), window=2048, with_ids=False).drop("ids")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf, roots and proof in the Merkle manifest by language, with a check that finds changed rows.
+
+    The check is given a wrong number of characters for about a seventh of the documents, those whose id has a CRC-32 that 7
+    divides: exactly these must fail it.
+    """
+    docs, columns = table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [(F.col(c).cast("decimal(20,0)") + 1) if c == "n_chars" else F.col(c) for c in columns]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, manifest.record_digest(*changed))
+    found = manifest.manifest(docs, columns, group="lang", order="doc_id", claimed=tampered)
+    proof = F.sha2(F.translate("path", "<>.", ""), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether it has over 1024."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), limit=1024)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms mark each source."""
+    return divergence.source_divergence(table(spark, folder, "documents"), least_documents=3, top_terms=200)
