@@ -1,6 +1,7 @@
 """Turn raw documents into packed training sequences.
 
-Each stage reads what the one before has written, so that a stage can be repeated on its own after a failure.
+Each stage reads what the one before has written. A run that was stopped goes on after its last complete stage when it is
+started again with the same store.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from kredo.llm.packing import pack_documents
 from kredo.llm.personal_data import mask_personal_data
 from kredo.llm.quality import keep_good_documents
 from kredo.session import scratch_path
+from kredo.sources.snapshots import SnapshotTable
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +51,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; results between stages go to the shared checkpoint folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+def run(spark: SparkSession, sf_dir: str, store_root: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table and return the packed pieces.
+
+    Each stage's result is a table in ``store_root``, by default a new folder in the shared checkpoint folder. Stages that are
+    complete there are not run again; what a stopped one has left is ignored.
+    """
+    docs, root = spark.read.parquet(f"{sf_dir}/documents.parquet"), store_root or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        table = SnapshotTable(spark, root, name.replace(" ", "-"))
+        docs = table.read(table.newest() or table.publish(stage(spark, docs, sf_dir), "complete"))
     return docs
