@@ -114,7 +114,8 @@ def luhn(digits: str) -> bool:
 def holds(kind: str, found: str) -> bool:
     """The check that a pattern alone can't make."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        # Parts can be very long; leading zeros don't count.
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
