@@ -31,21 +31,42 @@ NOTICES = {
     "affero general public license": "agpl",
 }
 
-#: How far a licence restricts reuse, from 0 (not at all) to 1 (no reuse).
+#: How far a licence restricts reuse, from 0 (not at all) to 1 (no reuse): by label, and for the other families of the public
+#: identifier list by their identifiers without version.
 RESTRICTION = {
     "public-domain": 0.0,
     "cc0": 0.0,
+    "unlicense": 0.0,
+    "mit-0": 0.0,
     "mit": 0.1,
     "bsd": 0.1,
     "apache": 0.1,
+    "isc": 0.1,
+    "zlib": 0.1,
+    "bsl": 0.1,
+    "ncsa": 0.1,
+    "postgresql": 0.1,
+    "psf": 0.1,
+    "x11": 0.1,
+    "ms-pl": 0.2,
+    "artistic": 0.2,
     "cc-by": 0.2,
     "mpl": 0.4,
     "lgpl": 0.4,
+    "epl": 0.4,
+    "cddl": 0.4,
+    "ms-rl": 0.4,
+    "eupl": 0.5,
     "cc-by-sa": 0.5,
     "gpl": 0.6,
+    "osl": 0.6,
     "agpl": 0.7,
     "cc-by-nd": 0.8,
     "cc-by-nc": 0.8,
+    "cc-by-nc-sa": 0.8,
+    "cc-by-nc-nd": 0.9,
+    "sspl": 0.8,
+    "busl": 0.9,
     "reserved": 1.0,
 }
 #: For identifiers of licences that the table lacks.
@@ -53,8 +74,13 @@ UNKNOWN_RESTRICTION = 0.5
 
 #: The words of an identifier tag, and what may follow the tag up to the end of its line.
 TAG = "spdx license identifier"
-TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([a-z0-9.+() \t-]+)")
+TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]+)")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9][a-z0-9.+-]*)")
+#: What may follow a licence's name in its identifier.
+VERSION = re.compile(r"(?:-v?[0-9]+(?:\.[0-9]+)*)?(?:-only|-or-later|\+)?$")
+#: Identifiers that name one licence of a family.
+BSD = re.compile(r"0bsd|bsd-[0-9]-clause(?:-.*)?")
 
 #: Keeps digits, lower-case letters and all beyond ASCII; other characters separate words.
 SEPARATE = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20 for b in range(256))
@@ -75,8 +101,26 @@ def automaton() -> ahocorasick.Automaton:
 
 
 def label_of(identifier: str) -> str:
-    """The label of an identifier such as gpl-3.0-or-later; an unknown one is its own label."""
-    return next((name for name in sorted(RESTRICTION, key=len, reverse=True) if identifier.startswith(name)), identifier)
+    """The label of an identifier such as gpl-3.0-or-later: its name without version. An unknown one is its own label."""
+    if BSD.fullmatch(identifier):
+        return "bsd"
+    name = identifier if identifier in RESTRICTION else VERSION.sub("", identifier)
+    return name if name in RESTRICTION else identifier
+
+
+def expression_in(line: str) -> str:
+    """The licence expression that a line begins with: up to what can't go on with it, such as a comment's end or prose."""
+    tokens, at, depth = [], 0, 0
+    while token := TOKEN.match(line, at):
+        word, joins = token[1], token[1] in PRECEDENCE or token[1] == ")"
+        if joins == (not tokens or tokens[-1] in PRECEDENCE or tokens[-1] == "("):
+            break
+        if word == ")" and not depth:
+            break
+        depth += (word == "(") - (word == ")")
+        tokens.append(word)
+        at = token.end()
+    return " ".join(tokens)
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
@@ -142,7 +186,7 @@ def scan(text: bytes, notices: ahocorasick.Automaton) -> dict:
             starts.append(word)
             base.add(label)
     for expression in TAGGED.findall(text) if tagged else ():
-        if found := evaluate(expression.decode()):
+        if found := evaluate(expression_in(expression.decode())):
             labels |= found[0]
             restrictions.append(found[1])
     return {
