@@ -26,8 +26,11 @@ from kredo.llm.text import MAX_REMEMBERED, utf8
 
 #: Words in a window; a shorter item is compared whole.
 WINDOW = 13
-#: Words that an item needs to be told by its template; a shorter one must be there word for word.
-SHORTEST = 8
+#: Words besides placeholders that tell a template: in a window, and in an item that is shorter than a window. A window with
+#: fewer is widened twice, to double its words.
+TELLING, TELLING_WHOLE = 7, 3
+#: Items with fewer words are found only as the whole text of a document.
+SHORTEST = 3
 #: Words of benchmark text that a pass over the documents looks for; a larger benchmark takes more passes.
 WORDS_A_PASS = 500_000
 
@@ -108,17 +111,21 @@ class Items:
             texts[key] = words
             literal, template, slots = codes.template(words)
             add(key, *np.unique(Sums(literal).prints(width), return_index=True))
-            if len(words) < SHORTEST:
-                continue
-            # A template that is mostly placeholders says nothing about its item.
-            filled = np.convolve(slots, np.ones(width, np.int64), "valid")
-            # Without placeholders, the template is the window itself.
-            telling = np.flatnonzero((filled > 0) & (2 * filled <= width))
-            add(key, Sums(template).prints(width)[telling], telling)
-            if words[0][:1].isupper() and 2 * filled[0] <= width:
-                # Inside a document's sentence, the capital that starts the item looks like a name.
-                template[0] = PLACEHOLDERS["name"]
-                add(key, Sums(template[:width]).prints(width), np.zeros(1, np.int32))
+            needed, missing = TELLING if len(words) > WINDOW else TELLING_WHOLE, np.ones(len(words), bool)
+            for width in sorted({min(WINDOW << k, len(words)) for k in range(3)}):
+                filled = np.convolve(slots, np.ones(width, np.int64), "valid")
+                # Without placeholders, the template is the window itself.
+                telling = np.flatnonzero((filled > 0) & (width - filled >= needed) & missing[: len(filled)])
+                missing[telling] = False
+                if not len(telling):
+                    continue
+                widths.add(width)
+                add(key, Sums(template).prints(width)[telling], telling)
+                if telling[0] == 0 and words[0][:1].isupper():
+                    # Inside a document's sentence, the capital that starts the item looks like a name.
+                    inside = template.copy()
+                    inside[0] = PLACEHOLDERS["name"]
+                    add(key, Sums(inside[:width]).prints(width), np.zeros(1, np.int32))
         found = np.concatenate(prints)
         order = np.argsort(found, kind="stable")
         begun = np.zeros(1 << (16 * len(found)).bit_length(), bool)
@@ -150,11 +157,11 @@ def _matches(text: bytes, items: Items, codes: Codes) -> dict[int, tuple[int, in
     if not words or not len(items.prints):
         return {}
     literal, template, slots = codes.template(words)
-    kinds = [(1, Sums(literal))] + ([(SHORTEST, Sums(template))] if slots.any() else [])
+    kinds = [Sums(literal)] + ([Sums(template)] if slots.any() else [])
     found: dict[int, set[int]] = defaultdict(set)
     for width in items.widths:
-        for shortest, sums in kinds:
-            if shortest <= width <= len(words):
+        if SHORTEST <= width <= len(words) or width == len(words):
+            for sums in kinds:
                 for at, key, start in items.shared(sums.prints(width)):
                     if at not in found.get(key, ()) and consistent(items.words[key][start : start + width], words[at : at + width]):
                         found[key].add(at)
@@ -176,9 +183,10 @@ SCHEMA = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "n_wind
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, n_windows and first_word for every benchmark item that a document contains a window of.
 
-    Documents without benchmark text have no row. Items of up to thirteen words are found whole. With fewer than eight
-    they must be there word for word, so an item of a single word is found wherever that word stands. Null texts on
-    either side match nothing; repeated documents and items each give rows of their own.
+    Documents without benchmark text have no row. Items of up to thirteen words are found whole, those of one or two words
+    only where they are a document's whole text. Reworked items are told by the words between their placeholders; one with
+    fewer than three must be there word for word. Null texts on either side match nothing; repeated documents and items each
+    give rows of their own.
     """
     found = docs.sparkSession.createDataFrame([], from_arrow_schema(SCHEMA))
     for rows in _passes(benchmark):
