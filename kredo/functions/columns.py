@@ -59,9 +59,13 @@ def percent_half_even(count: Column, total: Column) -> Column:
 def phone_number(raw: Column | str) -> Column:
     """Ten-digit number a raw phone spelling denotes, or NULL.
 
-    Devanagari digits become ASCII digits, every other non-digit is dropped,
-    and the last ten digits are kept when at least ten remain.
+    Devanagari digits become ASCII digits.  A letter after at least ten
+    digits begins a pasted address, which is cut off, and a trailing ".0" is
+    the trace of a number column.  Of what is left only digits count, the
+    last ten when there are as many.
     """
     r = F.col(raw) if isinstance(raw, str) else raw
-    digits = F.regexp_replace(F.translate(r, "०१२३४५६७८९", "0123456789"), "[^0-9]", "")
+    plain = F.translate(r, "०१२३४५६७८९", "0123456789")
+    number = F.regexp_replace(plain, r"(?s)^((?:[^0-9]*[0-9]){10}\P{L}*)\p{L}.*$", "$1")
+    digits = F.regexp_replace(F.regexp_replace(number, r"(?:\.0)?\s*$", ""), "[^0-9]", "")
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))

@@ -13,18 +13,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kredo import schemas
 from kredo.config import RunConfig, ScoreConfig
-from kredo.operators import activity, approx, features as feat, history as hist, log_analytics as logs
-from kredo.operators import outcomes, quality, reports, scoring, series, shipments as ship
+from kredo.operators import activity, approx, companies, features as feat, history as hist, log_analytics as logs
+from kredo.operators import outcomes, quality, reports, return_risk, scoring, series, shipments as ship
 from kredo.plans import backfill as bf
-from kredo.plans import shipment_tables
+from kredo.plans import erasure, shipment_tables
 from kredo.plans.daily_run import RatingStore, run_day
+from kredo.plans.incremental import RatingState
 from kredo.session import cut_lineage, scratch_path
 from kredo.sources import drops, text
 from kredo.sources.snapshots import SnapshotTable, is_folder
 from kredo.sources.tables import read_drops, read_history, read_shipments, table_path
+from kredo.streaming import closed_days as s_closed
 from kredo.streaming import drop_ingest as s_drops
 from kredo.streaming import latest_rating as s_latest
 from kredo.streaming import shipment_state as s_ship
@@ -107,6 +110,18 @@ def company_recent_reach(spark, tables_dir, as_of=None):
     return series.company_recent_reach(shipments(spark, tables_dir), _cfg(as_of))
 
 
+def company_return_shift(spark, tables_dir, min_side=30):
+    return companies.company_return_shift(shipments(spark, tables_dir), min_side)
+
+
+def shared_buyer_companies(spark, tables_dir, min_similarity=0.2, min_shared=5):
+    return companies.shared_buyer_companies(shipments(spark, tables_dir), min_similarity, min_shared)
+
+
+def shipment_subtotals(spark, tables_dir):
+    return series.shipment_subtotals(shipments(spark, tables_dir))
+
+
 def top_recent_customers(spark, tables_dir, as_of=None, k=100):
     return series.top_recent_customers(shipments(spark, tables_dir), _cfg(as_of), k)
 
@@ -160,6 +175,10 @@ def customer_daily_activity(spark, tables_dir):
     return activity.customer_daily_activity(shipments(spark, tables_dir))
 
 
+def buyer_active_spells(spark, tables_dir, gap_days=30):
+    return activity.buyer_active_spells(shipments(spark, tables_dir), gap_days)
+
+
 def latest_active_days(spark, tables_dir, as_of=None):
     return activity.latest_active_days(shipments(spark, tables_dir), _cfg(as_of))
 
@@ -270,6 +289,22 @@ def split_buyer_exposure(spark, tables_dir, as_of=None):
     return outcomes.split_buyer_exposure(shipments(spark, tables_dir), _cfg(as_of))
 
 
+def shipment_rating_in_force(spark, tables_dir):
+    return outcomes.shipment_rating_in_force(shipments(spark, tables_dir), rating_log_table(spark, tables_dir))
+
+
+def scorecard_drift(spark, tables_dir, as_of=None, base_day=dt.date(2024, 5, 31)):
+    return outcomes.scorecard_drift(shipments(spark, tables_dir), _cfg(as_of), base_day)
+
+
+def return_risk_model(spark, tables_dir, as_of=None):
+    return return_risk.return_risk(shipments(spark, tables_dir), _cfg(as_of))
+
+
+def return_risk_check(spark, tables_dir, as_of=None):
+    return return_risk.return_risk_check(shipments(spark, tables_dir), _cfg(as_of))
+
+
 # -- history and log ---------------------------------------------------------
 
 def _scored(spark, tables_dir, cfg: RunConfig, cut: bool = False) -> DataFrame:
@@ -379,6 +414,20 @@ def landed_files_rating_run(spark, tables_dir, as_of=dt.date(2024, 9, 6), load_t
     return run_day(spark, merged, RatingStore(spark, root), _cfg(as_of), ScoreConfig(), *before).history
 
 
+def incremental_ratings(spark, tables_dir, as_of=None, store_root=None):
+    """Rate the buyers of ``as_of`` from the state that the run before left and the rows loaded since.
+
+    A new store first takes in what was loaded before ``as_of``.
+    """
+    cfg = _cfg(as_of)
+    state = RatingState(spark, store_root or scratch_path(spark, "rating-state"), cfg)
+    loaded, since = shipments(spark, tables_dir), F.lit(dt.datetime.combine(cfg.as_of, dt.time())).cast("timestamp_ntz")
+    if not state.segments():
+        state.update(loaded.where(F.col("updated_at") < since), (cfg.as_of - dt.timedelta(days=1)).isoformat())
+    state.update(loaded.where(F.col("updated_at") >= since), cfg.as_of.isoformat())
+    return scoring.ratings_from_features(cut_lineage(state.features()), cfg)
+
+
 def daily_run_rerun(spark, tables_dir, as_of=None, run_ts=None, store_root=None):
     """Run a day, then run it again on the same store; return the rerun's history."""
     store = _store(spark, store_root, "rerun")
@@ -405,12 +454,26 @@ def rating_backfill(spark, tables_dir, first_day=dt.date(2024, 8, 25), last_day=
     return result.history
 
 
+def buyer_erasure(spark, tables_dir, phone_numbers=erasure.DEFAULT_NUMBERS, store_root=None):
+    """Write all four tables without the buyers of these numbers; return what was removed from each."""
+    tables = {
+        "shipments": shipments(spark, tables_dir),
+        "rating_history": rating_history_table(spark, tables_dir),
+        "rating_log": rating_log_table(spark, tables_dir),
+        "shipment_drops": read_drops(spark, table_path(tables_dir, "shipment_drops")),
+    }
+    return erasure.erase_buyers(spark, tables, phone_numbers, store_root or scratch_path(spark, "erased"))
+
+
 # -- reports -----------------------------------------------------------------
 
 def customer_counts(spark, tables_dir, as_of=None):
+    """Both counts from one feature table: the shipments are read and aggregated once."""
     cfg = _cfg(as_of)
-    features = feat.customer_features(shipments(spark, tables_dir), cfg)
-    return reports.customer_counts(features, current_history(spark, tables_dir, as_of))
+    features = cut_lineage(feat.customer_features(shipments(spark, tables_dir), cfg))
+    rated = features.where("customer_phone is not null").select("customer_phone")
+    survivors = hist.history_survivors(rating_history_table(spark, tables_dir), rated)
+    return reports.customer_counts(features, survivors.select("customer_phone").unionByName(rated))
 
 
 def rating_histogram(spark, tables_dir, as_of=None):
@@ -519,6 +582,12 @@ def streaming_daily_shipment_counts(spark, tables_dir, out_root=None, files_per_
     return s_ship.streaming_daily_shipment_counts(spark, stream, out_root or scratch_path(spark, "stream-daily"))
 
 
+def streaming_closed_days(spark, tables_dir, close_after=7, out_root=None, files_per_batch=None):
+    """Stream the shipment report in and return each day's closed figures and their corrections."""
+    stream = s_ship.read_shipment_stream(spark, *_stream_source(spark, tables_dir, "shipments"), files_per_batch)
+    return s_closed.streaming_closed_days(spark, stream, out_root or scratch_path(spark, "stream-closed"), close_after)
+
+
 def streaming_drop_ingest(spark, tables_dir, out_root=None, files_per_batch=None):
     """Stream landed lines in; return the valid rows once all have arrived."""
     stream = s_drops.read_drop_stream(spark, *_stream_source(spark, tables_dir, "shipment_drops"), files_per_batch)

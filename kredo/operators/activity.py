@@ -73,12 +73,40 @@ def pair_totals(
             )
         ],
     )
+    return _with_single_days(totals, windows, days_kept)
+
+
+def _with_single_days(totals: DataFrame, windows: dict[str, Column], days_kept: int) -> DataFrame:
     for name in windows:
         for i in range(days_kept):
             totals = totals.withColumn(f"{name}_day{i}", F.get(f"{name}_days", F.lit(i)))
     return totals
 
 
+def pair_totals_of_days(days: DataFrame, windows: dict[str, Column], days_kept: int, spans: dict[str, Column]) -> DataFrame:
+    """``pair_totals`` from totals per buyer, company and day.
+
+    ``days`` has the counts rows, returns, prepaid and valued (rows with a
+    value), and the value.  Days without rows are not looked at.
+    """
+
+    def total(cond: Column, name: str) -> Column:
+        return F.sum(F.when(cond, F.col(name)).otherwise(0))
+
+    def value(cond: Column) -> Column:
+        return F.sum(_when(cond & (F.col("valued") > 0), "value"))
+
+    measures = []
+    for name, cond in windows.items():
+        measures += [total(cond, c).alias(f"{name}_{c}") for c in ("rows", "returns", "prepaid")]
+        measures += [F.max(_when(cond, "day")).alias(f"{name}_last"), value(cond).alias(f"{name}_value")]
+        measures.append(newest_days(cond, days_kept).alias(f"{name}_days"))
+    for name, cond in spans.items():
+        measures += [F.min(_when(cond, "day")).alias(f"{name}_first"), total(cond, "rows").alias(f"{name}_rows"), value(cond).alias(f"{name}_value")]
+    totals = days.where(F.col("rows") > 0).groupBy("customer_phone", "company_id").agg(*measures)
+    return _with_single_days(totals, windows, days_kept)
+
+
 def newest_of_pairs(name: str, days_kept: int) -> Column:
     """A buyer's newest distinct days from those of its pairs; each set is bounded by the calendar."""
     sets = [F.collect_set(f"{name}_day{i}") for i in range(days_kept)]
@@ -419,3 +447,41 @@ SELECT customer_phone,
          AS last_5months_prepaid_orders
 FROM e GROUP BY customer_phone
 """
+
+
+def buyer_active_spells(shipments: DataFrame, gap_days: int = 30, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Each buyer's history in spells of steady shipping, numbered from the earliest.
+
+    Two successive shipment days belong together if they are at most
+    ``gap_days`` apart.  Shipments are summed per buyer and day first, so a
+    hot buyer's windows go over one row per calendar day.
+    """
+    days = customer_daily_activity(shipments, cfg).where(F.col("customer_phone").isNotNull())
+    buyer = Window.partitionBy("customer_phone").orderBy("day")
+    pause = F.datediff("day", F.lag("day").over(buyer))
+    starts = days.withColumn("pause", pause).withColumn("starts", F.col("pause").isNull() | (F.col("pause") > gap_days))
+    return (
+        starts.withColumn("spell", F.count_if("starts").over(buyer).cast("int"))
+        .groupBy("customer_phone", "spell")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("active_days"),
+            F.sum("shipments").alias("shipments"),
+            F.sum("returns").alias("returns"),
+            F.sum("value").cast("decimal(28,4)").alias("value"),
+            F.max(F.when(F.col("starts"), F.col("pause"))).alias("pause_days"),
+        )
+    )
+
+
+BUYER_ACTIVE_SPELLS_SQL = f"""
+WITH d AS (
+  SELECT *, day - lag(day) OVER (PARTITION BY customer_phone ORDER BY day) AS pause
+  FROM ({CUSTOMER_DAILY_ACTIVITY_SQL}) WHERE customer_phone IS NOT NULL
+),
+s AS (SELECT *, CAST(sum(CASE WHEN pause <= 30 THEN 0 ELSE 1 END) OVER (PARTITION BY customer_phone ORDER BY day) AS INTEGER) AS spell FROM d)
+SELECT customer_phone, spell, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days, sum(shipments) AS shipments,
+       sum(returns) AS returns, sum(value) AS value, max(pause) FILTER (WHERE pause > 30) AS pause_days
+FROM s GROUP BY customer_phone, spell
+"""

@@ -10,7 +10,7 @@ its recent measures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kredo import schemas
@@ -57,12 +57,21 @@ PRIOR_COLUMNS = [
 ]
 
 
+def feature_windows(cfg: RunConfig = RunConfig()) -> tuple[dict[str, Column], int, dict[str, Column]]:
+    """The windows and spans that features are made of, and how many newest days each window needs."""
+    windows = {"recent": in_recent(cfg), "prior": in_prior(cfg)}
+    return windows, cfg.recency_days_used, {"life": upto(cfg.as_of), "prior_life": upto(cfg.recent_start)}
+
+
 def features_from_eligible(eligible: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Feature rows from eligible current shipments (with a ``day`` column)."""
+    return features_from_pairs(pair_totals(eligible, *feature_windows(cfg)), cfg)
+
+
+def features_from_pairs(pairs: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Feature rows from the totals of each buyer and company in the feature windows."""
     n = cfg.recency_days_used
-    windows = {"recent": in_recent(cfg), "prior": in_prior(cfg)}
-    spans = {"life": upto(cfg.as_of), "prior_life": upto(cfg.recent_start)}
-    agg = pair_totals(eligible, windows, n, spans).groupBy("customer_phone").agg(
+    agg = pairs.groupBy("customer_phone").agg(
         *window_measures("recent", "r", False),
         *window_measures("prior", "last_5months", True),
         newest_of_pairs("recent", n).alias("_recent_days"),

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kredo.config import RunConfig
 from kredo.functions.columns import phone_number
-from kredo.operators.scoring import customer_ratings
-from kredo.operators.shipments import current_shipments, eligible_shipments, in_recent
+from kredo.operators.scoring import customer_ratings, scoring_factors
+from kredo.operators.shipments import ELIGIBLE_SHIPMENTS_SQL, current_shipments, eligible_shipments, in_recent
 from kredo.session import cut_lineage
 
 CATEGORIES = ("Good", "Fine", "Bad")
@@ -125,3 +125,57 @@ def split_buyer_exposure(shipments: DataFrame, cfg: RunConfig = RunConfig()) ->
         F.col("limit").alias("merged_limit"),
     )
     return split.join(merged, "phone_number")
+
+
+def shipment_rating_in_force(shipments: DataFrame, log: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """The rating and limit that each shipment's buyer held when it was assigned, NULL before its first logged run.
+
+    The log has one row per buyer and run, so a buyer's whole path is a short
+    array, one entry per stamp.  Shipments are joined to these arrays once
+    and pick the newest entry that is not later than they are: a buyer with
+    very many shipments needs no sorting, and its partition can be split.
+    """
+    entry = F.struct(F.col("updated_at").alias("rated_at"), "customer_rating", "limit", "rating_category")
+    stamped = log.where(F.col("customer_phone").isNotNull() & F.col("updated_at").isNotNull())
+    one_each = stamped.groupBy("customer_phone", "updated_at").agg(F.max(entry).alias("entry"))
+    # Written, as only then both sides of the join are plain shuffles, which adaptive execution can split.
+    paths = cut_lineage(one_each.groupBy("customer_phone").agg(F.collect_list("entry").alias("path")))
+    rows = eligible_shipments(shipments, cfg).select("shipment_id", "customer_phone", "assigned_date_time")
+    held = F.array_max(F.filter("path", lambda e: e["rated_at"] <= F.col("assigned_date_time")))
+    found = rows.join(paths, "customer_phone", "left").withColumn("held", held)
+    columns = [F.col(f"held.{c}").alias(c) for c in ("rated_at", "customer_rating", "rating_category", "limit")]
+    return found.select(*rows.columns, *columns)
+
+
+def scorecard_drift(shipments: DataFrame, cfg: RunConfig, base_day: dt.date) -> DataFrame:
+    """Buyers in each tier of each scorecard factor, on ``base_day`` and now, and how much their shares moved.
+
+    Each day sees only what was assigned and loaded by its end.  ``drift`` is
+    the tier's part of the population stability index.
+    """
+    sides = []
+    for side, day in (("base", base_day), ("now", cfg.as_of)):
+        known = shipments.where((F.col("updated_at") < _midnight_after(day)) & (F.col("assigned_date_time") < _midnight_after(day)))
+        factors = scoring_factors(known, cfg.for_day(day))
+        names = [c for c in factors.columns if c not in ("customer_phone", "horizon", "segment")]
+        tiers = factors.select("horizon", *(F.col(c).cast("double").alias(c) for c in names)).unpivot(["horizon"], names, "factor", "tier")
+        counts = [F.count("*").alias(f"{s}_buyers") if s == side else F.lit(0).cast("long").alias(f"{s}_buyers") for s in ("base", "now")]
+        sides.append(tiers.groupBy("horizon", "factor", "tier").agg(*counts))
+    keys = ("horizon", "factor", "tier")
+    both = cut_lineage(sides[0].unionByName(sides[1])).groupBy(*keys).agg(*(F.sum(f"{s}_buyers").alias(f"{s}_buyers") for s in ("base", "now")))
+    whole = Window.partitionBy("horizon", "factor")
+    shares = [F.try_divide(F.col(f"{s}_buyers").cast("double"), F.sum(f"{s}_buyers").over(whole)).alias(f"{s}_share") for s in ("base", "now")]
+    base, now = F.col("base_share"), F.col("now_share")
+    return both.select("*", *shares).withColumn("drift", F.when((base > 0) & (now > 0), (now - base) * F.ln(now / base)))
+
+
+# Reference SQL (DuckDB) for the tests; see ``shipments.ELIGIBLE_SHIPMENTS_SQL``.
+SHIPMENT_RATING_IN_FORCE_SQL = f"""
+SELECT e.shipment_id, e.customer_phone, e.assigned_date_time, l.updated_at AS rated_at, l.customer_rating, l.rating_category, l."limit"
+FROM ({ELIGIBLE_SHIPMENTS_SQL}) e
+ASOF LEFT JOIN (
+  SELECT * FROM rating_log WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_phone, updated_at
+    ORDER BY customer_rating DESC NULLS LAST, "limit" DESC NULLS LAST, rating_category DESC NULLS LAST) = 1
+) l ON e.customer_phone = l.customer_phone AND e.assigned_date_time >= l.updated_at
+"""

@@ -222,7 +222,8 @@ PHONE_SPELLING_GROUPS_SQL = f"""
 WITH c AS ({CURRENT_SHIPMENTS_SQL}),
 s AS (SELECT customer_phone, count(*) AS rows FROM c WHERE customer_phone IS NOT NULL GROUP BY customer_phone),
 d AS (SELECT customer_phone, rows,
-             regexp_replace(translate(customer_phone, '०१२३४५६७८९', '0123456789'), '[^0-9]', '', 'g') AS digits
+             regexp_replace(regexp_replace(regexp_replace(translate(customer_phone, '०१२३४५६७८९', '0123456789'),
+               '(?s)^((?:[^0-9]*[0-9]){{10}}\\P{{L}}*)\\p{{L}}.*$', '\\1'), '(?:\\.0)?\\s*$', ''), '[^0-9]', '', 'g') AS digits
       FROM s),
 g AS (SELECT right(digits, 10) AS phone_number, customer_phone, rows FROM d WHERE length(digits) >= 10)
 SELECT phone_number, list_sort(list(customer_phone)) AS spellings, sum(rows) AS rows

@@ -91,3 +91,42 @@ SELECT CAST(row_number() OVER (ORDER BY shipments DESC, customer_phone) AS INTEG
        customer_phone, shipments, CAST(shipments AS DOUBLE) / (SELECT count(*) FROM r) AS share
 FROM c ORDER BY shipments DESC, customer_phone LIMIT 100
 """
+
+
+SUBTOTAL_COLUMNS = ("company_id", "day", "cod")
+
+
+def shipment_subtotals(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Shipments, returns, distinct buyers and value by company, day and payment type, with every subtotal.
+
+    ``grouping`` names the columns of a row's grouping ("total": none), which
+    tells a missing value in the data from a column outside the grouping.
+    Rows are summed per buyer before the groupings multiply them, and each
+    grouping keeps the buyer as a key until buyers are counted, so that no
+    task gathers a set of buyers.
+    """
+    keys = [*SUBTOTAL_COLUMNS, "customer_phone"]
+    measures = [F.sum(c).alias(c) for c in ("shipments", "returns", "value")]
+    base = eligible_shipments(shipments, cfg).groupBy(*keys).agg(
+        F.count("*").alias("shipments"), F.count_if(F.col("is_return") == 1).alias("returns"), F.sum("shipment_total").alias("value")
+    )
+    subsets = [[c for k, c in enumerate(SUBTOTAL_COLUMNS) if n >> k & 1] for n in range(1 << len(SUBTOTAL_COLUMNS))]
+    sets = [[F.col(c) for c in [*subset, "customer_phone"]] for subset in subsets]
+    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_COLUMNS]
+    named = F.concat_ws(",", *inside).alias("grouping")
+    by_buyer = base.groupingSets(sets, *map(F.col, keys)).agg(named, *measures)
+    return (
+        by_buyer.groupBy("grouping", *SUBTOTAL_COLUMNS)
+        .agg(*measures[:2], F.count("customer_phone").alias("buyers"), F.sum("value").cast("decimal(28,4)").alias("value"))
+        .withColumn("grouping", F.when(F.col("grouping") == "", "total").otherwise(F.col("grouping")))
+    )
+
+
+SHIPMENT_SUBTOTALS_SQL = f"""
+SELECT CASE grouping(company_id, day, cod)
+         WHEN 0 THEN 'company_id,day,cod' WHEN 1 THEN 'company_id,day' WHEN 2 THEN 'company_id,cod' WHEN 3 THEN 'company_id'
+         WHEN 4 THEN 'day,cod' WHEN 5 THEN 'day' WHEN 6 THEN 'cod' ELSE 'total' END AS "grouping",
+       company_id, day, cod, count(*) AS shipments, count(*) FILTER (WHERE is_return = 1) AS returns,
+       count(DISTINCT customer_phone) AS buyers, sum(shipment_total) AS value
+FROM ({ELIGIBLE_SHIPMENTS_SQL}) GROUP BY CUBE (company_id, day, cod)
+"""

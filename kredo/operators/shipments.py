@@ -76,11 +76,12 @@ def active_cohort(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFra
 
     The eligible shipments are written once and read by both sides of a
     left-semi join against the cohort; Catalyst picks broadcast or
-    sort-merge from the cohort's measured size, and adaptive execution
-    splits the hot buyers' partitions.
+    sort-merge from the cohort's measured size.  The cohort is written too:
+    adaptive execution splits a hot buyer's partition only where both sides
+    are shuffled for the join, not where one still is an aggregate.
     """
     eligible = cut_lineage(eligible_shipments(shipments, cfg))
-    cohort = recent_cohort(eligible, cfg)
+    cohort = cut_lineage(recent_cohort(eligible, cfg))
     return eligible.join(cohort, "customer_phone", "left_semi").select(*shipments.columns)
 
 

@@ -31,7 +31,8 @@ def read_shipment_stream(
 
 def newest_versions(stream: DataFrame) -> DataFrame:
     row = F.struct(*schemas.SHIPMENT_COLUMNS)
-    newest = stream.groupBy("shipment_id").agg(F.max_by(row, "updated_at").alias("r"))
+    # In a struct, a missing load time is the oldest and not left out.
+    newest = stream.groupBy("shipment_id").agg(F.max_by(row, F.struct("updated_at")).alias("r"))
     return newest.select(*[F.col(f"r.{c}").alias(c) for c in schemas.SHIPMENT_COLUMNS])
 
 

@@ -5,8 +5,9 @@ import os
 import pytest
 
 from kredo import jobs
-from kredo.operators import activity, features, history, log_analytics, quality, reports, scoring, series, shipments
+from kredo.operators import activity, companies, features, history, log_analytics, outcomes, quality, reports, scoring, series, shipments
 from kredo.sources import drops
+from kredo.streaming import closed_days
 from tests.oracle import assert_same, duck
 
 ORACLES = {
@@ -80,6 +81,12 @@ ORACLES = {
     "flag_counts": activity.FLAG_COUNTS_SQL,
     "volume_segments": scoring.VOLUME_SEGMENTS_SQL,
     "ratings_projection": reports.TODAY_BATCH_SQL,
+    "incremental_ratings": scoring.CUSTOMER_RATINGS_SQL,
+    "streaming_closed_days": closed_days.CLOSED_DAYS_SQL,
+    "buyer_active_spells": activity.BUYER_ACTIVE_SPELLS_SQL,
+    "shipment_subtotals": series.SHIPMENT_SUBTOTALS_SQL,
+    "company_return_shift": companies.COMPANY_RETURN_SHIFT_SQL,
+    "shipment_rating_in_force": outcomes.SHIPMENT_RATING_IN_FORCE_SQL,
 }
 
 

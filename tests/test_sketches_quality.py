@@ -56,10 +56,10 @@ def test_heavy_hitters(spark):
 def test_phone_number_rule(spark):
     # Made-up phone spellings in the shapes seen in shipment reports.
     raw = ["9999999990", "+919999999990", "09999999990", "99999-99990", "९९९९९९९९९०", "9999999990.0", "NA", "", None,
-           "9000001987 / colony road 223"]
+           "9000001987 / colony road 223", "+91 9000001987 12 b-road 5", "9000001987.0 \n", "9000001987.0.0", "x9000001987", "900000198 a 7", "9999999990 12.0"]
     df = spark.createDataFrame([(r,) for r in raw], "p string")
     got = [r.n for r in df.select(phone_number("p").alias("n")).collect()]
-    assert got == ["9999999990"] * 5 + ["9999999900", None, None, None, "0001987223"]
+    assert got == ["9999999990"] * 6 + [None, None, None, "9000001987", "0000198712", "9000001987", "0000019870", "9000001987", "9000001987", "9999999012"]
 
 
 def test_phone_spelling_groups(spark):
