@@ -31,7 +31,7 @@ SCHEMA = pa.schema(
     + [("base_score", pa.float64()), ("score", pa.float64())]
 )
 CELLS = "bucket int, pair int, single int, n long"
-ANSWERS = pa.schema([("block", pa.int32()), ("kind", pa.string()), ("slice", pa.int32()), ("answer", pa.binary())])
+ANSWERS = pa.schema([("block", pa.int32()), ("kind", pa.string()), ("slice", pa.int64()), ("answer", pa.binary())])
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -54,11 +54,11 @@ class Block:
         self.test = np.array([held_out(i) for i in self.ids], bool)
         self.learned = np.repeat(~self.test, self.sizes)
 
-    def asked(self, ranges: int) -> pa.Table:
+    def asked(self, bits: int) -> pa.Table:
         """Words and pairs with their training counts; those of held-out texts are asked about with count zero."""
         rows = []
         for kind, keys in (("words", self.words), ("pairs", self.pairs)):
-            rows += ck.slices(self.number, kind, ck.TOTAL, *ck.distinct(keys, self.learned.astype(np.int64), ck.TOTAL), ranges)
+            rows += ck.slices(self.number, kind, ck.TOTAL, *ck.distinct(keys, self.learned.astype(np.int64), ck.TOTAL), bits)
         return ck.key_table(rows)
 
     def counts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,10 +107,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     added to each count, score that of the interpolated model. Null texts count as empty; every row gives one row.
     """
     blocks = ck.block_count(docs)
-    dealt = ck.in_blocks(docs, blocks)
+    dealt, bits = ck.in_blocks(docs, blocks), ck.range_bits(blocks)
 
     def ask(table: pa.Table) -> pa.Table:
-        return Block(table).asked(blocks)
+        return Block(table).asked(bits)
 
     def tally(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Training tokens by the levels of their counts, without their own document's."""
@@ -151,7 +151,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(values, SCHEMA.types, strict=True)], schema=SCHEMA)
 
     by_block = dealt.groupBy("block")
-    found = ck.answered(by_block.applyInArrow(ask, ck.KEY_SCHEMA))
+    found = ck.answered(by_block.applyInArrow(ask, ck.KEY_SCHEMA), blocks)
     answers = found.where("block >= 0")
     cells = by_block.cogroup(answers.groupBy("block")).applyInArrow(tally, CELLS).groupBy("bucket", "pair", "single").agg(F.sum("n").alias("n"))
     types = found.where((F.col("block") == ck.SIZES) & (F.col("kind") == "words")).select(F.conv(F.hex("answer"), 16, 10).cast("long").alias("n"))

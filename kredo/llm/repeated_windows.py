@@ -213,7 +213,7 @@ def repeated(
     than all others, and rows that repeat an id are documents of their own.
     """
     blocks = ck.block_count(docs, block_bytes)
-    dealt = ck.in_blocks(docs, blocks)
+    dealt, bits = ck.in_blocks(docs, blocks), ck.range_bits(blocks)
 
     def ask_first(table: pa.Table) -> pa.Table:
         block = Block(rule, table)
@@ -224,12 +224,12 @@ def repeated(
             ("copies", ck.TOTAL, block.whole, np.ones(len(block.whole), np.int64)),
             ("grams", ck.TOTAL, keys, places.astype(np.int64)),
         ]
-        return ck.key_table(r for kind, how, k, n in asked for r in ck.slices(block.number, kind, how, *ck.distinct(k, n, how), blocks))
+        return ck.key_table(r for kind, how, k, n in asked for r in ck.slices(block.number, kind, how, *ck.distinct(k, n, how), bits))
 
     def ask_again(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rule, table)
         keys, numbers = ck.distinct(*block.windows(block.suspects(answers)[1]), block.reduce)
-        return ck.key_table(ck.slices(block.number, "windows", block.reduce, keys, numbers, blocks))
+        return ck.key_table(ck.slices(block.number, "windows", block.reduce, keys, numbers, bits))
 
     def settle(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rule, table)
@@ -244,9 +244,9 @@ def repeated(
         rows = [{"doc_id": i} | finish(x, covered.get(k)) for k, (i, x) in enumerate(zip(block.ids, block.symbols, strict=True))]
         return pa.Table.from_pylist(rows, schema=schema)
 
-    first = ck.answered(dealt.groupBy("block").applyInArrow(ask_first, ck.KEY_SCHEMA)).where("block >= 0")
+    first = ck.answered(dealt.groupBy("block").applyInArrow(ask_first, ck.KEY_SCHEMA), blocks).where("block >= 0")
     again = dealt.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, ck.KEY_SCHEMA)
-    answers = first.unionByName(ck.answered(again).where("block >= 0"))
+    answers = first.unionByName(ck.answered(again, blocks).where("block >= 0"))
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, from_arrow_schema(schema))
 
 

@@ -1,8 +1,11 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 
+from kredo.llm import corpus_keys as ck
 from kredo.llm.byte_dedup import remove_repeated_bytes
 from kredo.llm.passage_dedup import remove_repeated_passages
 
@@ -16,12 +19,20 @@ def corpus(seed):
     return [*rows, (None, rows[3][1]), (7, rows[9][1]), (200, None), (201, ""), (202, "a" * 90), (203, "ab " * 40), (204, " \n\t "), (205, "i" * 31), (206, "jk" * 18), (207, "lmn" * 14)]
 
 
+@pytest.fixture(params=[None, 1, 2])
+def many_blocks(request, monkeypatch):
+    """One block, as for all small tables, or 21 of them that merge their keys in groups of two or four."""
+    if request.param:
+        monkeypatch.setattr(ck, "block_count", lambda *_: 21)
+        monkeypatch.setattr(ck, "FAN_BITS", request.param)
+
+
 def sha(data):
     return hashlib.sha256(data).hexdigest()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_passages_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed", [1])
+def test_passages_match_brute_force(spark, many_blocks, seed):
     rows, size = corpus(seed), 12
     order = lambda i: float("inf") if i is None else i
     first = {}
@@ -42,8 +53,8 @@ def test_passages_match_brute_force(spark, seed):
     assert any(x[2] for x in expected)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_bytes_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed", [2])
+def test_bytes_match_brute_force(spark, many_blocks, seed):
     rows, size = corpus(seed), 30
     texts = [(i, (t or "").encode()) for i, t in rows]
     places = {}
@@ -71,6 +82,23 @@ def test_strings_that_overlap_themselves(spark, unit):
         assert found == {1: n, 2: 0}
 
 
+def test_rows_of_a_key_exchange_grow_with_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ck, "FAN_BITS", 2)
+    draw = np.random.default_rng(3)
+    for blocks in (10, 20, 40):
+        own = [np.unique(draw.integers(0, 300, 50).astype(np.uint64) * np.uint64(0x0123456789ABCDEF)) for _ in range(blocks)]
+        rows = [r for b, keys in enumerate(own) for r in ck.slices(b, "k", ck.TOTAL, keys, np.ones(len(keys), np.int64), ck.range_bits(blocks))]
+        assert len(rows) <= 4 * blocks
+        keys = spark.createDataFrame([tuple(r.values()) for r in rows], ck.KEY_SCHEMA)
+        found = ck.answered(keys, blocks).toArrow()
+        everywhere, counts = np.unique(np.concatenate(own), return_counts=True)
+        for b, keys in enumerate(own):
+            answers = ck.answers_of(found.filter(pc.equal(found["block"], b)), "k")
+            assert (answers == counts[np.searchsorted(everywhere, keys)]).all()
+        sizes = found.filter(pc.equal(found["block"], ck.SIZES))["answer"].to_pylist()
+        assert sum(int.from_bytes(x, "big") for x in sizes) == len(everywhere)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, block int")
     assert remove_repeated_passages(docs).count() == remove_repeated_bytes(docs).count() == 0
