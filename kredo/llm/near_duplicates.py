@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kredo.llm.text import utf8
-from kredo.session import cut_lineage
+from kredo.session import cut_lineage, scratch_path
 
 #: A half's bits beyond the code's 31 take no part in choosing anchors.
 CODE_MASK = np.uint64((1 << 31) - 1)
@@ -93,7 +93,8 @@ def components(pairs: DataFrame) -> DataFrame:
     """(node, root) for every node in a pair, root being the smallest node that it is connected to.
 
     Turns by turns, the larger and the smaller neighbours of every node are linked to its smallest one, until each
-    component is a star. Rounds grow with the logarithm of the nodes; every round is checkpointed.
+    component is a star. Rounds grow with the logarithm of the nodes; every round is checkpointed. So are the smallest
+    neighbours: a join splits the links of a large hub over several tasks only if its other side is no aggregate.
     """
     edges, before = cut_lineage(pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))), None
     while True:
@@ -102,9 +103,10 @@ def components(pairs: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
         before = state
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
+        least = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m")))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = cut_lineage(larger)
+        least = cut_lineage(larger.groupBy("u").agg(F.min("v").alias("m")))
         smaller = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = cut_lineage(smaller.union(least).distinct())
 
@@ -116,7 +118,8 @@ def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
     distinct = cut_lineage(prints.groupBy("bits").agg(first))
     rooted = distinct.join(components(links(distinct, max_bits)).withColumnRenamed("node", "bits"), "bits", "left")
     rooted = cut_lineage(rooted.withColumn("root", F.coalesce("root", "bits")))
-    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group")), "root").select("bits", "group")
+    groups = cut_lineage(rooted.groupBy("root").agg(F.min("first").alias("group")))
+    return rooted.join(groups, "root").select("bits", "group")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -137,7 +140,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     bits, order = unused("bits", docs), unused("order", docs)
     marked = with_fingerprints(docs, shingle_words, docs.columns, bits).withColumn(order, F.coalesce("doc_id", F.lit(LAST_ID)))
-    prints = cut_lineage(marked.select("doc_id", F.col(bits).alias("bits")))
+    # Written with their texts, so that these are read and hashed once; grouping then opens two columns only.
+    path = scratch_path(docs.sparkSession, "fingerprints")
+    marked.write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
+    prints = marked.select("doc_id", F.col(bits).alias("bits"))
     firsts = _grouped(prints, max_bits).select(F.col("group.order").alias(order), F.col("group.bits").alias(bits)).distinct()
     return marked.join(firsts, [order, bits], "left_semi").dropDuplicates([order, bits]).select(docs.columns)
 

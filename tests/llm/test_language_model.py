@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from kredo.llm import corpus_keys as ck
 from kredo.llm.language_model import score_texts
 
 
@@ -21,7 +22,10 @@ def corpus():
     return [*enumerate(texts), (None, "a b"), (1000, None), (1001, ""), (3, texts[3]), (1002, "never seen before")]
 
 
-def test_counts_match_brute_force_and_model_beats_single_words(spark):
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_counts_match_brute_force_and_model_beats_single_words(spark, monkeypatch, blocks):
+    monkeypatch.setattr(ck, "block_count", lambda *_: blocks)
+    monkeypatch.setattr(ck, "FAN_BITS", 2)
     rows = corpus()
     test = {i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in rows}
     tokens = lambda text: [*(text or "").lower().split(), None]
