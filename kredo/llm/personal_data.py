@@ -1,4 +1,4 @@
-"""Find and mask personal data: patterns with checks, and credentials by a sequence model over word shapes."""
+"""Find and mask personal data: patterns with checks; credentials, names and addresses by a sequence model over word shapes."""
 
 from __future__ import annotations
 
@@ -23,14 +23,17 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-KINDS = [*PATTERNS, "secret"]
+#: What the model tells apart beside ordinary words, each with the brackets that mark it in the labelled lines.
+LABELS = {"secret": "[]", "name": "{}", "address": "<>"}
+KINDS = [*PATTERNS, *LABELS]
 #: Characters of a mail address before its @.
 NAME = string.ascii_letters + string.digits + "._%+-"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word without quotes and punctuation around it.
 INNER = re.compile(r"\w(.*\w)?")
 
-#: Lines that the model of credentials learns from, all made up; brackets mark what is secret.
+#: Lines that the model learns from, all made up: [credentials], {names of persons} and <postal addresses>. Quotes around a
+#: credential come and go.
 LABELLED_LINES = """
 token = [«4be1f09a77c2d35e8b6f1a0c94d27e5538ab61f0»]
 the build uses token = [«c03a9f5e1b7d2468ace013579bdf02468ace1357»] for now
@@ -48,7 +51,7 @@ nothing here is secret at all
 the token was lost on the way home
 a key and a secret are words like any others
 Set the password before you leave, then lock the door.
-they met in 1987 and again in 2004, near 12 Mill Road
+they met in 1987 and again in 2004, not far from there
 order 48213377 was sent on 2021-03-04 for $1,299.00
 see https://www.example.org/a/b?id=77 or write to me@example.org
 version 3.11.2 of the tool needs 16GB and runs 24x7
@@ -58,27 +61,80 @@ THE WHOLE LINE WAS LOUD AND SAID NOTHING!!
 one*** two### three%%% four&&& five$$$
 | name | 12 | 4929123456789012 | ordinary |
 Lyon, 43. Licensed under CC BY-NC 4.0.
+ALL OF THE ROAD!! WAS CLOSED!! AND THE NAME!! WAS GONE!! FOR GOOD!!
+Street Of Of Of Of Of Of Name Name With With With With
+Road. Nothing. There. Was. A name. Nothing. More.
+somewhere. Afterwards everybody. Meanwhile Something, Otherwise nothing.
+vielleicht. Entscheidung Verantwortung ä Wissenschaftlichkeit und Selbstverständnis. Allerdings wurde.
+Organisations Organisations Organisations Organisations and Responsibility. Understanding at Headquarters.
 Überraschung für élèves, niño y señor, ganz ohne Zahlen
 the checksum of page 12 is on the next page
+My name is {Carla Weber} and I moved here in May.
+Dear Mr. {Oduya}, thank you for your letter.
+Name: {Jonas Lindqvist}
+name: {Priya Raman} , age: 41
+Please ask Mrs. {Helen Marsh} about the keys.
+Contact: {Tomasz Zielinski} or the front desk
+We spoke with Dr. {Amara Nwosu} on Tuesday.
+Best regards, {Peter Holm}
+Regards, {Lucia Ferri}
+Mr {Chen} left before Ms {Dubois} came in.
+Monsieur {Lefort} et Madame {Girard} sont absents.
+Herr {Schuster} und Frau {Anke Vogt} kommen morgen.
+my name is {Li Wen} . What is yours?
+He lives at <12 Mill Road> with two dogs.
+Address: <48 Old Station Street, Dunmore>
+Send it to <7 Park Avenue, Leeds> before Friday.
+Our office is at <221 King Street> on the second floor.
+They moved from <9 Hill Lane> to <130 Lake Drive> in June.
+Sie wohnt in der <Lindenstraße 14> in einem Hinterhaus.
+Il habite <25 rue Victor> depuis mars.
+address: <3 Church Road, Marlow>
+Every name on the list was wrong, and so was the address.
+The name of the river is older than The Town itself.
+Dear reader, this page has no names. Best wishes to all.
+What a street! The road was long and the Avenue was closed.
+In May The Old Mill closed. Many Houses were sold after that.
+Mountain Lake Hotel has 48 rooms and 12 suites.
+In 1999 Road works began. On 12 June the street was open.
+Contact us by mail. Regards to everyone at home.
+Chapter 7 Street life in the North
+Name and address are required fields.
 """
 
-CUES = {b"token", b"key", b"secret", b"password", b"bearer", b"apikey", b"credential"}
+#: Words that announce a credential or a person, and those that streets are called.
+CUES = {
+    1: b"token key secret password bearer apikey credential",
+    2: b"name mr mrs ms dr dear contact regards monsieur madame herr frau",
+    3: b"street road avenue lane drive rue calle platz",
+}
+#: Words between a person or a street and what announces it, at most.
+NEAR = 3
+CUE_OF = {word: kind for kind, words in CUES.items() for word in words.split()}
+#: How German street names end.
+STREET = "straße".encode()
 #: A bit for each kind of character: lower-case, upper-case, digit, quote or joiner, any other.
 CHARACTERS = bytes(
     1 if c.islower() else 2 if c.isupper() else 4 if c.isdigit() else 8 if c in "\"'-_=" else 16
     for c in (chr(b) if b < 128 else "." for b in range(256))
 )
-SHAPES = 2 * 32 * 4 + 1
-LABELS = 2
+SHAPES = 4 * 32 * 4 + 1
 
 
 def shape(word: bytes) -> int:
-    """What characters a word has, how long it is, and whether it announces a credential. From 1, as 0 stands beyond a
-    text's ends."""
+    """What characters a word has, how long it is, and what it announces. From 1, as 0 stands beyond a text's ends."""
     length = len(word)
     long = (length > 8) + (length > 17) + (length > 29)
-    cue = length < 16 and word.strip(b"\"'.,:;=()[]").replace(b"_", b"").lower() in CUES
-    return 1 + cue * 128 + sum(set(word.translate(CHARACTERS))) * 4 + long
+    announced = 0
+    if length < 24:
+        bare = word.strip(b"\"'.,:;=()[]").replace(b"_", b"").lower()
+        announced = CUE_OF.get(bare) or 3 * bare.endswith(STREET)
+    return 1 + announced * 128 + sum(set(word.translate(CHARACTERS))) * 4 + long
+
+
+def cue(shapes: np.ndarray) -> np.ndarray:
+    """What kind of word each shape announces."""
+    return np.maximum(shapes - 1, 0) // 128
 
 
 class Shapes(dict):
@@ -94,16 +150,28 @@ class Shapes(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def labelled(lines: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Shapes and labels of the words of labelled lines, with and without quotes around credentials."""
+    sequences, labels = [], []
+    for line in lines:
+        for quote in ('"', "") if "«" in line else ("",):
+            shapes, inside, own = [], 0, []
+            for word in line.replace("«", quote).replace("»", quote).split():
+                for label, (opens, _) in enumerate(LABELS.values(), 1):
+                    inside = label if word.startswith(opens) else inside
+                own.append(inside)
+                shapes.append(shape(word.strip("[]{}<>").encode() if inside == 0 else re.sub(r"[][{}<>]", "", word).encode()))
+                if inside and list(LABELS.values())[inside - 1][1] in word:
+                    inside = 0
+            sequences.append(np.array(shapes))
+            labels.append(np.array(own))
+    return sequences, labels
+
+
 @lru_cache(maxsize=1)
-def secrets_model() -> crf.Field:
+def trained_model() -> crf.Field:
     """The field trained on LABELLED_LINES, in a few seconds."""
-    sequences, labels = [], []
-    for line in LABELLED_LINES.strip().splitlines():
-        for quote in ('"', ""):
-            words = line.replace("«", quote).replace("»", quote).split()
-            labels.append(np.array([int(w.startswith("[")) for w in words]))
-            sequences.append(np.array([shape(w.strip("[]").encode()) for w in words]))
-    return crf.train(sequences, labels, SHAPES, LABELS)
+    return crf.train(*labelled(LABELLED_LINES.strip().splitlines()), SHAPES, len(LABELS) + 1)
 
 
 def luhn(digits: str) -> bool:
@@ -144,35 +212,54 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-class Secrets:
-    """Finds credentials in a batch of texts."""
+class Tagger:
+    """Finds credentials, names and addresses in a batch of texts."""
 
     def __init__(self, field: crf.Field) -> None:
         self.field, self.shapes = field, Shapes()
-        step = self.field.transition - self.field.transition[0, 0]
-        # No path gains more from a secret token than its own score and this.
-        self.most = max(0.0, step[1, 1], step[0, 1]) + max(0.0, step[1, 0])
+        # What a token can gain at most by being secret: by itself, whatever stands beside it, beyond a line's ends too, and by
+        # the steps into and out of the label.
+        gains = field.emission[:, :, 1] - field.emission[:, :, 0]
+        step = field.transition - field.transition[0, 0]
+        self.own = gains[1] + max(0.0, *step[:, 1]) + max(0.0, *step[1, :])
+        self.before, self.after = (np.maximum(gains[k], gains[k, 0]) for k in (0, 2))
+
+    def suspects(self, words: list[list[bytes]]) -> list[int]:
+        """Texts in which any token can gain, or a word announces a person or a street; in the others all are ordinary."""
+        shapes = self.shapes.of([w for x in words for w in x])
+        around = np.concatenate([[0], shapes, [0]])
+        found = (self.own[shapes] + self.before[around[:-2]] + self.after[around[2:]] > 0) | (cue(shapes) > 1)
+        return np.unique(np.searchsorted(np.cumsum([len(x) for x in words]), np.flatnonzero(found), side="right")).tolist()
+
+    def scores(self, shapes: np.ndarray) -> np.ndarray:
+        """Label scores of a line. Only words near one that announces them can be names or addresses."""
+        scores = self.field.scores(shapes)
+        for label in (2, 3):
+            near = np.convolve(cue(shapes) == label, np.ones(2 * NEAR + 1), "full")[NEAR : NEAR + len(shapes)] > 0
+            scores[~near, label] = -1e6
+        return scores
 
     def spans(self, texts: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
-        """(start, kind, end) by text. Each line is a sequence; a line in which no token can gain from being secret
-        has none, and only the others are decoded."""
-        words = [text.split() for text in texts]
-        scores = self.field.scores(self.shapes.of([w for x in words for w in x]))
-        gains = np.flatnonzero(scores[:, 1] - scores[:, 0] + self.most > 0)
-        ends = np.cumsum([len(x) for x in words])
-        suspects = np.unique(np.searchsorted(ends, gains, side="right")).tolist()
+        """(start, kind, end) by text. Each line is a sequence; words of one name or address in a row are one span."""
+        suspects = self.suspects([text.split() for text in texts])
         lines = [(i, m) for i in suspects for m in re.finditer(r"[^\n]+", texts[i].decode()) if not m[0].isspace()]
         places = [[(m.start() + w.start(), m.start() + w.end()) for w in WORD.finditer(m[0])] for _, m in lines]
         kept = [(i, m, p) for (i, m), p in zip(lines, places, strict=True) if p]
         if not kept:
             return {}
-        decoded = self.field.decode([self.field.scores(self.shapes.of(m[0].encode().split())) for _, m, _ in kept])
+        decoded = self.field.decode([self.scores(self.shapes.of(m[0].encode().split())) for _, m, _ in kept])
         found: dict[int, list[tuple[int, int, int]]] = {}
         for (i, _, place), labels in zip(kept, decoded, strict=True):
-            text = texts[i].decode() if labels.any() else ""
-            for start, end in (place[k] for k in np.flatnonzero(labels)):
-                if inner := INNER.search(text, start, end):
-                    found.setdefault(i, []).append((inner.start(), KINDS.index("secret"), inner.end()))
+            text, last = texts[i].decode() if labels.any() else "", -1
+            for k in np.flatnonzero(labels).tolist():
+                kind = len(PATTERNS) - 1 + int(labels[k])
+                if inner := INNER.search(text, *place[k]):
+                    own = found.setdefault(i, [])
+                    if last == k - 1 and own and own[-1][1] == kind != KINDS.index("secret"):
+                        own[-1] = (own[-1][0], kind, inner.end())
+                    else:
+                        own.append((inner.start(), kind, inner.end()))
+                    last = k
         return found
 
 
@@ -187,14 +274,14 @@ SCHEMA = pa.schema(
 )
 
 
-def _found(batch: pa.RecordBatch, secrets: Secrets) -> Iterator[tuple[str, list, list]]:
+def _found(batch: pa.RecordBatch, tagger: Tagger) -> Iterator[tuple[str, list, list]]:
     """Text, base spans and all spans of each row."""
     texts = utf8(batch["text"])
-    more = secrets.spans(texts)
+    more = tagger.spans(texts)
     for i, data in enumerate(texts):
         text = data.decode()
         base = base_spans(text)
-        # What a pattern has already named is no credential.
+        # What a pattern has already named is nothing else.
         new = [s for s in more.get(i, ()) if all(s[2] <= b[0] or b[2] <= s[0] for b in base)]
         yield text, base, sorted(base + new)
 
@@ -202,16 +289,17 @@ def _found(batch: pa.RecordBatch, secrets: Secrets) -> Iterator[tuple[str, list,
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The personal data of every text: counts by kind, and spans as kind:start:end in characters, end exclusive.
 
-    base_sha256 is the SHA-256 of the listed spans of the patterns alone. Null and empty texts have none.
+    base_sha256 is the SHA-256 of the listed spans of the patterns alone. Names and addresses are found near words that
+    announce them ("Dear", "Name:", "Street"). Null and empty texts have none.
     """
 
-    field = secrets_model()
+    field = trained_model()
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        secrets = Secrets(field)
+        tagger = Tagger(field)
         for batch in batches:
             rows = []
-            for doc_id, (_, base, spans) in zip(batch["doc_id"].to_pylist(), _found(batch, secrets), strict=True):
+            for doc_id, (_, base, spans) in zip(batch["doc_id"].to_pylist(), _found(batch, tagger), strict=True):
                 counts = {f"n_{kind}": sum(s[1] == k for s in spans) for k, kind in enumerate(KINDS)}
                 digest = hashlib.sha256(listed(base).encode()).hexdigest()
                 rows.append({"doc_id": doc_id} | counts | {"base_sha256": digest, "spans": listed(spans)})
@@ -236,12 +324,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     All other columns and all rows stay; a null text stays null.
     """
 
-    field = secrets_model()
+    field = trained_model()
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        secrets = Secrets(field)
+        tagger = Tagger(field)
         for batch in batches:
-            texts = [masked(text, spans) if spans else text for text, _, spans in _found(batch, secrets)]
+            texts = [masked(text, spans) if spans else text for text, _, spans in _found(batch, tagger)]
             texts = [None if null else text for text, null in zip(texts, batch["text"].is_null().to_pylist(), strict=True)]
             new = {"text": texts, "n_chars": [None if text is None else len(text) for text in texts]}
             columns = [pa.array(new[f.name], f.type) if f.name in new else batch[f.name] for f in batch.schema]
