@@ -57,11 +57,11 @@ def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
 
 
-def distinct(keys: np.ndarray, numbers: np.ndarray, reduce: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys without repeats, each with its smallest or total number."""
+def distinct(keys: np.ndarray, numbers: np.ndarray, reduce: str, sort: str = "quicksort") -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys without repeats, each with its smallest or total number. A stable sort is faster for sorted runs only."""
     if not len(keys):
         return keys, numbers
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys, kind=sort)
     keys, numbers = keys[order], numbers[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return keys[first], (np.minimum if reduce == SMALLEST else np.add).reduceat(numbers, first)
@@ -105,7 +105,7 @@ def _merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The keys of each slice, and all of them without repeats with their numbers."""
     parts = [np.cumsum(unpacked(x, np.uint64)) for x in table["keys"].to_pylist()]
     numbers = np.concatenate([unpacked(x) for x in table["numbers"].to_pylist()])
-    return parts, *distinct(np.concatenate(parts), numbers, table["reduce"][0].as_py())
+    return parts, *distinct(np.concatenate(parts), numbers, table["reduce"][0].as_py(), "stable")
 
 
 def _answers(table: pa.Table, parts: list[np.ndarray], known: np.ndarray, over_all: np.ndarray) -> pa.Table:
