@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kredo.llm import corpus_keys as ck
-from kredo.llm.text import WordHashes, mixed, utf8
+from kredo.llm.text import mixed, utf8, word_hashes
 
 #: Fingerprint of the end of a text, which also stands before its first word.
 END = np.uint64(0x9B8D3F1C5A7E2460)
@@ -43,11 +44,11 @@ class Block:
     """The words of one block of documents, as fingerprints in a row."""
 
     def __init__(self, table: pa.Table):
-        self.number, hashes = table["block"][0].as_py(), WordHashes()
+        self.number = table["block"][0].as_py()
         self.ids = table["doc_id"].to_pylist()
-        texts = [np.append(hashes.of(text.lower().split()), END) for text in utf8(table["text"])]
-        self.sizes = np.array([len(x) for x in texts])
-        self.words = np.concatenate(texts)
+        words, counts = word_hashes([text.lower() for text in utf8(table["text"])])
+        self.sizes = counts + 1
+        self.words = np.insert(words, np.cumsum(counts), END)
         before = np.concatenate([[END], self.words[:-1]])
         self.pairs = mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.words)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -76,8 +77,8 @@ class Block:
     def own(self, keys: np.ndarray) -> np.ndarray:
         """How often each key stands in its own document."""
         doc = np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)
-        _, place, count = np.unique(mixed(keys + doc * np.uint64(0xD1342543DE82EF95)), return_inverse=True, return_counts=True)
-        return count[place]
+        place, _ = pd.factorize(mixed(keys + doc * np.uint64(0xD1342543DE82EF95)))
+        return np.bincount(place)[place]
 
 
 def _level(counts: np.ndarray, steps: int = 1) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 
 from kredo.llm import corpus_keys as ck
 from kredo.llm.language_model import score_texts
+from kredo.llm.text import word_hashes
 
 
 def corpus():
@@ -46,3 +47,15 @@ def test_counts_match_brute_force_and_model_beats_single_words(spark, monkeypatc
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nearly_empty_tables(spark, rows):
     assert score_texts(spark.createDataFrame(rows, "doc_id long, text string")).count() == len(rows)
+
+
+def test_words_have_equal_hashes_only_when_they_are_equal():
+    draw = random.Random(5)
+    # Made-up words of all lengths around the steps in which they are read, with bytes that are no white space.
+    words = [bytes(draw.choices(b"ab\0\x1c\xc3", k=draw.choice([1, 2, 7, 8, 9, 16, 63, 64, 65, 130]))) for _ in range(4000)]
+    texts = [b"", b" \t\r\n\v\f", b"", *(b" ".join(words[i : i + 9]) for i in range(0, len(words), 9)), b"\n tail \n", b""]
+    split = [text.split() for text in texts]
+    hashes, counts = word_hashes(texts)
+    assert counts.tolist() == [len(x) for x in split]
+    pairs = {*zip((w for x in split for w in x), hashes.tolist(), strict=True)}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
