@@ -35,7 +35,7 @@ def streaming_latest_rating(spark: SparkSession, stream: DataFrame, out_root: st
     folders = BatchFolders(spark, f"{out_root}/snapshots")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folders.write(batch, batch_id)
+        folders.write(batch, batch_id, latest_rows)
 
     query = (
         latest_rows(stream)

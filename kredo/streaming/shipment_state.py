@@ -41,7 +41,7 @@ def _changed_shipments(spark: SparkSession, stream: DataFrame, out_root: str) ->
     folders = BatchFolders(spark, f"{out_root}/changed")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folders.write(batch, batch_id)
+        folders.write(batch, batch_id, newest_versions)
 
     query = (
         newest_versions(stream)

@@ -11,7 +11,7 @@ from kredo.config import RunConfig
 from kredo.operators import activity, series
 from kredo.operators.history import history_rebuild_from_log
 from kredo.sources import drops
-from kredo.streaming import drop_ingest, latest_rating, shipment_state
+from kredo.streaming import batches, drop_ingest, latest_rating, shipment_state
 from kredo.streaming.batches import BatchFolders
 
 T0 = dt.datetime(2024, 8, 20, 10)
@@ -83,6 +83,38 @@ def test_latest_rating_stream(spark, workdir):
     assert rows_of(got) == rows_of(expected)
 
 
+def test_batches_are_folded_as_a_stream_goes_on(spark, workdir, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDED_TOGETHER", 2)
+    src, out = os.path.join(workdir, "src"), os.path.join(workdir, "out")
+    for first in (0, 4):
+        write_files(spark, src, FILES, first)
+        stream = shipment_state.read_shipment_stream(spark, src + "/part*", files_per_batch=1)
+        got = shipment_state.streaming_daily_shipment_counts(spark, stream, out)
+        assert rows_of(got) == rows_of(series.daily_shipment_counts(all_rows(spark, src)))
+    folders = BatchFolders(spark, os.path.join(out, "changed"))
+    spans = list(folders.complete())
+    last = spans[-1][1]
+    assert last >= 7
+    # Sizes are those of the binary digits of the number of batches, so there are few however many have come.
+    assert [b - a + 1 for a, b in spans] == [1 << k for k in range(10, -1, -1) if last + 1 >> k & 1]
+    assert [a for a, _ in spans] == [0, *(b + 1 for _, b in spans[:-1])]
+
+
+def test_torn_fold_is_ignored_and_made_again(spark, workdir, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDED_TOGETHER", 2)
+    folders = BatchFolders(spark, os.path.join(workdir, "b"))
+    rows = [spark.createDataFrame([("a", n), (str(n), n)], "k string, n int") for n in range(2)]
+    newest = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))
+    for n, df in enumerate(rows):
+        folders.write(df, n)
+    os.makedirs(os.path.join(workdir, "b", "b000000000000-000000000001_00"))
+    assert list(folders.complete()) == [(0, 0), (1, 1)]
+    assert folders.write(rows[1], 1, newest) is False
+    assert list(folders.complete()) == [(0, 1)]
+    assert rows_of(folders.read("k string, n int")) == [("0", 0), ("1", 1), ("a", 1)]
+    assert folders.write(rows[0], 0, newest) is False
+
+
 def test_drop_ingest_stream(spark, workdir):
     src = os.path.join(workdir, "drops")
     lines = [("f1", 1, "header"), ("f1", 2, "1|a|2024-08-30 10:00:00|1|1.00|0|1|7"), ("f1", 3, "x|a|||||||"),
