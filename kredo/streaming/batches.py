@@ -6,8 +6,8 @@ a batch counts once, through its first complete attempt (the one with
 ``_SUCCESS``), and a batch already complete is not written again.  Torn
 attempts are simply ignored by readers.
 
-Where only the newest row of each key matters, every 32 batches are folded into
-one folder ``b<first>-<last>_<attempt>``, every 32 of these into a larger one,
+Where rows of later batches replace or repeat earlier ones, every 32 batches are
+folded into one folder ``b<first>-<last>_<attempt>``, every 32 of these into a larger one,
 and so on.  So readers open few folders however long a stream runs, and a row
 is rewritten once for each size.  Folded batches stay where they are, unread.
 """
@@ -45,21 +45,21 @@ class BatchFolders:
                 found[first, covered] = path
         return found
 
-    def write(self, df: DataFrame, batch_id: int, newest: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+    def write(self, df: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame] | None = None) -> bool:
         """Write one micro-batch unless it is already complete; True when written.
 
-        ``newest`` keeps what counts of the rows of several batches, and lets them be folded.
+        ``keep`` reduces the rows of several batches to those that still count, and lets them be folded.
         """
         missing = not any(first <= batch_id <= last for first, last in self.complete())
         if missing:
             df.write.mode("errorifexists").parquet(self._attempt(f"{batch_id:012d}"))
         # A batch that was stopped while it folded comes again, and folds what is left to fold.
         size = FOLDED_TOGETHER
-        while newest and (batch_id + 1) % size == 0:
+        while keep and (batch_id + 1) % size == 0:
             first = batch_id + 1 - size
             paths = [path for (start, _), path in self.complete().items() if start >= first]
             if len(paths) > 1:
-                folded = newest(self.spark.read.schema(df.schema).parquet(*paths))
+                folded = keep(self.spark.read.schema(df.schema).parquet(*paths))
                 folded.write.mode("errorifexists").parquet(self._attempt(f"{first:012d}-{batch_id:012d}"))
             size *= FOLDED_TOGETHER
         return missing

@@ -1,9 +1,10 @@
 """Daily figures that are closed a week later, and the corrections that arrive afterwards.
 
-The stream lets each shipment version through once, whatever repeats arrive,
-and appends it to the stored versions.  What a day looked like at its close
-follows from the load times of these versions, so results don't depend on the
-order or the batches that rows came in.
+The stream appends what arrives to the stored shipment versions, and repeats
+are dropped as its batches are folded, so it needs no state that grows with all
+shipments ever seen.  What a day looked like at its close follows from the load
+times of the versions, so results don't depend on the order or the batches that
+rows came in.
 """
 
 from __future__ import annotations
@@ -67,9 +68,8 @@ def streaming_closed_days(spark: SparkSession, stream: DataFrame, out_root: str,
     """
     folders = BatchFolders(spark, f"{out_root}/versions")
     query = (
-        stream.dropDuplicates(["shipment_id", "updated_at"])
-        .writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: folders.write(batch, batch_id) and None)
+        stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
+        .foreachBatch(lambda batch, batch_id: folders.write(batch, batch_id, DataFrame.distinct) and None)
         .trigger(availableNow=True)
         .start()
     )
