@@ -38,7 +38,8 @@ def streaming_drop_ingest(spark: SparkSession, stream: DataFrame, out_root: str)
     folders = BatchFolders(spark, f"{out_root}/lines")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folders.write(parse_lines(batch).select(*PARSED.fieldNames()), batch_id)
+        # Every line stays; folding only puts small files together.
+        folders.write(parse_lines(batch).select(*PARSED.fieldNames()), batch_id, lambda lines: lines)
 
     query = (
         stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")

@@ -115,7 +115,8 @@ def test_torn_fold_is_ignored_and_made_again(spark, workdir, monkeypatch):
     assert folders.write(rows[0], 0, newest) is False
 
 
-def test_drop_ingest_stream(spark, workdir):
+def test_drop_ingest_stream(spark, workdir, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDED_TOGETHER", 2)
     src = os.path.join(workdir, "drops")
     lines = [("f1", 1, "header"), ("f1", 2, "1|a|2024-08-30 10:00:00|1|1.00|0|1|7"), ("f1", 3, "x|a|||||||"),
              ("f2", 1, "header"), ("f2", 2, "2|b||||||")]
