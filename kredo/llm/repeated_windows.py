@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kredo.llm import corpus_keys as ck
-from kredo.llm.text import WordHashes, mixed, utf8
+from kredo.llm.text import mixed, utf8, word_hashes
 
 #: Symbols hashed at a time, so that the arrays stay in a CPU's cache; a longer document is hashed alone.
 CHUNK = 1 << 17
@@ -150,27 +150,31 @@ class Block:
         self.order = np.array([NO_ID if i is None else i for i in self.ids], np.int64)
         self.texts = utf8(table["text"])
         if rule.words:
-            hashes = WordHashes()
             self.symbols = [text.split() for text in self.texts]
             self.whole = np.array([xxhash.xxh3_64_intdigest(b" ".join(x)) for x in self.symbols], np.uint64)
-            self.values = hashes.of
         else:
             self.symbols = self.texts
             self.whole = np.array([xxhash.xxh3_64_intdigest(x) for x in self.texts], np.uint64)
-            self.values = lambda text: BYTE_VALUES[np.frombuffer(text, np.uint8)]
         #: Documents with at least one window.
         self.long = np.array([len(x) >= rule.length for x in self.symbols], bool)
 
+    def values(self, docs: list[int]) -> list[np.ndarray]:
+        """A random number for each symbol of these documents."""
+        if self.rule.words:
+            hashes, counts = word_hashes([self.texts[d] for d in docs])
+            return np.split(hashes, np.cumsum(counts)[:-1])
+        return [BYTE_VALUES[np.frombuffer(self.texts[d], np.uint8)] for d in docs]
+
     def chunks(self, take: np.ndarray) -> Iterator[Chunk]:
         docs, size = [], 0
         for i in np.flatnonzero(take):
             if docs and size + len(self.symbols[i]) > CHUNK:
-                yield Chunk(self.rule, docs, [self.values(self.symbols[d]) for d in docs])
+                yield Chunk(self.rule, docs, self.values(docs))
                 docs, size = [], 0
             docs.append(int(i))
             size += len(self.symbols[i])
         if docs:
-            yield Chunk(self.rule, docs, [self.values(self.symbols[d]) for d in docs])
+            yield Chunk(self.rule, docs, self.values(docs))
 
     def suspects(self, answers: pa.Table) -> tuple[np.ndarray, list[tuple[Chunk, np.ndarray]]]:
         """From the first level's answers: which documents are covered as copies of another, and where else, in
