@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,30 +98,46 @@ FROM c ORDER BY shipments DESC, customer_phone LIMIT 100
 SUBTOTAL_COLUMNS = ("company_id", "day", "cod")
 
 
+#: Each grouping and the finer one that its rows per buyer are summed from.
+SUBTOTALS = {
+    ("company_id", "day"): SUBTOTAL_COLUMNS,
+    ("company_id", "cod"): SUBTOTAL_COLUMNS,
+    ("day", "cod"): SUBTOTAL_COLUMNS,
+    ("company_id",): ("company_id", "cod"),
+    ("day",): ("day", "cod"),
+    ("cod",): ("company_id", "cod"),
+    (): ("cod",),
+}
+
+
 def shipment_subtotals(shipments: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Shipments, returns, distinct buyers and value by company, day and payment type, with every subtotal.
 
     ``grouping`` names the columns of a row's grouping ("total": none), which
     tells a missing value in the data from a column outside the grouping.
-    Rows are summed per buyer before the groupings multiply them, and each
-    grouping keeps the buyer as a key until buyers are counted, so that no
-    task gathers a set of buyers.
+    Each grouping keeps the buyer as a key until buyers are counted, so that
+    no task gathers a set of buyers.  It is summed from a finer one and not
+    together with the others, so that a task never holds its rows once for
+    every grouping.
     """
-    keys = [*SUBTOTAL_COLUMNS, "customer_phone"]
     measures = [F.sum(c).alias(c) for c in ("shipments", "returns", "value")]
-    base = eligible_shipments(shipments, cfg).groupBy(*keys).agg(
-        F.count("*").alias("shipments"), F.count_if(F.col("is_return") == 1).alias("returns"), F.sum("shipment_total").alias("value")
-    )
-    subsets = [[c for k, c in enumerate(SUBTOTAL_COLUMNS) if n >> k & 1] for n in range(1 << len(SUBTOTAL_COLUMNS))]
-    sets = [[F.col(c) for c in [*subset, "customer_phone"]] for subset in subsets]
-    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_COLUMNS]
-    named = F.concat_ws(",", *inside).alias("grouping")
-    by_buyer = base.groupingSets(sets, *map(F.col, keys)).agg(named, *measures)
-    return (
-        by_buyer.groupBy("grouping", *SUBTOTAL_COLUMNS)
-        .agg(*measures[:2], F.count("customer_phone").alias("buyers"), F.sum("value").cast("decimal(28,4)").alias("value"))
-        .withColumn("grouping", F.when(F.col("grouping") == "", "total").otherwise(F.col("grouping")))
-    )
+    by_buyer = {
+        SUBTOTAL_COLUMNS: eligible_shipments(shipments, cfg).groupBy(*SUBTOTAL_COLUMNS, "customer_phone").agg(
+            F.count("*").alias("shipments"), F.count_if(F.col("is_return") == 1).alias("returns"), F.sum("shipment_total").alias("value")
+        )
+    }
+    for columns, finer in SUBTOTALS.items():
+        by_buyer[columns] = by_buyer[finer].groupBy(*columns, "customer_phone").agg(*measures)
+    types = {name: kind for name, kind in by_buyer[SUBTOTAL_COLUMNS].dtypes}
+
+    def counted(columns: tuple[str, ...]) -> DataFrame:
+        outside = {c: F.lit(None).cast(types[c]) for c in SUBTOTAL_COLUMNS if c not in columns}
+        rows = by_buyer[columns].withColumns({"grouping": F.lit(",".join(columns) or "total"), **outside})
+        return rows.groupBy("grouping", *SUBTOTAL_COLUMNS).agg(
+            *measures[:2], F.count("customer_phone").alias("buyers"), F.sum("value").cast("decimal(28,4)").alias("value")
+        )
+
+    return reduce(DataFrame.unionByName, map(counted, by_buyer))
 
 
 SHIPMENT_SUBTOTALS_SQL = f"""

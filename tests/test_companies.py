@@ -53,6 +53,11 @@ def test_subtotals_tell_missing_values_from_other_groupings(spark):
     assert {k[0] for k in found} == {"total", "company_id", "day", "cod", "company_id,day", "company_id,cod", "day,cod", "company_id,day,cod"}
 
 
+def test_subtotals_do_not_multiply_rows_in_a_task(spark):
+    subtotals = series.shipment_subtotals(shipments_df(spark, [("a", "2024-06-01 10:00", 1, 2, 1, 0, 7)]))
+    assert "Expand" not in subtotals._jdf.queryExecution().toString()
+
+
 def test_rating_held_at_a_shipment(spark):
     stamp = lambda d: dt.datetime(2024, 8, d, 5, 30)
     log = rating_rows(spark, [("a", 1.0, stamp(10)), ("a", 4.5, stamp(12)), ("a", 2.0, stamp(12)), ("a", 5.0, None), (None, 3.0, stamp(1)), ("a", None, stamp(14))])
