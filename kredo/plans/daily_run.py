@@ -134,10 +134,14 @@ def run_day(
     sc: ScoreConfig = ScoreConfig(),
     seed_history: DataFrame | None = None,
     seed_log: DataFrame | None = None,
+    features: DataFrame | None = None,
 ) -> DayResult:
-    """Run one day and publish features, ratings, history, reports and log."""
+    """Run one day and publish features, ratings, history, reports and log.
+
+    ``features`` are the day's feature rows where they have been computed from ``shipments`` before.
+    """
     tag = cfg.as_of.isoformat()
-    features_v = store.features.publish(customer_features(shipments, cfg), tag)
+    features_v = store.features.publish(customer_features(shipments, cfg) if features is None else features, tag)
     features = store.features.read(features_v, schemas.FEATURES)
     ratings_v = store.ratings.publish(ratings_from_features(features, cfg, sc), tag)
     ratings = store.ratings.read(ratings_v, schemas.RATINGS).select(*schemas.RATING_COLUMNS)

@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from kredo.config import RunConfig
-from kredo.plans.backfill import rating_backfill, visible_on
+from kredo.operators.features import customer_features
+from kredo.plans.backfill import features_by_day, rating_backfill, visible_on
 from kredo.plans.daily_run import RatingStore, run_day
 from kredo.sources.snapshots import SnapshotTable
 from tests.helpers import shipments_df
@@ -75,6 +78,24 @@ def test_backfill_of_one_day_equals_run(spark, workdir):
     assert rows_of(bf.history) == rows_of(direct.history)
 
 
+def test_features_of_many_days_come_from_one_shuffle_of_the_shipments(spark):
+    first = shipments_df(spark, [*ROWS, (None, "2024-08-20 10:00", 1, 5, 0, 0, 7), ("D", None, 1, 5, 0, 0, 7), ("E", "2024-08-28 10:00", 1, 5, 0, 0, 8)])
+    later = lambda when, **new: first.withColumns({"updated_at": F.lit(when).cast("timestamp_ntz"), **{c: F.lit(v).cast(first.schema[c].dataType) for c, v in new.items()}})
+    # Cancelled by the 30th and back on the 31st, with another buyer and a later day; the last version is loaded before its day.
+    ships = first.unionByName(later("2024-08-30 12:00", shipment_status_id=8).where("shipment_id in (1, 2, 5)"))
+    ships = ships.unionByName(later("2024-08-31 12:00", customer_phone="F", shipment_total=9).where("shipment_id in (1, 5)"))
+    ships = ships.unionByName(later("2024-08-29 23:00", assigned_date_time="2024-08-31 08:00").where("shipment_id = 6"))
+    ships = ships.unionByName(ships)
+    days = [dt.date(2024, 8, d) for d in (28, 29, 30, 31)]
+    together = features_by_day(ships, days)
+    found = together.collect()
+    for day in days:
+        alone = rows_of(customer_features(visible_on(ships, day), RunConfig().for_day(day)))
+        assert alone and sorted((tuple(r)[:-1] for r in found if r.run_day == day), key=str) == alone
+    plan = together._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert sum("Exchange rangepartitioning" in line and "Reused" not in line for line in plan) == 1
+
+
 def test_backfill_resumes(spark, workdir):
     ships = shipments_df(spark, ROWS)
     store = RatingStore(spark, os.path.join(workdir, "bf"))
