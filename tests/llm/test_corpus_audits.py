@@ -112,6 +112,29 @@ def test_token_counts_match_whole_encodings(spark, tokenizer_dir, file):
     assert token_counts.lengths(known, count, 3 if cut else None, 50) == [whole(text) for text in known]
 
 
+@pytest.mark.parametrize("known_words", [5, 1000])
+def test_words_that_come_again_are_not_encoded_again(tokenizer_dir, monkeypatch, known_words):
+    import tokenizers
+
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", known_words)
+    tokenizer, draw, encoded = tokenizers.Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")), random.Random(4), []
+
+    def whole(texts):
+        encoded.extend(texts)
+        return [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    # Made-up texts with white space of all kinds, beside which words must not always be cut.
+    parts = [" ", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "a", "Bc", "it's", "'", "12", "x1", ".", ",", "!?", "é", "日本", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(2000)]
+    count = token_counts.by_word(whole)
+    assert token_counts.lengths(texts, count, 1000, 4000) == whole(texts)
+    texts = ["the same few words, again and again. " * 50] * 40
+    expected = whole(texts)
+    encoded.clear()
+    assert token_counts.lengths(texts, count, 1000) == expected
+    assert len(encoded) < 20
+
+
 def expected_divergence(rows, least, top):
     texts = [(r[2] or "", r[1] or "", re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[4] or ""))) for r in rows]
     found = []
